@@ -11,3 +11,18 @@ Layers, each a set of DataFrame-to-DataFrame functions with I/O only at the edge
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Serialize this package's task functions by value, so Python workers need not
+    have the package installed (the same effect as shipping it with --py-files)."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

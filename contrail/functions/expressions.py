@@ -97,11 +97,18 @@ def row_sum_zero_filled(cols: list[str]) -> Column:
     return total
 
 
+def safe_date(year: str | Column, month: str | Column, day: str | Column) -> Column:
+    """The date of (year, month, day); NULL when no such date exists (2015-02-29)."""
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(col_(year), col_(month), col_(day), zero, zero,
+                                    zero).cast("date")
+
+
 def flight_date(year: str = "year", month: str = "month", day: str = "day") -> Column:
-    """The calendar date of (year, month, day)."""
-    return F.make_date(F.col(year), F.col(month), F.col(day))
+    """The calendar date of (year, month, day); NULL for an impossible date."""
+    return safe_date(year, month, day)
 
 
 def month_start(year: str | Column = "year", month: str | Column = "month") -> Column:
-    """First day of the month of (year, month)."""
-    return F.make_date(col_(year), col_(month), F.lit(1))
+    """First day of the month of (year, month); NULL for an impossible month."""
+    return safe_date(year, month, F.lit(1))

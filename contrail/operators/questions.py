@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.expressions import (
     at_most, exact_pct_half_up, flight_date, is_positive, kpi_ratio, kpi_ratio_or_null,
-    nan_to_null, not_cancelled, round_decimal_half_up)
+    month_start, nan_to_null, not_cancelled, round_decimal_half_up)
 from contrail.operators.joins import broadcast_if_small
 
 
@@ -208,7 +208,8 @@ def rolling_7day_on_time(flights: DataFrame) -> DataFrame:
              .groupBy("airline", flight_date().alias("flight_date"))
              .agg(F.count_if(operated).alias("_op"),
                   F.count_if(operated & at_most("arrival_delay", 15)).alias("_ot")))
-    daily = daily.withColumn("_d", F.unix_date("flight_date"))
+    daily = daily.where(F.col("flight_date").isNotNull()) \
+        .withColumn("_d", F.unix_date("flight_date"))
     w = Window.partitionBy("airline").orderBy("_d").rangeBetween(-6, 0)
     out = daily.select("airline", "flight_date",
                        F.sum("_op").over(w).cast("long").alias("operated_7d"),
@@ -221,7 +222,7 @@ def airport_delay_streaks(airport_daily: DataFrame, threshold: float = 15.0) ->
     """Maximal runs of consecutive calendar days with average departure delay above
     ``threshold`` per airport (gaps and islands over the daily airport table)."""
     bad = (airport_daily.where(F.col("avg_departure_delay") > threshold)
-           .withColumn("_date", flight_date()))
+           .withColumn("_date", flight_date()).where(F.col("_date").isNotNull()))
     w = Window.partitionBy("origin_airport").orderBy("_date")
     bad = bad.withColumn("_grp", F.unix_date("_date") - F.row_number().over(w))
     g = bad.groupBy("origin_airport", "_grp").agg(
@@ -257,32 +258,33 @@ def diverted_flights_by_route(flights: DataFrame) -> DataFrame:
 
 
 def _by_tail_day(flights: DataFrame) -> DataFrame:
-    """Operated rows with a tail number, exact copies collapsed, hash-partitioned by
-    (tail_number, year, month, day) so that the de-duplication and every later step
-    per aircraft-day share one shuffle."""
+    """Operated rows with a tail number, exact copies collapsed, with their
+    ``flight_date`` and hash-partitioned by (tail_number, flight_date), so that the
+    de-duplication and every later step per aircraft-day share one shuffle."""
     f = flights.where(F.col("tail_number").isNotNull() & (F.col("cancelled") == 0))
-    return f.repartition("tail_number", "year", "month", "day").dropDuplicates()
+    f = f.withColumn("flight_date", flight_date())
+    return f.repartition("tail_number", "flight_date").dropDuplicates()
 
 
 def tail_daily_utilization(flights: DataFrame) -> DataFrame:
     """Legs, block minutes, airports touched and first departure per aircraft-day."""
     f = _by_tail_day(flights)
-    g = f.groupBy("tail_number", "year", "month", "day").agg(
+    g = f.groupBy("tail_number", "flight_date").agg(
         F.count(F.lit(1)).alias("legs"),
         F.coalesce(F.sum(nan_to_null("elapsed_time")), F.lit(0.0)).alias("block_minutes"),
         F.size(F.array_union(F.collect_set("origin_airport"),
                              F.collect_set("destination_airport"))).cast("long")
         .alias("airports"),
         F.min("scheduled_departure").alias("first_departure"))
-    return g.select("tail_number", flight_date().alias("flight_date"), "legs",
-                    "block_minutes", "airports", "first_departure")
+    return g.select("tail_number", "flight_date", "legs", "block_minutes", "airports",
+                    "first_departure")
 
 
 def delay_propagation_by_tail(flights: DataFrame, late: float = 15.0) -> DataFrame:
     """How an aircraft's late arrival carries into its next departure the same day."""
     f = _by_tail_day(flights.where(F.col("airline").isNotNull()
                                    & F.col("scheduled_departure").isNotNull()))
-    day = ["tail_number", "year", "month", "day"]
+    day = ["tail_number", "flight_date"]
     same_slot = Window.partitionBy(*day, "scheduled_departure")
     f = f.withColumn("_dup", F.count(F.lit(1)).over(same_slot)).where(F.col("_dup") == 1)
     w = Window.partitionBy(*day).orderBy("scheduled_departure")
@@ -304,7 +306,7 @@ def delay_propagation_by_tail(flights: DataFrame, late: float = 15.0) -> DataFra
 def late_landing_report(flights: DataFrame, late_days: float = 30.0) -> DataFrame:
     """Per flight month: rows, rows landed more than ``late_days`` after the month
     ended, correction rows, the largest lag and the last landing time."""
-    month_end_day = F.unix_date(F.add_months(F.make_date("year", "month", F.lit(1)), 1))
+    month_end_day = F.unix_date(F.add_months(month_start(), 1))
     lag_days = ((F.unix_micros("loaded_at") - month_end_day.cast("long") * 86_400_000_000)
                 / 86_400_000_000.0)
     f = flights.select("year", "month", "loaded_at", "source_file", lag_days.alias("_lag"))

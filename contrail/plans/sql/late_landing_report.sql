@@ -1,7 +1,7 @@
 -- Late-landed and correction rows per flight month.
 WITH f AS (
   SELECT year, month, loaded_at, source_file,
-    (epoch_us(loaded_at) - CAST(date_diff('day', DATE '1970-01-01', make_date(year, month, 1) + INTERVAL 1 MONTH) AS BIGINT) * 86400000000)
+    (epoch_us(loaded_at) - CAST(date_diff('day', DATE '1970-01-01', TRY_CAST(printf('%04d-%02d-%02d', year, month, 1) AS DATE) + INTERVAL 1 MONTH) AS BIGINT) * 86400000000)
       / 86400000000.0 AS lag_days
   FROM flights)
 SELECT year, month, count(*) AS rows,

@@ -1,8 +1,8 @@
 -- Trailing seven-day on-time percentage per airline.
 WITH d AS (
-  SELECT airline, make_date(year, month, day) AS flight_date,
+  SELECT airline, TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS flight_date,
     count(*) FILTER (WHERE (cancelled = 0 AND diverted = 0)) AS op, count(*) FILTER (WHERE (cancelled = 0 AND diverted = 0) AND (arrival_delay <= 15 AND NOT isnan(arrival_delay))) AS ot
-  FROM flights WHERE airline IS NOT NULL
+  FROM flights WHERE airline IS NOT NULL AND TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) IS NOT NULL
   GROUP BY 1, 2),
 w AS (
   SELECT airline, flight_date,
