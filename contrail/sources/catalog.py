@@ -1,8 +1,8 @@
 """Catalog and table I/O: layer databases, table writes, partition overwrites, drops.
 
 Tables are Snappy Parquet. Layer databases (bronze, silver, gold) are catalog
-databases; tables without an explicit location are managed, so dropping one also
-removes its files.
+databases; each layer table's files live under its database location and are
+(re)registered after every write, so catalog and files cannot drift apart.
 """
 
 from __future__ import annotations
@@ -45,45 +45,56 @@ def register_parquet(spark: SparkSession, database: str, table: str, path: str)
 
 
 def drop_table(spark: SparkSession, database: str, table: str) -> None:
-    """Drop a table if it exists; a managed table's files go with it."""
+    """Drop a table's catalog entry if it exists."""
     spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
 
 
+def table_location(spark: SparkSession, database: str, table: str) -> str:
+    """Where a layer table's files live: ``<database location>/<table>``."""
+    ensure_database(spark, database)
+    return spark.catalog.getDatabase(database).locationUri.rstrip("/") + "/" + table
+
+
+def _register(spark: SparkSession, database: str, table: str, location: str,
+              partitioned: bool) -> None:
+    """(Re)register the table over its files, with the schema the files now have."""
+    drop_table(spark, database, table)
+    spark.sql(f"CREATE TABLE {qualified(database, table)} USING parquet LOCATION '{location}'")
+    if partitioned:
+        spark.sql(f"ALTER TABLE {qualified(database, table)} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {qualified(database, table)}")
+
+
 def write_table(df: DataFrame, database: str, table: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> None:
-    """Replace (or append to) a managed Snappy Parquet table."""
-    w = df.write.mode(mode).format("parquet").option("compression", "snappy")
+    """Replace (or append to) a Snappy Parquet layer table and register it.
+
+    The files are written by path under the database location, so a re-run replaces
+    them whether or not the catalog still knows the table; the catalog entry is then
+    recreated over those files.
+    """
+    spark = df.sparkSession
+    location = table_location(spark, database, table)
+    w = df.write.mode(mode).option("compression", "snappy")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.saveAsTable(qualified(database, table))
+    w.parquet(location)
+    _register(spark, database, table, location, bool(partition_by))
 
 
 def create_table_as(df: DataFrame, database: str, table: str) -> None:
     """Materialize a query as a table, replacing the earlier table and its files."""
-    spark = df.sparkSession
-    ensure_database(spark, database)
-    drop_table(spark, database, table)
     write_table(df, database, table, mode="overwrite")
 
 
 def overwrite_partitions(df: DataFrame, database: str, table: str, partition_col: str) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay untouched.
-
-    The first write creates the table. Later writes use ``insertInto`` with dynamic
-    partition overwrite, which rewrites exactly the partitions the input holds.
-    """
+    """Replace only the partitions present in ``df``; other partitions stay untouched
+    (a path write with dynamic partition overwrite)."""
     spark = df.sparkSession
-    name = qualified(database, table)
-    if not table_exists(spark, database, table):
-        write_table(df, database, table, mode="overwrite", partition_by=[partition_col])
-        return
-    cols = [c for c in spark.table(name).columns]
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.select(*cols).write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    location = table_location(spark, database, table)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("compression", "snappy").partitionBy(partition_col).parquet(location))
+    _register(spark, database, table, location, True)
 
 
 def list_catalog(spark: SparkSession, databases: list[str] | None = None) -> DataFrame:

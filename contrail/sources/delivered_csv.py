@@ -60,20 +60,16 @@ def headers(lines: DataFrame) -> DataFrame:
                       for n in FLIGHT_NAMES])
 
 
-def _field(name: str) -> Column:
-    raw = F.when(F.col(f"_pos_{name}") > 0,
-                 F.try_element_at(F.col("_fields"), F.col(f"_pos_{name}")))
-    return F.when(~raw.isin(*MISSING_MARKERS), raw)
-
-
 def _typed(name: str, dtype: T.DataType) -> tuple[Column, Column | None]:
-    """(typed value, is-bad flag) of one field."""
-    raw = F.col(f"_raw_{name}")
+    """(typed value, is-bad flag) of one field, picked from the cleaned text array and
+    the array of the same fields parsed as numbers."""
+    pos = F.col(f"_pos_{name}")
+    raw = F.when(pos > 0, F.try_element_at(F.col("_clean"), pos))
     if isinstance(dtype, T.StringType):
         return raw, None
-    d = raw.try_cast("double")
+    d = F.when(pos > 0, F.try_element_at(F.col("_num"), pos))
     if isinstance(dtype, T.IntegerType):
-        ok = d.isNotNull() & (d == F.floor(d)) & (d >= -2147483648.0) & (d <= 2147483647.0)
+        ok = (d == F.floor(d)) & (d >= -2147483648.0) & (d <= 2147483647.0)
         return F.when(ok, d.cast("int")), raw.isNotNull() & ~F.coalesce(ok, F.lit(False))
     return d, raw.isNotNull() & d.isNull()
 
@@ -82,16 +78,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify every non-header, non-blank line.
 
     Returns ``file_name, line_number, line, reason`` (NULL when accepted) and the 31
-    typed flight columns (NULL when rejected).
+    typed flight columns (NULL when rejected). Missing-value markers are cleared and
+    numbers parsed once per field array, then each column picks its field by the
+    position its file's header gives it.
     """
     hdr = broadcast_if_small(headers(lines).withColumn("_n_header", F.size("header"))
                              .drop("header"))
     body = lines.where(F.col("line_number") > 1).withColumn("_text", strip_cr(F.col("line")))
     body = body.where(~is_blank(F.col("_text")))
-    body = body.withColumn("_fields", F.split("_text", ",", -1))
+    fields = F.split("_text", ",", -1)
+    body = body.select("file_name", "line_number", "line",
+                       F.size(fields).alias("_n_fields"),
+                       F.transform(fields, lambda x: F.when(~x.isin(*MISSING_MARKERS), x))
+                       .alias("_clean"))
+    body = body.withColumn("_num", F.transform("_clean", lambda x: x.try_cast("double")))
     j = body.join(hdr, "file_name", "left")
-    j = j.select("file_name", "line_number", "line", "_fields", "_n_header",
-                 *[_field(n).alias(f"_raw_{n}") for n in FLIGHT_NAMES])
     typed, bad_flags = [], []
     for name, dtype in FLIGHT_COLUMNS:
         value, bad = _typed(name, dtype)
@@ -101,11 +102,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     any_bad = F.lit(False)
     for b in bad_flags:
         any_bad = any_bad | b
-    count_ok = F.size("_fields") == F.col("_n_header")
+    count_ok = F.col("_n_fields") == F.col("_n_header")
     reason = (F.when(~F.coalesce(count_ok, F.lit(False)), F.lit("field_count"))
               .when(any_bad, F.lit("bad_value")))
-    out = j.select("file_name", "line_number", "line", reason.alias("reason"), *typed)
-    return out
+    return j.select("file_name", "line_number", "line", reason.alias("reason"), *typed)
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:

@@ -47,3 +47,20 @@ def airports(spark: SparkSession, root: str) -> DataFrame:
 
 def flight_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "flight_files")
+
+
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
+                ) -> DataFrame:
+    """Read a Parquet dataset as a file stream.
+
+    ``path`` is a folder that receives new Parquet files (or partition folders), or a
+    single Parquet file, which is then streamed from its folder through a file-name
+    filter. Files are taken oldest first; ``max_files_per_trigger`` bounds a batch.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    return reader.parquet(path)
