@@ -1,0 +1,440 @@
+"""Automatic univariate forecasting models for short monthly series, in NumPy.
+
+These are the per-series kernels that :mod:`contrail.models.forecasting` runs in
+parallel, one task per series. Each model is chosen automatically:
+
+* ETS - additive-error exponential smoothing; trend none, additive or damped; season
+  none or additive. Smoothing parameters and initial level/trend are fitted by maximum
+  likelihood; the form with the lowest AICc wins (Hyndman, Koehler, Snyder and Grose,
+  2002). Prediction intervals use the analytic variances of the additive-error forms.
+* ARIMA - differencing order chosen by repeated KPSS tests, seasonal differencing by
+  seasonal strength, then ARMA orders up to (2, 2) by AICc, fitted by conditional sum
+  of squares (in the spirit of Hyndman and Khandakar, 2008). Intervals from the psi
+  weights of the full model.
+* Theta - test for seasonality at lag m and take out a classical multiplicative season;
+  then the standard Theta method or the optimized-theta variant, whichever fits better
+  in-sample (Assimakopoulos and Nikolopoulos, 2000; Fiorucci et al., 2016).
+
+Short series fall back to non-seasonal forms; constant series forecast the constant
+with zero-width intervals.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+
+def nelder_mead(f, x0, step=0.1, max_iter=400, tol=1e-9):
+    """Minimize ``f`` from ``x0`` with the Nelder-Mead simplex method."""
+    x0 = np.asarray(x0, dtype=float)
+    n = len(x0)
+    simplex = [x0] + [x0 + step * np.eye(n)[i] * max(1.0, abs(x0[i])) for i in range(n)]
+    values = [f(x) for x in simplex]
+    for _ in range(max_iter):
+        order = np.argsort(values)
+        simplex = [simplex[i] for i in order]
+        values = [values[i] for i in order]
+        if abs(values[-1] - values[0]) <= tol * (abs(values[0]) + tol):
+            break
+        centroid = np.mean(simplex[:-1], axis=0)
+        xr = centroid + (centroid - simplex[-1])
+        fr = f(xr)
+        if fr < values[0]:
+            xe = centroid + 2.0 * (centroid - simplex[-1])
+            fe = f(xe)
+            simplex[-1], values[-1] = (xe, fe) if fe < fr else (xr, fr)
+        elif fr < values[-2]:
+            simplex[-1], values[-1] = xr, fr
+        else:
+            xc = centroid + 0.5 * (simplex[-1] - centroid)
+            fc = f(xc)
+            if fc < values[-1]:
+                simplex[-1], values[-1] = xc, fc
+            else:
+                best = simplex[0]
+                simplex = [best] + [best + 0.5 * (x - best) for x in simplex[1:]]
+                values = [values[0]] + [f(x) for x in simplex[1:]]
+    i = int(np.argmin(values))
+    return simplex[i], values[i]
+
+
+def _aicc(loglik: float, k: int, n: int) -> float:
+    aic = -2.0 * loglik + 2.0 * k
+    return aic + (2.0 * k * (k + 1)) / (n - k - 1) if n - k - 1 > 0 else math.inf
+
+
+def _gauss_loglik(sse: float, n: int) -> float:
+    sigma2 = max(sse / n, 1e-300)
+    return -0.5 * n * (math.log(2 * math.pi * sigma2) + 1.0)
+
+
+def _constant(y: np.ndarray, h: int):
+    c = float(y[-1])
+    return np.full(h, c), np.zeros(h)
+
+
+# ETS -------------------------------------------------------------------------------
+
+def _ets_run(y, alpha, beta, gamma, phi, l0, b0, s0, trend, m):
+    n = len(y)
+    level, slope = l0, b0
+    season = list(s0) if m else []
+    sse = 0.0
+    for t in range(n):
+        s = season[t % m] if m else 0.0
+        fitted = level + (phi * slope if trend else 0.0) + s
+        e = y[t] - fitted
+        sse += e * e
+        new_level = level + (phi * slope if trend else 0.0) + alpha * e
+        if trend:
+            slope = phi * slope + beta * e
+        if m:
+            season[t % m] = s + gamma * e
+        level = new_level
+    return sse, level, slope, season
+
+
+def _ets_fit(y, trend: bool, damped: bool, m: int):
+    n = len(y)
+    seasonal = m > 0
+    if seasonal:
+        first = y[:m]
+        s0 = first - first.mean()
+        l0 = first.mean()
+        b0 = (y[m:2 * m].mean() - first.mean()) / m if trend else 0.0
+    else:
+        s0 = np.zeros(0)
+        l0 = y[0]
+        b0 = (y[1] - y[0]) if trend and n > 1 else 0.0
+    scale = max(np.std(y), 1e-8)
+
+    def unpack(p):
+        i = 0
+        alpha = p[i]; i += 1
+        beta = p[i] if trend else 0.0; i += 1 if trend else 0
+        gamma = p[i] if seasonal else 0.0; i += 1 if seasonal else 0
+        phi = p[i] if damped else 1.0; i += 1 if damped else 0
+        lvl = l0 + p[i] * scale; i += 1
+        slp = (b0 + p[i] * scale) if trend else 0.0
+        return alpha, beta, gamma, phi, lvl, slp
+
+    def objective(p):
+        alpha, beta, gamma, phi, lvl, slp = unpack(p)
+        if not (1e-4 <= alpha <= 0.9999):
+            return 1e300
+        if trend and not (1e-4 <= beta <= alpha):
+            return 1e300
+        if seasonal and not (1e-4 <= gamma <= 1 - alpha):
+            return 1e300
+        if damped and not (0.8 <= phi <= 0.98):
+            return 1e300
+        sse, *_ = _ets_run(y, alpha, beta, gamma, phi, lvl, slp, s0, trend, m)
+        return sse
+
+    x0 = [0.3] + ([0.05] if trend else []) + ([0.05] if seasonal else []) \
+        + ([0.95] if damped else []) + [0.0] + ([0.0] if trend else [])
+    best, sse = nelder_mead(objective, x0)
+    alpha, beta, gamma, phi, lvl, slp = unpack(best)
+    k = len(x0) + (m - 1 if seasonal else 0) + 1
+    aicc = _aicc(_gauss_loglik(sse, n), k, n)
+    return dict(alpha=alpha, beta=beta, gamma=gamma, phi=phi, l0=lvl, b0=slp, s0=s0,
+                trend=trend, m=m, sse=sse, aicc=aicc, k=k)
+
+
+def _ets_forecast(y, fit, h):
+    sse, level, slope, season = _ets_run(y, fit["alpha"], fit["beta"], fit["gamma"],
+                                         fit["phi"], fit["l0"], fit["b0"], fit["s0"],
+                                         fit["trend"], fit["m"])
+    n, m, phi = len(y), fit["m"], fit["phi"]
+    sigma2 = sse / max(n - fit["k"] + 1, 1)
+    mean, var = np.zeros(h), np.zeros(h)
+    damp_sum = 0.0
+    c_sq = 0.0
+    for j in range(1, h + 1):
+        damp_sum += phi ** j if fit["trend"] else 0.0
+        s = season[(n + j - 1) % m] if m else 0.0
+        mean[j - 1] = level + damp_sum * slope + s
+        var[j - 1] = sigma2 * (1.0 + c_sq)
+        # Coefficient of the j-step error in the (j+1)-step forecast.
+        trend_part = fit["beta"] * sum(phi ** i for i in range(1, j + 1)) if fit["trend"] else 0.0
+        c = fit["alpha"] + trend_part + (fit["gamma"] if m and j % m == 0 else 0.0)
+        c_sq += c * c
+    return mean, np.sqrt(var)
+
+
+def auto_ets(y: np.ndarray, h: int, season_length: int = 12):
+    """Point forecasts and standard deviations of the AICc-best ETS form."""
+    y = np.asarray(y, dtype=float)
+    if np.ptp(y) == 0:
+        return _constant(y, h)
+    n = len(y)
+    m = season_length if season_length > 1 and n >= 2 * season_length + 2 else 0
+    candidates = [(False, False, 0)]
+    if n >= 4:
+        candidates += [(True, False, 0), (True, True, 0)]
+    if m:
+        candidates += [(False, False, m), (True, False, m), (True, True, m)]
+    fits = []
+    for trend, damped, mm in candidates:
+        try:
+            fits.append(_ets_fit(y, trend, damped, mm))
+        except (ValueError, FloatingPointError, OverflowError):
+            continue
+    best = min(fits, key=lambda f: f["aicc"] if math.isfinite(f["aicc"]) else f["sse"] * 1e12)
+    return _ets_forecast(y, best, h)
+
+
+# ARIMA -----------------------------------------------------------------------------
+
+def kpss_stat(x: np.ndarray) -> float:
+    """KPSS level-stationarity statistic with Newey-West variance (short lags)."""
+    n = len(x)
+    e = x - x.mean()
+    s = np.cumsum(e)
+    lags = int(4 * (n / 100.0) ** 0.25)
+    lrv = np.sum(e * e) / n
+    for j in range(1, lags + 1):
+        w = 1.0 - j / (lags + 1.0)
+        lrv += 2.0 * w * np.sum(e[j:] * e[:-j]) / n
+    return float(np.sum(s * s) / (n * n * lrv)) if lrv > 0 else 0.0
+
+
+def _seasonal_strength(y: np.ndarray, m: int) -> float:
+    """1 - var(remainder) / var(season + remainder) from a classical decomposition."""
+    n = len(y)
+    if n < 2 * m + 1:
+        return 0.0
+    kernel = np.r_[0.5, np.ones(m - 1), 0.5] / m if m % 2 == 0 else np.ones(m) / m
+    trend = np.convolve(y, kernel, mode="valid")
+    off = (len(kernel) - 1) // 2
+    detr = y[off:off + len(trend)] - trend
+    idx = np.arange(off, off + len(trend)) % m
+    means = np.array([detr[idx == i].mean() if np.any(idx == i) else 0.0 for i in range(m)])
+    season = means[idx] - means.mean()
+    rem = detr - season
+    denom = np.var(season + rem)
+    return max(0.0, 1.0 - np.var(rem) / denom) if denom > 0 else 0.0
+
+
+def _difference(y: np.ndarray, d: int, D: int, m: int) -> np.ndarray:
+    w = y.copy()
+    for _ in range(D):
+        w = w[m:] - w[:-m]
+    for _ in range(d):
+        w = np.diff(w)
+    return w
+
+
+def _arma_css(w, p, q, with_mean):
+    n = len(w)
+
+    def residuals(params):
+        phi, theta = params[:p], params[p:p + q]
+        c = params[p + q] if with_mean else 0.0
+        x = w - c
+        e = np.zeros(n)
+        for t in range(n):
+            ar = sum(phi[i] * x[t - 1 - i] for i in range(p) if t - 1 - i >= 0)
+            ma = sum(theta[j] * e[t - 1 - j] for j in range(q) if t - 1 - j >= 0)
+            e[t] = x[t] - ar - ma
+        return e
+
+    def stable(coefs):
+        if len(coefs) == 0:
+            return True
+        roots = np.roots(np.r_[1.0, -np.asarray(coefs)][::-1])
+        return bool(np.all(np.abs(roots) > 1.0001))
+
+    def objective(params):
+        if not stable(params[:p]) or not stable(-np.asarray(params[p:p + q])):
+            return 1e300
+        e = residuals(params)
+        return float(np.sum(e[p:] ** 2))
+
+    x0 = [0.1] * p + [0.1] * q + ([float(w.mean())] if with_mean else [])
+    if not x0:
+        e = w.copy()
+        return np.array([]), float(np.sum(e ** 2)), e
+    best, sse = nelder_mead(objective, x0)
+    return best, sse, residuals(best)
+
+
+def _psi_weights(phi_full: np.ndarray, theta: np.ndarray, h: int) -> np.ndarray:
+    psi = np.zeros(h)
+    psi[0] = 1.0
+    for j in range(1, h):
+        val = theta[j - 1] if j - 1 < len(theta) else 0.0
+        for i in range(1, min(j, len(phi_full)) + 1):
+            val += phi_full[i - 1] * psi[j - i]
+        psi[j] = val
+    return psi
+
+
+def auto_arima(y: np.ndarray, h: int, season_length: int = 12):
+    """Point forecasts and standard deviations of the AICc-best ARIMA."""
+    y = np.asarray(y, dtype=float)
+    if np.ptp(y) == 0:
+        return _constant(y, h)
+    n = len(y)
+    m = season_length if season_length > 1 else 0
+    D = 1 if m and n >= 3 * m and _seasonal_strength(y, m) > 0.64 else 0
+    d = 0
+    w = _difference(y, 0, D, m)
+    while d < 2 and len(w) > 3 and np.ptp(w) > 0 and kpss_stat(w) > 0.463:
+        d += 1
+        w = np.diff(w)
+    best = None
+    for p in range(3):
+        for q in range(3):
+            if p + q + 2 >= len(w):
+                continue
+            with_mean = d + D <= 1
+            try:
+                params, sse, resid = _arma_css(w, p, q, with_mean)
+            except (ValueError, FloatingPointError, OverflowError, np.linalg.LinAlgError):
+                continue
+            n_eff = len(w) - p
+            k = p + q + (1 if with_mean else 0) + 1
+            aicc = _aicc(_gauss_loglik(max(sse, 1e-12), n_eff), k, n_eff)
+            if best is None or aicc < best[0]:
+                best = (aicc, p, q, with_mean, params, sse, resid, n_eff, k)
+    if best is None:
+        return _constant(y, h)
+    _, p, q, with_mean, params, sse, resid, n_eff, k = best
+    phi, theta = params[:p], params[p:p + q]
+    c = params[p + q] if with_mean else 0.0
+    sigma2 = sse / max(n_eff - k + 1, 1)
+    # Forecast the differenced series, then integrate back.
+    x = list(w - c)
+    e = list(resid)
+    for _ in range(h):
+        t = len(x)
+        ar = sum(phi[i] * x[t - 1 - i] for i in range(p) if t - 1 - i >= 0)
+        ma = sum(theta[j] * e[t - 1 - j] for j in range(q) if t - 1 - j >= 0)
+        x.append(ar + ma)
+        e.append(0.0)
+    w_fc = np.array(x[len(w):]) + c
+    levels = [y.copy()]
+    for _ in range(D):
+        levels.append(levels[-1][m:] - levels[-1][:-m])
+    for _ in range(d):
+        levels.append(np.diff(levels[-1]))
+    fc = w_fc
+    for depth in range(d, 0, -1):
+        base = levels[D + depth - 1]
+        fc = base[-1] + np.cumsum(fc)
+    for depth in range(D, 0, -1):
+        base = list(levels[depth - 1])
+        out = []
+        for v in fc:
+            nxt = base[-m] + v
+            base.append(nxt)
+            out.append(nxt)
+        fc = np.array(out)
+    # Psi weights of phi(B) (1 - B)^d (1 - B^m)^D.
+    poly = np.r_[1.0, -phi] if p else np.array([1.0])
+    for _ in range(d):
+        poly = np.convolve(poly, [1.0, -1.0])
+    for _ in range(D):
+        seasonal = np.zeros(m + 1)
+        seasonal[0], seasonal[m] = 1.0, -1.0
+        poly = np.convolve(poly, seasonal)
+    psi = _psi_weights(-poly[1:], np.asarray(theta), h)
+    sd = np.sqrt(sigma2 * np.cumsum(psi ** 2))
+    return fc, sd
+
+
+# Theta -----------------------------------------------------------------------------
+
+def _acf(y: np.ndarray, lag: int) -> np.ndarray:
+    x = y - y.mean()
+    denom = np.sum(x * x)
+    return np.array([np.sum(x[k:] * x[:-k]) / denom if denom > 0 else 0.0
+                     for k in range(1, lag + 1)])
+
+
+def _seasonal_indices(y: np.ndarray, m: int):
+    """Classical multiplicative seasonal indices when lag-m autocorrelation is
+    significant at 90%, else None."""
+    n = len(y)
+    if m < 2 or n < 2 * m or np.any(y <= 0):
+        return None
+    r = _acf(y, m)
+    limit = 1.645 * math.sqrt((1.0 + 2.0 * np.sum(r[:-1] ** 2)) / n)
+    if abs(r[-1]) <= limit:
+        return None
+    kernel = np.r_[0.5, np.ones(m - 1), 0.5] / m if m % 2 == 0 else np.ones(m) / m
+    trend = np.convolve(y, kernel, mode="valid")
+    off = (len(kernel) - 1) // 2
+    ratio = y[off:off + len(trend)] / trend
+    idx = np.arange(off, off + len(trend)) % m
+    ind = np.array([ratio[idx == i].mean() for i in range(m)])
+    return ind / ind.mean()
+
+
+def _ses_sse(z: np.ndarray, alpha: float, l0: float):
+    level, sse = l0, 0.0
+    for v in z:
+        e = v - level
+        sse += e * e
+        level += alpha * e
+    return sse, level
+
+
+def _theta_fit(y: np.ndarray, theta: float | None):
+    n = len(y)
+    t = np.arange(1, n + 1, dtype=float)
+    b, a = np.polyfit(t, y, 1)
+
+    def run(params):
+        alpha = params[0]
+        th = params[1] if theta is None else theta
+        if not (1e-3 <= alpha <= 0.999) or th < 1.0:
+            return 1e300, None
+        z = th * y - (th - 1.0) * (a + b * t)
+        # One-step in-sample forecasts of the combined model.
+        level, sse = z[0], 0.0
+        for i in range(1, n):
+            pred = (1 - 1 / th) * (a + b * (i + 1)) + (1 / th) * level
+            sse += (y[i] - pred) ** 2
+            level += alpha * (z[i] - level)
+        return sse, (alpha, th, level)
+
+    x0 = [0.5] + ([2.0] if theta is None else [])
+    best, sse = nelder_mead(lambda p: run(p)[0], x0)
+    _, state = run(best)
+    return sse, state, a, b
+
+
+def auto_theta(y: np.ndarray, h: int, season_length: int = 12):
+    """Point forecasts and standard deviations of the better Theta variant."""
+    y = np.asarray(y, dtype=float)
+    if np.ptp(y) == 0:
+        return _constant(y, h)
+    n = len(y)
+    ind = _seasonal_indices(y, season_length)
+    x = y / ind[np.arange(n) % season_length] if ind is not None else y
+    fits = []
+    for theta in (2.0, None):
+        try:
+            sse, state, a, b = _theta_fit(x, theta)
+        except (ValueError, FloatingPointError, OverflowError):
+            continue
+        if state is not None:
+            fits.append((sse, state, a, b))
+    if not fits:
+        return _constant(y, h)
+    sse, (alpha, th, level), a, b = min(fits, key=lambda f: f[0])
+    steps = np.arange(1, h + 1, dtype=float)
+    mean = (1 - 1 / th) * (a + b * (n + steps)) + (1 / th) * level
+    sigma2 = sse / max(n - 3, 1)
+    sd = np.sqrt(sigma2 * (1.0 + alpha ** 2 * (steps - 1)))
+    if ind is not None:
+        factors = ind[(n + np.arange(h)) % season_length]
+        mean, sd = mean * factors, sd * factors
+    return mean, sd
+
+
+MODELS = {"AutoETS": auto_ets, "AutoARIMA": auto_arima, "AutoTheta": auto_theta}
