@@ -92,3 +92,21 @@ def header_column_check(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered file, which needed columns its header lacks."""
     return delivered_csv.header_column_check(tables.flight_files(spark, root),
                                              REQUIRED_FLIGHT_COLUMNS, KPI_FLIGHT_COLUMNS)
+
+
+def register_source_tables(spark: SparkSession, root: str,
+                           database: str = BRONZE_DATABASE) -> None:
+    """Register the delivered source tables under ``root`` in the bronze database as
+    external tables (their files are only read, never owned)."""
+    catalog.ensure_database(spark, database)
+    for name in tables.SOURCE_TABLES:
+        catalog.drop_table(spark, database, name)
+        catalog.register_parquet(spark, database, name, tables.table_path(root, name))
+
+
+def catalog_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Register the source tables, then list the layer databases and their tables."""
+    register_source_tables(spark, root)
+    for layer in ("silver", "gold"):
+        catalog.ensure_database(spark, layer)
+    return catalog.list_catalog(spark, [BRONZE_DATABASE, "silver", "gold"])
