@@ -87,7 +87,13 @@ def forecast(train: DataFrame, models: list[str] | None = None, h: int = HORIZON
     training month with 90% intervals. A model that fails on a series yields NULL
     values for that series only."""
     models = list(models or MODELS)
-    return (train.select("unique_id", "ds", "y").groupBy("unique_id")
+    spark = train.sparkSession
+    # An explicit repartition by series keeps the fits spread over all task slots;
+    # adaptive execution would otherwise pack the tiny series data into one task.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                spark.sparkContext.defaultParallelism)
+    return (train.select("unique_id", "ds", "y").repartition(parts, "unique_id")
+            .groupBy("unique_id")
             .applyInPandas(_fit_group(models, h, season_length), FORECAST_SCHEMA))
 
 

@@ -169,3 +169,46 @@ def delay_cause_shares_by_airline(flights: DataFrame) -> DataFrame:
 def monthly_totals(monthly: DataFrame) -> DataFrame:
     """Re-aggregate the monthly-by-airline table to one row per month."""
     return monthly.groupBy("month").agg(F.sum("total_flights").cast("long").alias("total_flights"))
+
+
+# All three tables from one scan ------------------------------------------------------
+
+_SET_KEYS = ["year", "month", "day", "airline", "origin_airport"]
+# grouping_id bits follow _SET_KEYS, the first key being the highest bit; a set bit
+# means the key is not part of the grouping set.
+_DAILY_ID, _MONTHLY_ID, _AIRPORT_ID = 0b00011, 0b10101, 0b11110
+
+
+def kpi_partials_all(flights: DataFrame) -> DataFrame:
+    """Counts and sums for the daily, monthly-by-airline and by-airport tables in one
+    aggregation over grouping sets: one scan of the facts, one shuffle of partials."""
+    on_time = _nc() & (F.col("arrival_delay") <= 15) & ~F.isnan("arrival_delay")
+    return flights.groupingSets(
+        [["year", "month", "day"], ["month", "airline"], ["origin_airport"]],
+        *_SET_KEYS).agg(
+        *partial_counts(),
+        _sum_nc("departure_delay").alias("s_dep"),
+        _sum_nc("arrival_delay").alias("s_arr"),
+        F.count_if(on_time).alias("n_on_time"),
+        _sum_nc("weather_delay").alias("s_weather"),
+        F.coalesce(F.sum(F.when(_nc(), row_sum_zero_filled(CAUSE_COLUMNS))), F.lit(0.0))
+        .alias("s_causes"),
+        F.grouping_id().alias("_gid"))
+
+
+def kpi_tables_from_partials(partials: DataFrame) -> dict[str, DataFrame]:
+    """Split the grouping-set partials into the three finished KPI tables."""
+    daily = _drop_null_keys(partials.where(F.col("_gid") == _DAILY_ID), ["year", "month", "day"])
+    monthly = _drop_null_keys(partials.where(F.col("_gid") == _MONTHLY_ID), ["month", "airline"])
+    airport = _drop_null_keys(partials.where(F.col("_gid") == _AIRPORT_ID), ["origin_airport"])
+    return {
+        "flights_daily": finalize_daily(daily),
+        "flights_monthly": monthly.select(
+            "month", "airline",
+            F.col("n_flights").alias("total_flights"),
+            F.col("n_delayed").alias("total_delayed"),
+            F.col("n_cancelled").alias("total_cancelled"),
+            kpi_ratio(F.col("s_arr"), F.col("n_nc")).alias("avg_arrival_delay"),
+            kpi_ratio(F.col("n_on_time"), F.col("n_nc"), percent=True).alias("on_time_pct")),
+        "flights_by_airport": airport.select(*_airport_select(["origin_airport"])),
+    }

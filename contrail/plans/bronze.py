@@ -94,9 +94,12 @@ def header_column_check(spark: SparkSession, root: str) -> DataFrame:
                                              REQUIRED_FLIGHT_COLUMNS, KPI_FLIGHT_COLUMNS)
 
 
+LANDING_DATABASE = "landing"
+
+
 def register_source_tables(spark: SparkSession, root: str,
-                           database: str = BRONZE_DATABASE) -> None:
-    """Register the delivered source tables under ``root`` in the bronze database as
+                           database: str = LANDING_DATABASE) -> None:
+    """Register the delivered source tables under ``root`` in the landing database as
     external tables (their files are only read, never owned)."""
     catalog.ensure_database(spark, database)
     for name in tables.SOURCE_TABLES:
@@ -107,6 +110,7 @@ def register_source_tables(spark: SparkSession, root: str,
 def catalog_listing(spark: SparkSession, root: str) -> DataFrame:
     """Register the source tables, then list the layer databases and their tables."""
     register_source_tables(spark, root)
-    for layer in ("silver", "gold"):
+    layers = [BRONZE_DATABASE, "silver", "gold"]
+    for layer in layers:
         catalog.ensure_database(spark, layer)
-    return catalog.list_catalog(spark, [BRONZE_DATABASE, "silver", "gold"])
+    return catalog.list_catalog(spark, [LANDING_DATABASE, *layers])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import kpis, upsert
 from contrail.schemas import KPI_FLIGHT_COLUMNS
-from contrail.session import new_work_dir
+from contrail.session import checkpoint_root, new_work_dir
 from contrail.sources import catalog, tables
 
 log = logging.getLogger(__name__)
@@ -42,18 +42,23 @@ def _check_output(name: str, df: DataFrame, columns: list[str]) -> None:
 
 def run_silver(spark: SparkSession, flights: DataFrame,
                database: str = SILVER_DATABASE) -> DataFrame:
-    """Build, check, write and register the three KPI tables; return control totals."""
+    """Build, check, write and register the three KPI tables; return control totals.
+
+    The facts are scanned once: a grouping-sets aggregation yields the partial sums of
+    all three tables (a few rows per day, month-airline and airport), which are
+    checkpointed and then finished and written table by table.
+    """
     missing = [c for c in KPI_FLIGHT_COLUMNS if c not in flights.columns]
     if missing:
         raise SilverError(f"flights lacks KPI columns {missing}")
     catalog.ensure_database(spark, database)
-    rows_read = flights.count()
+    checkpoint_root(spark)
     files_read = len(flights.inputFiles())
-    outputs = {
-        "flights_daily": kpis.flights_daily(flights),
-        "flights_monthly": kpis.flights_monthly(flights),
-        "flights_by_airport": kpis.flights_by_airport(flights),
-    }
+    read_obs = Observation("silver_rows_read")
+    observed_input = flights.observe(read_obs, F.count(F.lit(1)).alias("rows"))
+    partials = kpis.kpi_partials_all(observed_input).checkpoint()
+    rows_read = read_obs.get["rows"]
+    outputs = kpis.kpi_tables_from_partials(partials)
     totals = []
     for name, df in outputs.items():
         _check_output(name, df, df.columns)
