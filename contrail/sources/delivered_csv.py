@@ -78,7 +78,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify every non-header, non-blank line.
 
     Returns ``file_name, line_number, line, reason`` (NULL when accepted) and the 31
-    typed flight columns (NULL when rejected). Missing-value markers are cleared and
+    typed flight columns (meaningful for accepted lines only). Missing-value markers are cleared and
     numbers parsed once per field array, then each column picks its field by the
     position its file's header gives it.
     """
@@ -143,3 +143,21 @@ def header_column_check(lines: DataFrame, required: list[str],
         missing(kpi_columns).alias("missing_for_kpis"),
         (positions != F.array_sort(positions)).alias("reordered"),
         F.col("data_lines").cast("long"))
+
+
+def read_delivered_files(spark, path: str) -> DataFrame:
+    """Read delivered CSV files from ``path`` (a folder or a glob) as the line table
+    ``(file_name, line_number, line)`` that :func:`parse_lines` takes.
+
+    Each file is read whole by one task (``wholetext``), which is what gives exact line
+    numbers; files are read in parallel. A missing path fails the read.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+        F.split(F.col("value"), "\n", -1).alias("_lines"))
+    lines = files.select("file_name", F.size("_lines").alias("_n"),
+                         F.posexplode("_lines").alias("_pos", "line"))
+    # The empty piece after a final newline is not a line of the file.
+    trailing = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")
+    return lines.where(~trailing).select(
+        "file_name", (F.col("_pos") + 1).cast("long").alias("line_number"), "line")
