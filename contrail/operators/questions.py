@@ -114,13 +114,19 @@ def counted_flights(flights: DataFrame) -> DataFrame:
 
 
 def year_over_year_monthly(flights: DataFrame) -> DataFrame:
-    """Flights per (year, month) against the same month a year earlier."""
+    """Flights per (year, month) against the same month a year earlier.
+
+    One scan and one aggregation; the prior year comes from the previous row of the
+    same calendar month (a window over a handful of rows per month), used only when
+    that row is exactly one year earlier.
+    """
     g = (counted_flights(flights).groupBy("year", "month")
          .agg(F.count(F.lit(1)).alias("total_flights")))
-    prior = g.select((F.col("year") + 1).alias("_y"), F.col("month").alias("_m"),
-                     F.col("total_flights").alias("prior_year_flights"))
-    j = g.join(prior, (g["year"] == prior["_y"]) & (g["month"] == prior["_m"]), "left")
-    return j.select("year", "month", "total_flights", "prior_year_flights",
+    w = Window.partitionBy("month").orderBy("year")
+    prior = F.when(F.lag("year").over(w) == F.col("year") - 1,
+                   F.lag("total_flights").over(w))
+    g = g.withColumn("prior_year_flights", prior)
+    return g.select("year", "month", "total_flights", "prior_year_flights",
                     exact_pct_half_up("total_flights - prior_year_flights",
                                       "prior_year_flights").alias("yoy_pct"))
 
@@ -156,25 +162,28 @@ def on_time_by_departure_hour(flights: DataFrame) -> DataFrame:
 def cancellation_rate_by_weekday(flights: DataFrame) -> DataFrame:
     """Share of flights cancelled per day of week, per reason and over all reasons.
 
-    One aggregation to (weekday, reason-of-cancelled-rows) partials; everything else
-    works on those few rows.
+    One scan and one aggregation to (weekday, reason of cancelled rows) partials; the
+    weekday totals are a window over those few rows, and each weekday's first partial
+    row also emits the 'ALL' row.
     """
     cancelled = F.col("cancelled") == 1
     p = flights.groupBy("day_of_week", F.when(cancelled, F.col("cancellation_reason"))
                         .alias("_reason")).agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(cancelled).alias("_c"))
-    per_day = p.groupBy("day_of_week").agg(F.sum("_n").alias("flights"),
-                                           F.sum("_c").alias("cancelled_flights"))
-    all_rows = per_day.select("day_of_week", F.lit("ALL").alias("reason"), "flights",
-                              "cancelled_flights")
-    reasons = (p.where(F.col("_reason").isNotNull())
-               .join(per_day.select("day_of_week", "flights"), "day_of_week")
-               .select("day_of_week", F.col("_reason").alias("reason"), "flights",
-                       F.col("_c").alias("cancelled_flights")))
-    out = all_rows.unionByName(reasons)
-    return out.select("day_of_week", "reason", F.col("flights").cast("long"),
-                      F.col("cancelled_flights").cast("long"),
-                      exact_pct_half_up("cancelled_flights", "flights").alias("pct"))
+    day = Window.partitionBy("day_of_week")
+    p = p.select("*", F.sum("_n").over(day).alias("_flights"),
+                 F.sum("_c").over(day).alias("_all"),
+                 F.row_number().over(day.orderBy(F.col("_reason").asc_nulls_first()))
+                 .alias("_rn"))
+    rows = p.select("day_of_week", F.explode(F.array(
+        F.struct(F.when(F.col("_rn") == 1, F.lit("ALL")).alias("reason"),
+                 F.col("_all").alias("cancelled_flights")),
+        F.struct(F.col("_reason").alias("reason"), F.col("_c").alias("cancelled_flights")))
+    ).alias("r"), "_flights").where(F.col("r.reason").isNotNull())
+    out = rows.select("day_of_week", F.col("r.reason").alias("reason"),
+                      F.col("_flights").cast("long").alias("flights"),
+                      F.col("r.cancelled_flights").cast("long").alias("cancelled_flights"))
+    return out.withColumn("pct", exact_pct_half_up("cancelled_flights", "flights"))
 
 
 def route_distance_conflicts(flights: DataFrame) -> DataFrame:
