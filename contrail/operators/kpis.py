@@ -28,7 +28,7 @@ def _nc() -> Column:
     return not_cancelled("cancelled")
 
 
-def _sum_nc(c: str) -> Column:
+def sum_not_cancelled(c: str) -> Column:
     """Sum over nc rows, NULL and NaN as 0; 0.0 when there are none."""
     return F.coalesce(F.sum(F.when(_nc(), zero_if_missing(c)).otherwise(F.lit(0.0))),
                       F.lit(0.0))
@@ -56,8 +56,8 @@ def flights_daily(flights: DataFrame) -> DataFrame:
     keys = ["year", "month", "day"]
     g = (_drop_null_keys(flights, keys).groupBy(*keys)
          .agg(*partial_counts(),
-              _sum_nc("departure_delay").alias("s_dep"),
-              _sum_nc("arrival_delay").alias("s_arr")))
+              sum_not_cancelled("departure_delay").alias("s_dep"),
+              sum_not_cancelled("arrival_delay").alias("s_arr")))
     return finalize_daily(g)
 
 
@@ -80,7 +80,7 @@ def flights_monthly(flights: DataFrame) -> DataFrame:
     on_time = _nc() & (F.col("arrival_delay") <= 15) & ~F.isnan("arrival_delay")
     g = (_drop_null_keys(flights, keys).groupBy(*keys)
          .agg(*partial_counts(),
-              _sum_nc("arrival_delay").alias("s_arr"),
+              sum_not_cancelled("arrival_delay").alias("s_arr"),
               F.count_if(on_time).alias("n_on_time")))
     return g.select(
         "month", "airline",
@@ -94,8 +94,8 @@ def flights_monthly(flights: DataFrame) -> DataFrame:
 
 def _airport_aggs() -> list[Column]:
     return [*partial_counts(),
-            _sum_nc("departure_delay").alias("s_dep"),
-            _sum_nc("weather_delay").alias("s_weather"),
+            sum_not_cancelled("departure_delay").alias("s_dep"),
+            sum_not_cancelled("weather_delay").alias("s_weather"),
             F.coalesce(F.sum(F.when(_nc(), row_sum_zero_filled(CAUSE_COLUMNS))), F.lit(0.0))
             .alias("s_causes")]
 
@@ -134,8 +134,8 @@ def kpi_partials_by_file(flights: DataFrame) -> DataFrame:
     keys = ["source_file", "year", "month", "day"]
     g = (_drop_null_keys(flights, ["year", "month", "day"]).groupBy(*keys)
          .agg(*partial_counts(),
-              _sum_nc("departure_delay").alias("sum_departure_delay_nc"),
-              _sum_nc("arrival_delay").alias("sum_arrival_delay_nc")))
+              sum_not_cancelled("departure_delay").alias("sum_departure_delay_nc"),
+              sum_not_cancelled("arrival_delay").alias("sum_arrival_delay_nc")))
     return g.select(*keys, "n_flights", "n_delayed", "n_cancelled", "n_nc",
                     "sum_departure_delay_nc", "sum_arrival_delay_nc")
 
@@ -152,7 +152,7 @@ def merge_daily_partials(partials: DataFrame) -> DataFrame:
 
 def delay_cause_shares_by_airline(flights: DataFrame) -> DataFrame:
     """Minutes of arrival delay per cause for each airline and each cause's share."""
-    sums = [_sum_nc(c).alias(f"s_{c}") for c in CAUSE_COLUMNS]
+    sums = [sum_not_cancelled(c).alias(f"s_{c}") for c in CAUSE_COLUMNS]
     g = flights.where(F.col("airline").isNotNull()).groupBy("airline").agg(*sums)
     total = F.lit(0.0)
     for c in CAUSE_COLUMNS:
@@ -187,10 +187,10 @@ def kpi_partials_all(flights: DataFrame) -> DataFrame:
         [["year", "month", "day"], ["month", "airline"], ["origin_airport"]],
         *_SET_KEYS).agg(
         *partial_counts(),
-        _sum_nc("departure_delay").alias("s_dep"),
-        _sum_nc("arrival_delay").alias("s_arr"),
+        sum_not_cancelled("departure_delay").alias("s_dep"),
+        sum_not_cancelled("arrival_delay").alias("s_arr"),
         F.count_if(on_time).alias("n_on_time"),
-        _sum_nc("weather_delay").alias("s_weather"),
+        sum_not_cancelled("weather_delay").alias("s_weather"),
         F.coalesce(F.sum(F.when(_nc(), row_sum_zero_filled(CAUSE_COLUMNS))), F.lit(0.0))
         .alias("s_causes"),
         F.grouping_id().alias("_gid"))

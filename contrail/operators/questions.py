@@ -266,18 +266,33 @@ def diverted_flights_by_route(flights: DataFrame) -> DataFrame:
     return g.withColumn("pct_diverted", exact_pct_half_up("diverted_flights", "flights"))
 
 
-def _by_tail_day(flights: DataFrame) -> DataFrame:
-    """Operated rows with a tail number, exact copies collapsed, with their
-    ``flight_date`` and hash-partitioned by (tail_number, flight_date), so that the
-    de-duplication and every later step per aircraft-day share one shuffle."""
+def row_fingerprint(df: DataFrame) -> list[Column]:
+    """Columns that tell exact copies apart without carrying every column: the pattern
+    of NULLs over all columns plus two independent hashes (xxHash64 and Murmur3) of all
+    values. Two different rows agree on all three with probability about 2^-96."""
+    mask = F.lit(0).cast("long")
+    for i, c in enumerate(df.columns):
+        mask = mask + F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+    cols = [F.col(c) for c in df.columns]
+    return [mask.alias("_nulls"), F.xxhash64(*cols).alias("_xx"), F.hash(*cols).alias("_mm")]
+
+
+def _by_tail_day(flights: DataFrame, needed: list[str]) -> DataFrame:
+    """Operated rows with a tail number and their ``flight_date``, exact copies
+    collapsed, hash-partitioned by (tail_number, flight_date) so that the
+    de-duplication and every later step per aircraft-day share one shuffle. Only the
+    ``needed`` columns and a row fingerprint cross the shuffle."""
     f = flights.where(F.col("tail_number").isNotNull() & (F.col("cancelled") == 0))
-    f = f.withColumn("flight_date", flight_date())
-    return f.repartition("tail_number", "flight_date").dropDuplicates()
+    slim = f.select("tail_number", flight_date().alias("flight_date"),
+                    *[c for c in needed if c != "tail_number"], *row_fingerprint(flights))
+    return (slim.repartition("tail_number", "flight_date").dropDuplicates()
+            .drop("_nulls", "_xx", "_mm"))
 
 
 def tail_daily_utilization(flights: DataFrame) -> DataFrame:
     """Legs, block minutes, airports touched and first departure per aircraft-day."""
-    f = _by_tail_day(flights)
+    f = _by_tail_day(flights, ["elapsed_time", "origin_airport", "destination_airport",
+                               "scheduled_departure"])
     g = f.groupBy("tail_number", "flight_date").agg(
         F.count(F.lit(1)).alias("legs"),
         F.coalesce(F.sum(nan_to_null("elapsed_time")), F.lit(0.0)).alias("block_minutes"),
@@ -292,7 +307,8 @@ def tail_daily_utilization(flights: DataFrame) -> DataFrame:
 def delay_propagation_by_tail(flights: DataFrame, late: float = 15.0) -> DataFrame:
     """How an aircraft's late arrival carries into its next departure the same day."""
     f = _by_tail_day(flights.where(F.col("airline").isNotNull()
-                                   & F.col("scheduled_departure").isNotNull()))
+                                   & F.col("scheduled_departure").isNotNull()),
+                     ["airline", "scheduled_departure", "arrival_delay", "departure_delay"])
     day = ["tail_number", "flight_date"]
     same_slot = Window.partitionBy(*day, "scheduled_departure")
     f = f.withColumn("_dup", F.count(F.lit(1)).over(same_slot)).where(F.col("_dup") == 1)

@@ -85,7 +85,8 @@ def silver_build(spark: SparkSession, root: str) -> DataFrame:
 def write_daily_by_month(daily: DataFrame, path: str) -> None:
     """Write the daily KPI table partitioned by month, replacing only the months in
     ``daily`` (dynamic partition overwrite on a path write)."""
-    (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (daily.repartition("month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy("month").parquet(path))
 
 

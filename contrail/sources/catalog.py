@@ -93,7 +93,10 @@ def overwrite_partitions(df: DataFrame, database: str, table: str, partition_col
     (a path write with dynamic partition overwrite)."""
     spark = df.sparkSession
     location = table_location(spark, database, table)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One task per partition value writes that partition's file(s), instead of every
+    # task writing a small file into every partition.
+    (df.repartition(partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy(partition_col).parquet(location))
     _register(spark, database, table, location, True)
 

@@ -63,8 +63,8 @@ def daily_kpis_stream(spark: SparkSession, source: str, sink: str, checkpoint: s
                       & F.col("day").isNotNull())
     state = rows.groupBy("year", "month", "day").agg(
         *kpis.partial_counts(),
-        kpis._sum_nc("departure_delay").alias("s_dep"),
-        kpis._sum_nc("arrival_delay").alias("s_arr"))
+        kpis.sum_not_cancelled("departure_delay").alias("s_dep"),
+        kpis.sum_not_cancelled("arrival_delay").alias("s_arr"))
     daily = kpis.finalize_daily(state)
     builder = daily.writeStream.outputMode("complete").foreachBatch(_overwrite(sink))
     return _run(builder, checkpoint, available_now)
