@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       rows: int | None = None) -> DataFrame:
     """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows.
 
     The count is one cheap action over a small table (Parquet footers suffice for a
-    plain scan), and it is a hard bound, unlike plan size estimates.
+    plain scan), and it is a hard bound, unlike plan size estimates. Pass ``rows`` when
+    the row count is already known or cheaper to get from a simpler plan.
     """
-    n = dim.count()
+    n = dim.count() if rows is None else rows
     return F.broadcast(dim) if n <= max_rows else dim
 
 

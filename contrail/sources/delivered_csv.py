@@ -82,8 +82,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     numbers parsed once per field array, then each column picks its field by the
     position its file's header gives it.
     """
+    n_files = lines.where(F.col("line_number") == 1).count()
     hdr = broadcast_if_small(headers(lines).withColumn("_n_header", F.size("header"))
-                             .drop("header"))
+                             .drop("header"), rows=n_files)
     body = lines.where(F.col("line_number") > 1).withColumn("_text", strip_cr(F.col("line")))
     body = body.where(~is_blank(F.col("_text")))
     fields = F.split("_text", ",", -1)
