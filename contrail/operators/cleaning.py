@@ -74,3 +74,29 @@ def add_surrogate_key(df: DataFrame, order_by: list[str], name: str = "id",
     keyed = ordered.join(broadcast_if_small(offsets), "_pid")
     return keyed.withColumn(name, (F.col("_off") + F.col("_pos") + F.lit(start)).cast("long")) \
         .drop("_pid", "_mid", "_pos", "_off")
+
+
+def running_offsets(df: DataFrame, order_by: list[str], weight: str,
+                    name: str = "offset", partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows before each row in the total
+    order of ``order_by`` (ties broken by the order columns only, so keep them unique).
+
+    Meant for small summary tables (one row per file or per group). The rows are
+    range-partitioned by the order; each partition computes its own running sums and a
+    broadcast table of partition totals supplies the starting offsets, so no single
+    task sees the whole table.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n_parts, *order_by)
+              .withColumn("_ro_pid", F.spark_partition_id()))
+    within = Window.partitionBy("_ro_pid").orderBy(*order_by).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranged = ranged.withColumn("_ro_local", F.coalesce(F.sum(weight).over(within), F.lit(0)))
+    totals = ranged.groupBy("_ro_pid").agg(F.sum(weight).alias("_ro_total"))
+    before = Window.orderBy("_ro_pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_ro_pid", F.coalesce(F.sum("_ro_total").over(before), F.lit(0))
+                           .alias("_ro_start"))
+    out = ranged.join(broadcast_if_small(starts), "_ro_pid")
+    return out.withColumn(name, (F.col("_ro_start") + F.col("_ro_local")).cast("long")) \
+        .drop("_ro_pid", "_ro_local", "_ro_start")

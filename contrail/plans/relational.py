@@ -1,8 +1,7 @@
 """Relational publication: typed, key-checked tables in a database reached over JDBC.
 
 The rows to load are the first ``limit`` accepted delivered lines in (file_name,
-line_number) order, numbered 1..n without a global window (see
-:func:`contrail.operators.cleaning.add_surrogate_key`), with NaN turned into NULL.
+line_number) order, numbered 1..n without a global window, with NaN turned into NULL.
 
 Loading is all or nothing: every gate check runs first; the three tables are written
 to staging names (dimensions first), and only then swapped in by one transaction over a
@@ -11,12 +10,14 @@ single connection. Connection settings always come from the caller.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.operators import quality
-from contrail.operators.cleaning import add_surrogate_key
+from contrail.operators.cleaning import running_offsets
+from contrail.operators.joins import broadcast_if_small
 from contrail.schemas import FLIGHT_NAMES
+from contrail.session import checkpoint_root
 from contrail.sources import delivered_csv, tables
 
 FIRST_FLIGHTS = 500_000
@@ -46,11 +47,29 @@ class PublishGateError(RuntimeError):
 
 
 def rows_to_load(lines: DataFrame, limit: int = FIRST_FLIGHTS) -> DataFrame:
-    """id, then the 31 typed flight columns, for the first ``limit`` accepted lines."""
+    """id, then the 31 typed flight columns, for the first ``limit`` accepted lines in
+    (file_name, line_number) order.
+
+    Only the files that hold those lines are numbered: accepted lines are counted per
+    file (one small aggregate), each file's first id follows from the counts of the
+    files before it, and only the lines of files that start below the limit are
+    numbered, within their file.
+    """
     accepted = delivered_csv.accepted_rows(delivered_csv.parse_lines(lines))
-    keyed = add_surrogate_key(accepted, ["file_name", "line_number"], name="id")
-    kept = keyed.where(F.col("id") <= limit)
-    return quality.nan_to_null_columns(kept.select("id", *FLIGHT_NAMES))
+    checkpoint_root(lines.sparkSession)
+    # One row per delivered file; checkpointed so that the offsets, the size checks and
+    # the final numbering do not parse every line again.
+    per_file = accepted.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    starts = running_offsets(per_file, ["file_name"], "_n", name="_start")
+    needed = broadcast_if_small(starts.where(F.col("_start") < limit).select("file_name", "_start"))
+    # Parse again only the files that hold the first lines.
+    first_files = lines.join(needed.select("file_name"), "file_name", "left_semi")
+    kept = delivered_csv.accepted_rows(delivered_csv.parse_lines(first_files)) \
+        .join(needed, "file_name")
+    in_file = Window.partitionBy("file_name").orderBy("line_number")
+    keyed = kept.withColumn("id", (F.col("_start") + F.row_number().over(in_file)).cast("long"))
+    keyed = keyed.where(F.col("id") <= limit)
+    return quality.nan_to_null_columns(keyed.select("id", *FLIGHT_NAMES))
 
 
 def relational_publish(spark: SparkSession, root: str) -> DataFrame:
