@@ -1,7 +1,7 @@
 """Data-quality checks that gate every load.
 
 Each check yields rows of ``(table_name, check_name, column_name, violations, passed)``.
-Per table, all row-level checks run in one aggregation pass; the reference checks look
+Per table, all row-level checks run in one aggregation pass; the foreign-key checks look
 codes up in broadcast, de-duplicated code lists. :func:`gate` raises before any write
 when a check fails.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL, one statement per query, over views named after the source tables.
+"""SQL statements of query results, one per query, over views named after the source tables.
 
 Each ``<name>.sql`` states in plain SQL what the query of the same name returns. The
 statements are written in a portable dialect (they run on DuckDB) and serve as an
@@ -11,11 +11,11 @@ from importlib import resources
 
 
 def available() -> list[str]:
-    """Names of the queries that have a reference statement."""
+    """Names of the queries that have a SQL statement."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))
 
 
 def statement(name: str) -> str:
-    """The reference SQL of query ``name``."""
+    """The SQL statement of query ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()

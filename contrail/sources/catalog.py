@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LAYER_COMMENTS = {
-    "landing": "Flight data as delivered: raw CSV lines and the reference lists.",
+    "landing": "Flight data as delivered: raw CSV lines and the airline and airport lists.",
     "bronze": "Typed, checked copies of the delivered flight data.",
     "silver": "Daily, monthly and per-airport flight KPI tables.",
     "gold": "Denormalized flight table for analysis.",

@@ -48,4 +48,4 @@ def assert_same(df, root: str, sql: str) -> None:
         only_got = [r for r in got if r not in set(want)][:5]
         only_want = [r for r in want if r not in set(got)][:5]
         raise AssertionError(f"{len(got)} vs {len(want)} rows; only in query {only_got}; "
-                             f"only in reference {only_want}")
+                             f"only in the statement {only_want}")

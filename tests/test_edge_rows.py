@@ -135,7 +135,7 @@ def test_foreign_key_violation(flights, airlines, airports):
     assert got == [("origin_airport", "10397", 1)]
 
 
-def test_quality_gate_raises_on_bad_reference(flights, airlines, airports):
+def test_quality_gate_raises_on_unknown_airport(flights, airlines, airports):
     report = quality.quality_report(flights, airlines, airports)
     with pytest.raises(quality.QualityGateError):
         quality.gate(report)
