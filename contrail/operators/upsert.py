@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 IDENTITY = ["year", "month", "day", "airline", "flight_number", "origin_airport",
@@ -20,21 +20,24 @@ IDENTITY = ["year", "month", "day", "airline", "flight_number", "origin_airport"
 def current_versions(flights: DataFrame, identity: list[str] = IDENTITY) -> DataFrame:
     """Latest version(s) of every flight, exact copies collapsed.
 
-    The window and the de-duplication share one hash partitioning on the identity (a
-    subset of all columns), so Spark shuffles once. Identity groups hold a handful of
-    versions each.
+    The latest landing time per identity is a grouped maximum (combined per task before
+    the shuffle); rows are kept by a null-safe semi-join on (identity, loaded_at), which
+    adaptive execution splits when one identity is hot; exact copies then collapse in a
+    de-duplication that also combines per task first.
     """
     cols = flights.columns
-    w = Window.partitionBy(*identity)
-    latest = flights.withColumn("_max_loaded", F.max("loaded_at").over(w))
-    kept = latest.where(F.col("loaded_at").eqNullSafe(F.col("_max_loaded"))
-                        | (F.col("_max_loaded").isNull() & F.col("loaded_at").isNull()))
-    return kept.drop("_max_loaded").dropDuplicates().select(*cols)
+    latest = (flights.groupBy(*identity).agg(F.max("loaded_at").alias("_latest"))
+              .withColumnsRenamed({c: f"_k_{c}" for c in identity}))
+    cond = _identity_match(flights, latest, identity, right_prefix="_k_") & \
+        flights["loaded_at"].eqNullSafe(latest["_latest"])
+    kept = flights.join(latest, cond, "left_semi")
+    return kept.dropDuplicates().select(*cols)
 
 
-def _identity_match(left: DataFrame, right: DataFrame, identity: list[str]) -> Column:
+def _identity_match(left: DataFrame, right: DataFrame, identity: list[str],
+                    right_prefix: str = "") -> Column:
     return reduce(lambda a, b: a & b,
-                  [left[c].eqNullSafe(right[c]) for c in identity])
+                  [left[c].eqNullSafe(right[right_prefix + c]) for c in identity])
 
 
 def merge_batch(current: DataFrame, batch: DataFrame,

@@ -10,11 +10,11 @@ single connection. Connection settings always come from the caller.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import quality
-from contrail.operators.cleaning import running_offsets
+from contrail.operators.cleaning import add_surrogate_key, running_offsets
 from contrail.operators.joins import broadcast_if_small
 from contrail.schemas import FLIGHT_NAMES
 from contrail.session import checkpoint_root
@@ -51,9 +51,8 @@ def rows_to_load(lines: DataFrame, limit: int = FIRST_FLIGHTS) -> DataFrame:
     (file_name, line_number) order.
 
     Only the files that hold those lines are numbered: accepted lines are counted per
-    file (one small aggregate), each file's first id follows from the counts of the
-    files before it, and only the lines of files that start below the limit are
-    numbered, within their file.
+    file (one small aggregate), running totals over the files in name order show which
+    files start below the limit, and only their lines are numbered.
     """
     accepted = delivered_csv.accepted_rows(delivered_csv.parse_lines(lines))
     checkpoint_root(lines.sparkSession)
@@ -61,13 +60,16 @@ def rows_to_load(lines: DataFrame, limit: int = FIRST_FLIGHTS) -> DataFrame:
     # the final numbering do not parse every line again.
     per_file = accepted.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     starts = running_offsets(per_file, ["file_name"], "_n", name="_start")
-    needed = broadcast_if_small(starts.where(F.col("_start") < limit).select("file_name", "_start"))
-    # Parse again only the files that hold the first lines.
-    first_files = lines.join(needed.select("file_name"), "file_name", "left_semi")
-    kept = delivered_csv.accepted_rows(delivered_csv.parse_lines(first_files)) \
-        .join(needed, "file_name")
-    in_file = Window.partitionBy("file_name").orderBy("line_number")
-    keyed = kept.withColumn("id", (F.col("_start") + F.row_number().over(in_file)).cast("long"))
+    needed = broadcast_if_small(
+        starts.where(F.col("_start") < limit).select("file_name").checkpoint())
+    # Parse again only the files that hold the first lines; they are the first files in
+    # name order, so numbering their accepted lines from 1 gives the ids. The numbering is
+    # range-partitioned, so one very large file is still spread over many tasks.
+    first_files = lines.join(needed, "file_name", "left_semi")
+    # Checkpointed (bounded by the first files) so that the numbering's passes read it
+    # instead of parsing again.
+    kept = delivered_csv.accepted_rows(delivered_csv.parse_lines(first_files)).checkpoint()
+    keyed = add_surrogate_key(kept, ["file_name", "line_number"], name="id")
     keyed = keyed.where(F.col("id") <= limit)
     return quality.nan_to_null_columns(keyed.select("id", *FLIGHT_NAMES))
 

@@ -49,64 +49,66 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: the lower-cased header names and the 1-based position of each
     flight column in them (0 when absent)."""
     h = lines.where(F.col("line_number") == 1).select(
         "file_name", F.split(F.lower(_strip_bom(strip_cr(F.col("line")))), ",", -1)
         .alias("header"))
-    return h.select("file_name", "header",
-                    *[F.array_position("header", F.lit(n)).cast("int").alias(f"_pos_{n}")
-                      for n in FLIGHT_NAMES])
+    return h.selectExpr("file_name", "header", *[
+        f"CAST(array_position(header, {_sql_text(n)}) AS INT) AS _pos_{n}"
+        for n in FLIGHT_NAMES])
 
 
-def _typed(name: str, dtype: T.DataType) -> tuple[Column, Column | None]:
-    """(typed value, is-bad flag) of one field, picked from the cleaned text array and
-    the array of the same fields parsed as numbers."""
-    pos = F.col(f"_pos_{name}")
-    raw = F.when(pos > 0, F.try_element_at(F.col("_clean"), pos))
+def _typed_sql(name: str, dtype: T.DataType) -> tuple[str, str | None]:
+    """(typed value, is-bad flag) of one field as SQL text, picked from the cleaned text
+    array and the array of the same fields parsed as numbers."""
+    pos = f"_pos_{name}"
+    raw = f"(CASE WHEN {pos} > 0 THEN try_element_at(_clean, {pos}) END)"
     if isinstance(dtype, T.StringType):
-        return raw, None
-    d = F.when(pos > 0, F.try_element_at(F.col("_num"), pos))
+        return f"{raw} AS {name}", None
+    d = f"(CASE WHEN {pos} > 0 THEN try_element_at(_num, {pos}) END)"
     if isinstance(dtype, T.IntegerType):
-        ok = (d == F.floor(d)) & (d >= -2147483648.0) & (d <= 2147483647.0)
-        return F.when(ok, d.cast("int")), raw.isNotNull() & ~F.coalesce(ok, F.lit(False))
-    return d, raw.isNotNull() & d.isNull()
+        ok = f"({d} BETWEEN -2147483648 AND 2147483647 AND {d} = floor({d}))"
+        return (f"CASE WHEN {ok} THEN CAST({d} AS INT) END AS {name}",
+                f"({raw} IS NOT NULL AND NOT coalesce({ok}, false))")
+    return f"{d} AS {name}", f"({raw} IS NOT NULL AND {d} IS NULL)"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify every non-header, non-blank line.
 
     Returns ``file_name, line_number, line, reason`` (NULL when accepted) and the 31
-    typed flight columns (meaningful for accepted lines only). Missing-value markers are cleared and
-    numbers parsed once per field array, then each column picks its field by the
-    position its file's header gives it.
+    typed flight columns (meaningful for accepted lines only). Missing-value markers are
+    cleared and numbers parsed once per field array, then each column picks its field
+    by the position its file's header gives it. The projection is handed to Spark as
+    SQL text, which keeps planning cheap for its hundreds of expressions.
     """
     n_files = lines.where(F.col("line_number") == 1).count()
     hdr = broadcast_if_small(headers(lines).withColumn("_n_header", F.size("header"))
                              .drop("header"), rows=n_files)
     body = lines.where(F.col("line_number") > 1).withColumn("_text", strip_cr(F.col("line")))
     body = body.where(~is_blank(F.col("_text")))
-    fields = F.split("_text", ",", -1)
-    body = body.select("file_name", "line_number", "line",
-                       F.size(fields).alias("_n_fields"),
-                       F.transform(fields, lambda x: F.when(~x.isin(*MISSING_MARKERS), x))
-                       .alias("_clean"))
-    body = body.withColumn("_num", F.transform("_clean", lambda x: x.try_cast("double")))
+    markers = ", ".join(_sql_text(m) for m in MISSING_MARKERS)
+    body = body.selectExpr(
+        "file_name", "line_number", "line", "size(split(_text, ',', -1)) AS _n_fields",
+        f"transform(split(_text, ',', -1), x -> CASE WHEN x IN ({markers}) THEN NULL "
+        "ELSE x END) AS _clean")
+    body = body.selectExpr("*", "transform(_clean, x -> try_cast(x AS DOUBLE)) AS _num")
     j = body.join(hdr, "file_name", "left")
     typed, bad_flags = [], []
     for name, dtype in FLIGHT_COLUMNS:
-        value, bad = _typed(name, dtype)
-        typed.append(value.alias(name))
+        value, bad = _typed_sql(name, dtype)
+        typed.append(value)
         if bad is not None:
             bad_flags.append(bad)
-    any_bad = F.lit(False)
-    for b in bad_flags:
-        any_bad = any_bad | b
-    count_ok = F.col("_n_fields") == F.col("_n_header")
-    reason = (F.when(~F.coalesce(count_ok, F.lit(False)), F.lit("field_count"))
-              .when(any_bad, F.lit("bad_value")))
-    return j.select("file_name", "line_number", "line", reason.alias("reason"), *typed)
+    reason = ("CASE WHEN NOT coalesce(_n_fields = _n_header, false) THEN 'field_count' "
+              f"WHEN {' OR '.join(bad_flags)} THEN 'bad_value' END AS reason")
+    return j.selectExpr("file_name", "line_number", "line", reason, *typed)
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
