@@ -54,7 +54,9 @@ def _qr_rows(x_cols: list[str], y_col: str, intercept: bool):
 
     def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = np.zeros((0, width))
+        rows = 0
         for pdf in batches:
+            rows += len(pdf)
             cols = [pdf[c].to_numpy(dtype=float) for c in x_cols]
             if intercept:
                 cols = [np.ones(len(pdf))] + cols
@@ -62,37 +64,45 @@ def _qr_rows(x_cols: list[str], y_col: str, intercept: bool):
                 if len(pdf) else np.zeros((0, width))
             acc = _r_factor(np.vstack([acc, block]), width)
         if len(acc):
-            yield pd.DataFrame(acc, columns=[f"c{i}" for i in range(width)])
+            out = pd.DataFrame(acc, columns=[f"c{i}" for i in range(width)])
+            out["n"] = [rows] + [0] * (len(acc) - 1)
+            yield out
 
     return reduce_partition, width
 
 
 def qr_triangle(df: DataFrame, x_cols: list[str], y_col: str, intercept: bool = True,
-                fan_in: int = 64) -> np.ndarray:
+                fan_in: int = 64) -> tuple[np.ndarray, int]:
     """R factor of ``[1 | X | y]`` by TSQR: per-task QR; with more than ``fan_in`` tasks a
     second QR level over ``fan_in`` coalesced tasks; the final few triangles (each
-    (k+1) x (k+1)) are combined on the driver."""
+    (k+1) x (k+1)) are combined on the driver. Also returns the number of rows."""
     fn, width = _qr_rows(x_cols, y_col, intercept)
     names = [f"c{i}" for i in range(width)]
-    schema = ", ".join(f"{c} double" for c in names)
+    schema = ", ".join(f"{c} double" for c in names) + ", n long"
     level1 = df.select(*x_cols, y_col).mapInPandas(fn, schema)
 
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = np.zeros((0, width))
+        rows = 0
         for pdf in batches:
             if len(pdf):
+                rows += int(pdf["n"].sum())
                 acc = _r_factor(np.vstack([acc, pdf[names].to_numpy(dtype=float)]), width)
         if len(acc):
-            yield pd.DataFrame(acc, columns=names)
+            out = pd.DataFrame(acc, columns=names)
+            out["n"] = [rows] + [0] * (len(acc) - 1)
+            yield out
 
     if df.rdd.getNumPartitions() > fan_in:
         level1 = level1.coalesce(fan_in).mapInPandas(combine, schema)
-    rows = [list(r) for r in level1.collect()]
+    collected = level1.collect()
+    n = sum(r.n for r in collected)
+    rows = [[r[c] for c in names] for r in collected]
     stacked = np.array(rows, dtype=float) if rows else np.zeros((0, width))
     r = _r_factor(stacked, width)
     if r.shape[0] < width:
         r = np.vstack([r, np.zeros((width - r.shape[0], width))])
-    return r
+    return r, n
 
 
 @dataclass
@@ -120,9 +130,8 @@ def ols_fit(df: DataFrame, y_col: str = LABEL, x_cols: list[str] | None = None)
     """Least-squares fit of ``y_col`` on a constant and ``x_cols``; the minimum-norm
     solution when the design is rank-deficient."""
     x_cols = list(x_cols or PREDICTORS)
-    r = qr_triangle(df, x_cols, y_col)
+    r, n = qr_triangle(df, x_cols, y_col)
     k = len(x_cols) + 1
-    n = df.count()
     rx, qty = r[:k, :k], r[:k, k]
     coef, *_ = np.linalg.lstsq(rx, qty, rcond=None)
     return OlsFit([CONST] + x_cols, coef, r, n)

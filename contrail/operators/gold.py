@@ -36,9 +36,10 @@ def gold_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
     dest = airports.select(F.col("iata_code").alias("_d_code"),
                            F.col("airport").alias("destination_airport_name"))
     f = flights.select(*[c for c in flights.columns if c in set(GOLD_COLUMNS) | {"airline"}])
+    n_airports = airports.count()
     out = lookup(f, al, "airline", "_al_code", broadcast_max_rows)
-    out = lookup(out, origin, "origin_airport", "_o_code", broadcast_max_rows)
-    out = lookup(out, dest, "destination_airport", "_d_code", broadcast_max_rows)
+    out = lookup(out, origin, "origin_airport", "_o_code", broadcast_max_rows, n_airports)
+    out = lookup(out, dest, "destination_airport", "_d_code", broadcast_max_rows, n_airports)
     return out.select(*GOLD_COLUMNS)
 
 

@@ -25,11 +25,11 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+           max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
     """Left equi-join ``fact`` to ``dim`` on ``fact_key = dim_key`` and drop ``dim_key``.
 
     Exact string equality; NULL matches nothing; a key on k dimension rows yields k
     output rows.
     """
-    d = broadcast_if_small(dim, max_rows)
+    d = broadcast_if_small(dim, max_rows, rows)
     return fact.join(d, fact[fact_key] == d[dim_key], "left").drop(d[dim_key])

@@ -67,24 +67,26 @@ def _table_checks(name: str, df: DataFrame, fk_flags: dict[str, Column] | None =
     return [(aggs, rows)]
 
 
-def _code_list(dim: DataFrame, alias: str) -> DataFrame:
-    """Distinct non-NULL dimension codes with a match flag, sized for broadcast."""
+def _code_list(dim: DataFrame, alias: str, dim_rows: int) -> DataFrame:
+    """Distinct non-NULL dimension codes with a match flag, broadcast when the list
+    (never longer than its dimension, ``dim_rows``) is small."""
     codes = (dim.where(F.col("iata_code").isNotNull()).select(F.col("iata_code").alias(alias))
              .distinct().withColumn(f"{alias}_hit", F.lit(True)))
-    return broadcast_if_small(codes)
+    return broadcast_if_small(codes, rows=dim_rows)
 
 
 def with_reference_flags(flights: DataFrame, airlines: DataFrame, airports: DataFrame
                          ) -> tuple[DataFrame, dict[str, Column]]:
     """Attach to each flight whether its airline and airports exist in the lists."""
     dims = {"airlines": airlines, "airports": airports}
+    sizes = {name: df.count() for name, df in dims.items()}
     f = flights
     flags = {}
     for i, (col, dim_name) in enumerate(REFERENCES):
         if col not in f.columns:
             continue
         alias = f"_ref{i}"
-        codes = _code_list(dims[dim_name], alias)
+        codes = _code_list(dims[dim_name], alias, sizes[dim_name])
         f = f.join(codes, f[col] == codes[alias], "left").drop(alias)
         flags[col] = F.col(col).isNotNull() & F.col(f"{alias}_hit").isNull()
     return f, flags

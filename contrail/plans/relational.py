@@ -137,3 +137,28 @@ def read_table(spark: SparkSession, url: str, table: str, properties: dict[str,
                                upperBound=upper, numPartitions=partitions,
                                properties=properties)
     return spark.read.jdbc(url, table, properties=properties)
+
+
+def questions_from_database(spark: SparkSession, url: str, properties: dict[str, str],
+                            partitions: int = 8) -> dict[str, DataFrame]:
+    """Answer the analysis questions from the published relational copy.
+
+    The flights table is read in ``partitions`` parallel ranges of its ``id`` key (the
+    bounds come from one small MIN/MAX query); the dimension lists are read whole. The
+    questions are the same operators that run on the Parquet tables.
+    """
+    from contrail.operators import questions
+
+    bounds = spark.read.jdbc(url, "(SELECT MIN(id) AS lo, MAX(id) AS hi FROM flights) b",
+                             properties=properties).first()
+    lo, hi = int(bounds.lo or 0), int(bounds.hi or 0)
+    flights = read_table(spark, url, "flights", properties, "id", lo, hi + 1, partitions)
+    return {
+        "top_routes": questions.top_routes(flights),
+        "top_cancelling_airlines": questions.top_cancelling_airlines(flights),
+        "cancellations_by_reason": questions.cancellations_by_reason(flights),
+        "avg_delay_by_month": questions.avg_delay_by_month(flights),
+        "top_weather_airports": questions.top_weather_airports(flights),
+        "worst_delay_per_airline": questions.worst_delay_per_airline(flights),
+        "first_departures": questions.first_departures(flights),
+    }
