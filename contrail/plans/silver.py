@@ -108,21 +108,24 @@ def read_daily(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*DAILY_COLUMNS)
 
 
-def default_cutoff(flights: DataFrame):
-    """A cut-off that leaves the last 30 days of landings for the refresh batch."""
-    return flights.agg((F.max("loaded_at") - F.expr("INTERVAL 30 DAYS")).alias("t")).first().t
+def default_cutoff_micros(flights: DataFrame) -> int:
+    """A cut-off, in microseconds since the epoch, that leaves the last 30 days of
+    landings for the refresh batch."""
+    latest = flights.agg(F.max(F.unix_micros("loaded_at")).alias("t")).first().t
+    return int(latest) - 30 * 86_400_000_000
 
 
-def flights_daily_month_refresh(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
-    """Build the daily table from rows landed before ``cutoff``, refresh the months the
-    later rows touch, and read the table back."""
+def flights_daily_month_refresh(spark: SparkSession, root: str,
+                                cutoff_micros: int | None = None) -> DataFrame:
+    """Build the daily table from rows landed before the cut-off, refresh the months
+    the later rows touch, and read the table back."""
     flights = tables.flights(spark, root)
-    cutoff = cutoff if cutoff is not None else default_cutoff(flights)
+    cutoff = cutoff_micros if cutoff_micros is not None else default_cutoff_micros(flights)
     path = new_work_dir(spark, "flights_daily")
-    before = flights.where(F.col("loaded_at") < F.lit(cutoff))
+    landed = F.unix_micros("loaded_at")
+    before = flights.where(landed < F.lit(cutoff))
     write_daily_by_month(kpis.flights_daily(before), path)
-    months = refresh_daily_months(flights, flights.where(F.col("loaded_at") >= F.lit(cutoff)),
-                                  path)
+    months = refresh_daily_months(flights, flights.where(landed >= F.lit(cutoff)), path)
     log.info("refreshed months %s after %s", months, cutoff)
     return read_daily(spark, path)
 
