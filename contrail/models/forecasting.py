@@ -88,12 +88,13 @@ def forecast(train: DataFrame, models: list[str] | None = None, h: int = HORIZON
     values for that series only."""
     models = list(models or MODELS)
     spark = train.sparkSession
-    # An explicit repartition by series keeps the fits spread over all task slots;
-    # adaptive execution would otherwise pack the tiny series data into one task.
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                spark.sparkContext.defaultParallelism)
-    return (train.select("unique_id", "ds", "y").repartition(parts, "unique_id")
-            .groupBy("unique_id")
+    # Fitting costs CPU per series while the data is tiny, so the series are spread
+    # evenly (range partitioning on the id, about one series per task up to four tasks
+    # per core) instead of letting adaptive execution pack them into a few tasks.
+    rows = train.select("unique_id", "ds", "y")
+    n_series = rows.select("unique_id").distinct().count()
+    parts = max(1, min(n_series, 4 * spark.sparkContext.defaultParallelism))
+    return (rows.repartitionByRange(parts, "unique_id").groupBy("unique_id")
             .applyInPandas(_fit_group(models, h, season_length), FORECAST_SCHEMA))
 
 

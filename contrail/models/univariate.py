@@ -3,10 +3,12 @@
 These are the per-series kernels that :mod:`contrail.models.forecasting` runs in
 parallel, one task per series. Each model is chosen automatically:
 
-* ETS - additive-error exponential smoothing; trend none, additive or damped; season
-  none or additive. Smoothing parameters and initial level/trend are fitted by maximum
-  likelihood; the form with the lowest AICc wins (Hyndman, Koehler, Snyder and Grose,
-  2002). Prediction intervals use the analytic variances of the additive-error forms.
+* ETS - exponential smoothing with additive or (for positive series) multiplicative
+  error; trend none, additive or damped; season none, additive or multiplicative.
+  Smoothing parameters and initial level/trend are fitted by maximum likelihood; the
+  form with the lowest AICc wins (Hyndman, Koehler, Snyder and Grose, 2002). Prediction
+  intervals use the analytic variances of the additive forms and simulated sample paths
+  otherwise.
 * ARIMA - differencing order chosen by repeated KPSS tests, seasonal differencing by
   seasonal strength, then ARMA orders up to (2, 2) by AICc, fitted by conditional sum
   of squares (in the spirit of Hyndman and Khandakar, 2008). Intervals from the psi
@@ -77,33 +79,55 @@ def _constant(y: np.ndarray, h: int):
 
 # ETS -------------------------------------------------------------------------------
 
-def _ets_run(y, alpha, beta, gamma, phi, l0, b0, s0, trend, m):
-    n = len(y)
+def _ets_run(y, alpha, beta, gamma, phi, l0, b0, s0, trend, season, m):
+    """Run the error-correction recursions. Returns the sum of squared errors, the sum
+    of squared relative errors, the sum of log |one-step forecast|, the final states,
+    and whether every state stayed admissible."""
     level, slope = l0, b0
-    season = list(s0) if m else []
-    sse = 0.0
-    for t in range(n):
-        s = season[t % m] if m else 0.0
-        fitted = level + (phi * slope if trend else 0.0) + s
-        e = y[t] - fitted
+    seas = list(s0)
+    sse = sse_rel = log_mu = 0.0
+    for t in range(len(y)):
+        base = level + (phi * slope if trend else 0.0)
+        s = seas[t % m] if season != "N" else 0.0
+        mu = base * s if season == "M" else base + s
+        if season == "M" and (s <= 0 or base <= 0):
+            return math.inf, math.inf, 0.0, level, slope, seas, False
+        e = y[t] - mu
         sse += e * e
-        new_level = level + (phi * slope if trend else 0.0) + alpha * e
-        if trend:
-            slope = phi * slope + beta * e
-        if m:
-            season[t % m] = s + gamma * e
-        level = new_level
-    return sse, level, slope, season
+        if mu != 0:
+            sse_rel += (e / mu) ** 2
+            log_mu += math.log(abs(mu))
+        else:
+            sse_rel = math.inf
+        if season == "M":
+            level = base + alpha * e / s
+            if trend:
+                slope = phi * slope + beta * e / s
+            seas[t % m] = s + gamma * e / base
+        else:
+            level = base + alpha * e
+            if trend:
+                slope = phi * slope + beta * e
+            if season == "A":
+                seas[t % m] = s + gamma * e
+    return sse, sse_rel, log_mu, level, slope, seas, True
+
+
+def _ets_criterion(error, sse, sse_rel, log_mu, n):
+    """-2 log-likelihood up to terms shared by all forms (Hyndman et al., 2002)."""
+    if error == "A":
+        return n * math.log(max(sse, 1e-300))
+    return n * math.log(max(sse_rel, 1e-300)) + 2.0 * log_mu
 
 
-def _ets_fit(y, trend: bool, damped: bool, m: int):
+def _ets_fit(y, error: str, trend: bool, damped: bool, season: str, m: int):
     n = len(y)
-    seasonal = m > 0
+    seasonal = season != "N"
     if seasonal:
         first = y[:m]
-        s0 = first - first.mean()
         l0 = first.mean()
-        b0 = (y[m:2 * m].mean() - first.mean()) / m if trend else 0.0
+        s0 = first / l0 if season == "M" else first - l0
+        b0 = (y[m:2 * m].mean() - l0) / m if trend else 0.0
     else:
         s0 = np.zeros(0)
         l0 = y[0]
@@ -130,34 +154,83 @@ def _ets_fit(y, trend: bool, damped: bool, m: int):
             return 1e300
         if damped and not (0.8 <= phi <= 0.98):
             return 1e300
-        sse, *_ = _ets_run(y, alpha, beta, gamma, phi, lvl, slp, s0, trend, m)
-        return sse
+        sse, sse_rel, log_mu, *_, ok = _ets_run(y, alpha, beta, gamma, phi, lvl, slp, s0,
+                                                 trend, season, m)
+        if not ok or not math.isfinite(sse_rel if error == "M" else sse):
+            return 1e300
+        return _ets_criterion(error, sse, sse_rel, log_mu, n)
 
     x0 = [0.3] + ([0.05] if trend else []) + ([0.05] if seasonal else []) \
         + ([0.95] if damped else []) + [0.0] + ([0.0] if trend else [])
-    best, sse = nelder_mead(objective, x0)
+    best, crit = nelder_mead(objective, x0, max_iter=250, tol=1e-8)
     alpha, beta, gamma, phi, lvl, slp = unpack(best)
+    sse, sse_rel, *_ = _ets_run(y, alpha, beta, gamma, phi, lvl, slp, s0, trend, season, m)
     k = len(x0) + (m - 1 if seasonal else 0) + 1
-    aicc = _aicc(_gauss_loglik(sse, n), k, n)
+    aicc = crit + 2.0 * k + (2.0 * k * (k + 1)) / (n - k - 1) if n - k - 1 > 0 else math.inf
     return dict(alpha=alpha, beta=beta, gamma=gamma, phi=phi, l0=lvl, b0=slp, s0=s0,
-                trend=trend, m=m, sse=sse, aicc=aicc, k=k)
+                error=error, trend=trend, season=season, m=m, sse=sse, sse_rel=sse_rel,
+                aicc=aicc if math.isfinite(crit) and crit < 1e299 else math.inf, k=k)
+
+
+def _ets_mean(level, slope, seas, fit, n, h):
+    phi, m = fit["phi"], fit["m"]
+    mean = np.zeros(h)
+    damp_sum = 0.0
+    for j in range(1, h + 1):
+        damp_sum += phi ** j if fit["trend"] else 0.0
+        base = level + damp_sum * slope
+        s = seas[(n + j - 1) % m] if fit["season"] != "N" else 0.0
+        mean[j - 1] = base * s if fit["season"] == "M" else base + s
+    return mean
+
+
+def _ets_simulated_sd(level, slope, seas, fit, n, h, paths=2000, seed=0):
+    """Standard deviation of simulated future paths, for the forms without closed-form
+    prediction variances."""
+    rng = np.random.default_rng(seed)
+    m, phi, season = fit["m"], fit["phi"], fit["season"]
+    dof = max(n - fit["k"] + 1, 1)
+    sigma = math.sqrt((fit["sse_rel"] if fit["error"] == "M" else fit["sse"]) / dof)
+    lv = np.full(paths, level)
+    sl = np.full(paths, slope)
+    ss = np.tile(np.asarray(seas, dtype=float), (paths, 1)) if season != "N" else None
+    out = np.zeros((paths, h))
+    for j in range(h):
+        base = lv + (phi * sl if fit["trend"] else 0.0)
+        idx = (n + j) % m if season != "N" else 0
+        s = ss[:, idx] if season != "N" else 0.0
+        mu = base * s if season == "M" else base + s
+        eps = rng.normal(0.0, sigma, paths)
+        e = mu * eps if fit["error"] == "M" else eps
+        out[:, j] = mu + e
+        if season == "M":
+            lv = base + fit["alpha"] * e / s
+            if fit["trend"]:
+                sl = phi * sl + fit["beta"] * e / s
+            ss[:, idx] = s + fit["gamma"] * e / base
+        else:
+            lv = base + fit["alpha"] * e
+            if fit["trend"]:
+                sl = phi * sl + fit["beta"] * e
+            if season == "A":
+                ss[:, idx] = s + fit["gamma"] * e
+    return out.std(axis=0)
 
 
 def _ets_forecast(y, fit, h):
-    sse, level, slope, season = _ets_run(y, fit["alpha"], fit["beta"], fit["gamma"],
-                                         fit["phi"], fit["l0"], fit["b0"], fit["s0"],
-                                         fit["trend"], fit["m"])
+    _, _, _, level, slope, seas, _ = _ets_run(y, fit["alpha"], fit["beta"], fit["gamma"],
+                                              fit["phi"], fit["l0"], fit["b0"], fit["s0"],
+                                              fit["trend"], fit["season"], fit["m"])
     n, m, phi = len(y), fit["m"], fit["phi"]
-    sigma2 = sse / max(n - fit["k"] + 1, 1)
-    mean, var = np.zeros(h), np.zeros(h)
-    damp_sum = 0.0
+    mean = _ets_mean(level, slope, seas, fit, n, h)
+    if fit["error"] == "M" or fit["season"] == "M":
+        return mean, _ets_simulated_sd(level, slope, seas, fit, n, h)
+    # Additive error with additive or no season: closed-form variances.
+    sigma2 = fit["sse"] / max(n - fit["k"] + 1, 1)
+    var = np.zeros(h)
     c_sq = 0.0
     for j in range(1, h + 1):
-        damp_sum += phi ** j if fit["trend"] else 0.0
-        s = season[(n + j - 1) % m] if m else 0.0
-        mean[j - 1] = level + damp_sum * slope + s
         var[j - 1] = sigma2 * (1.0 + c_sq)
-        # Coefficient of the j-step error in the (j+1)-step forecast.
         trend_part = fit["beta"] * sum(phi ** i for i in range(1, j + 1)) if fit["trend"] else 0.0
         c = fit["alpha"] + trend_part + (fit["gamma"] if m and j % m == 0 else 0.0)
         c_sq += c * c
@@ -165,24 +238,31 @@ def _ets_forecast(y, fit, h):
 
 
 def auto_ets(y: np.ndarray, h: int, season_length: int = 12):
-    """Point forecasts and standard deviations of the AICc-best ETS form."""
+    """Point forecasts and standard deviations of the AICc-best ETS form.
+
+    Candidates: additive error with no or additive season; for strictly positive series
+    also multiplicative error with no, additive or multiplicative season; each with no,
+    additive or damped trend. Seasonal forms need at least two full seasons.
+    """
     y = np.asarray(y, dtype=float)
     if np.ptp(y) == 0:
         return _constant(y, h)
     n = len(y)
     m = season_length if season_length > 1 and n >= 2 * season_length + 2 else 0
-    candidates = [(False, False, 0)]
-    if n >= 4:
-        candidates += [(True, False, 0), (True, True, 0)]
-    if m:
-        candidates += [(False, False, m), (True, False, m), (True, True, m)]
+    trends = [(False, False)] + ([(True, False), (True, True)] if n >= 4 else [])
+    seasons = ["N"] + (["A"] if m else [])
+    candidates = [("A", t, d, se) for t, d in trends for se in seasons]
+    if np.all(y > 0):
+        m_seasons = ["N"] + (["A", "M"] if m else [])
+        candidates += [("M", t, d, se) for t, d in trends for se in m_seasons]
     fits = []
-    for trend, damped, mm in candidates:
+    for error, trend, damped, season in candidates:
         try:
-            fits.append(_ets_fit(y, trend, damped, mm))
-        except (ValueError, FloatingPointError, OverflowError):
+            fits.append(_ets_fit(y, error, trend, damped, season, m if season != "N" else 0))
+        except (ValueError, FloatingPointError, OverflowError, ZeroDivisionError):
             continue
-    best = min(fits, key=lambda f: f["aicc"] if math.isfinite(f["aicc"]) else f["sse"] * 1e12)
+    finite = [f for f in fits if math.isfinite(f["aicc"])]
+    best = min(finite or fits, key=lambda f: f["aicc"] if math.isfinite(f["aicc"]) else f["sse"])
     return _ets_forecast(y, best, h)
 
 
