@@ -100,3 +100,13 @@ def running_offsets(df: DataFrame, order_by: list[str], weight: str,
     out = ranged.join(broadcast_if_small(starts), "_ro_pid")
     return out.withColumn(name, (F.col("_ro_start") + F.col("_ro_local")).cast("long")) \
         .drop("_ro_pid", "_ro_local", "_ro_start")
+
+
+def union_batches(batches: list[DataFrame]) -> DataFrame:
+    """Concatenate same-schema batches by column name, keeping duplicates."""
+    if not batches:
+        raise ValueError("no batches to combine")
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out

@@ -27,3 +27,18 @@ def sample_exact(df: DataFrame, n: int, seed: int | None = None) -> DataFrame:
     if p < 1.0 and candidates.count() < n:
         candidates = keyed
     return candidates.orderBy("_u").limit(n).drop("_u")
+
+
+def preview(df: DataFrame, n: int, order_by: list[str] | None = None,
+            last: bool = False) -> DataFrame:
+    """Any n rows, or the first (or last) n rows of the result ordered by ``order_by``.
+
+    Ordered previews run as a per-task top-n and a merge of at most n rows per task; the
+    last n are taken as the first n of the reversed order and put back in order.
+    """
+    if not order_by:
+        return df.limit(n)
+    if not last:
+        return df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).limit(n)
+    tail = df.orderBy(*[F.col(c).desc_nulls_first() for c in order_by]).limit(n)
+    return tail.orderBy(*[F.col(c).asc_nulls_last() for c in order_by])

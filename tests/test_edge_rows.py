@@ -141,3 +141,15 @@ def test_quality_gate_raises_on_unknown_airport(flights, airlines, airports):
         quality.gate(report)
     clean = flights.where("origin_airport <> '10397'")
     quality.gate(quality.quality_report(clean, airlines, airports))
+
+
+def test_preview_and_union(flights):
+    from contrail.operators.cleaning import union_batches
+    from contrail.operators.sampling import preview
+
+    first = [r.scheduled_departure for r in preview(flights, 2, ["scheduled_departure"]).collect()]
+    last = [r.scheduled_departure for r in
+            preview(flights, 2, ["scheduled_departure"], last=True).collect()]
+    assert first == [5, 5] and last == [1100, 1200]
+    assert preview(flights, 3).count() == 3
+    assert union_batches([flights, flights]).count() == 18
