@@ -134,9 +134,11 @@ def best_model_per_series(mae: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def route_series(flights: DataFrame, start: dt.date = dt.date(2014, 1, 1),
-                 cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
-    """Monthly flight counts per route, kept only for routes flown in every month from
-    ``start`` to ``cutoff``."""
+                 cutoff: dt.date = DEFAULT_CUTOFF, min_month_share: float = 0.9) -> DataFrame:
+    """Monthly flight counts per route, kept for busy routes: those flown in at least
+    ``min_month_share`` of the months from ``start`` to ``cutoff`` (1.0 demands every
+    month). A route whose codes change for a month, as when a month is delivered with
+    numeric airport ids, still counts as busy."""
     f = flights.where(F.col("origin_airport").isNotNull()
                       & F.col("destination_airport").isNotNull()
                       & F.col("flight_number").isNotNull())
@@ -146,6 +148,7 @@ def route_series(flights: DataFrame, start: dt.date = dt.date(2014, 1, 1),
          .where(F.col("ds").isNotNull()))
     months = (cutoff.year - start.year) * 12 + cutoff.month - start.month + 1
     in_range = (F.col("ds") >= F.lit(start)) & (F.col("ds") <= F.lit(cutoff))
+    needed = math.ceil(min_month_share * months - 1e-9)
     busy = (s.groupBy("unique_id").agg(F.count_if(in_range).alias("_m"))
-            .where(F.col("_m") == months).select("unique_id"))
+            .where(F.col("_m") >= needed).select("unique_id"))
     return s.join(broadcast_if_small(busy), "unique_id", "left_semi")
