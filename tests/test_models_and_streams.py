@@ -200,3 +200,29 @@ def test_catalog_listing_registers_sources(spark, root):
 
 def test_line_schema_is_the_declared_one(spark, root):
     assert tables.flight_files(spark, root).schema.simpleString() == FLIGHT_FILES.simpleString()
+
+
+def test_diagnostics_match_direct_formulas(spark):
+    # Made-up data with a known order column t: y = 1 + 0.5 x + noise.
+    rng = np.random.default_rng(11)
+    n = 400
+    x = rng.normal(size=n)
+    y = 1 + 0.5 * x + rng.normal(scale=0.3, size=n)
+    df = spark.createDataFrame([(int(i), float(a), float(b)) for i, (a, b) in enumerate(zip(x, y))],
+                               "t long, x double, y double").repartition(3)
+    fit = regression.ols_fit(df, "y", ["x"])
+    predicted = regression.ols_predict(df, fit, "y")
+    diag = regression.ols_diagnostics(spark, fit, predicted, order_by=["t"], y_col="y").first()
+    design = np.column_stack([np.ones(n), x])
+    beta, *_ = np.linalg.lstsq(design, y, rcond=None)
+    e = y - design @ beta
+    ssr = float(e @ e)
+    assert abs(diag.durbin_watson - np.sum(np.diff(e) ** 2) / ssr) < 1e-9
+    assert abs(diag.condition_number - np.linalg.cond(design)) / np.linalg.cond(design) < 1e-9
+    llf = -n / 2 * (np.log(2 * np.pi) + np.log(ssr / n) + 1)
+    assert abs(diag.log_likelihood - llf) < 1e-6
+    m2 = np.mean((e - e.mean()) ** 2)
+    skew = np.mean((e - e.mean()) ** 3) / m2 ** 1.5
+    kurt = np.mean((e - e.mean()) ** 4) / m2 ** 2
+    assert abs(diag.skew - skew) < 1e-9 and abs(diag.kurtosis - kurt) < 1e-9
+    assert abs(diag.jarque_bera - n / 6 * (skew ** 2 + (kurt - 3) ** 2 / 4)) < 1e-6
