@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.expressions import month_start
 from contrail.models.univariate import MODELS
-from contrail.operators.joins import broadcast_if_small
+from contrail.operators.joins import materialize_small
 
 SERIES_SCHEMA = "unique_id string, ds date, y double"
 FORECAST_SCHEMA = ("unique_id string, ds date, model string, yhat double, lo_90 double, "
@@ -102,7 +102,7 @@ def split_horizon(forecasts: DataFrame, train: DataFrame,
                   holdout_steps: int = HOLDOUT_STEPS) -> DataFrame:
     """Number each forecast step from the series' last training month and label steps
     1..holdout_steps 'holdout', later ones 'outlook'."""
-    last = broadcast_if_small(train.groupBy("unique_id").agg(F.max("ds").alias("_last")))
+    last = materialize_small(train.groupBy("unique_id").agg(F.max("ds").alias("_last")))
     j = forecasts.join(last, "unique_id")
     step = F.round(F.months_between("ds", "_last")).cast("int")
     return j.select("unique_id", "ds", "model", step.alias("step"),
@@ -151,4 +151,4 @@ def route_series(flights: DataFrame, start: dt.date = dt.date(2014, 1, 1),
     needed = math.ceil(min_month_share * months - 1e-9)
     busy = (s.groupBy("unique_id").agg(F.count_if(in_range).alias("_m"))
             .where(F.col("_m") >= needed).select("unique_id"))
-    return s.join(broadcast_if_small(busy), "unique_id", "left_semi")
+    return s.join(materialize_small(busy), "unique_id", "left_semi")

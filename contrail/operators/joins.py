@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.session import checkpoint_root
+
 # A dimension is broadcast to every task only when its row count is at most this.
 # Airline and airport lists hold hundreds of rows; a few million short rows still fit
 # comfortably in executor memory. Above the bound the join is left to Spark's
@@ -33,3 +35,15 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     """
     d = broadcast_if_small(dim, max_rows, rows)
     return fact.join(d, fact[fact_key] == d[dim_key], "left").drop(d[dim_key])
+
+
+def materialize_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Checkpoint a small derived table (an aggregate of the facts) once, then mark it
+    for broadcast when its row count is within the bound.
+
+    Without the checkpoint the size check and the join would each recompute the
+    aggregate, scanning the facts twice.
+    """
+    checkpoint_root(df.sparkSession)
+    saved = df.checkpoint()
+    return broadcast_if_small(saved, max_rows)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from contrail.functions.expressions import (
     at_most, exact_pct_half_up, flight_date, is_positive, kpi_ratio, kpi_ratio_or_null,
     month_start, nan_to_null, not_cancelled, round_decimal_half_up)
-from contrail.operators.joins import broadcast_if_small
+from contrail.operators.joins import materialize_small
 
 
 def _nulls_last(*cols: str) -> list[Column]:
@@ -78,7 +78,7 @@ def worst_delay_per_airline(flights: DataFrame) -> DataFrame:
     f = flights.select("airline", "flight_number", "origin_airport", "destination_airport",
                        arr.alias("arrival_delay"))
     best = f.groupBy("airline").agg(F.max("arrival_delay").alias("_max"))
-    best = broadcast_if_small(best.withColumnRenamed("airline", "_airline"))
+    best = materialize_small(best.withColumnRenamed("airline", "_airline"))
     j = f.join(best, f["airline"].eqNullSafe(best["_airline"]), "inner")
     return j.where(F.col("arrival_delay").eqNullSafe(F.col("_max"))).select(
         "airline", "flight_number", "origin_airport", "destination_airport", "arrival_delay")

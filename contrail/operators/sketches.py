@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.expressions import nan_to_null
 from contrail.operators.joins import broadcast_if_small
+from contrail.session import checkpoint_root
 
 # Relative rank error of percentile_approx is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -24,6 +25,8 @@ def approx_distinct_by_group(df: DataFrame, group: str, value: str, rsd: float =
     whose distinct pairs are few by construction."""
     f = df.where(F.col(group).isNotNull()).select(group, value)
     est = f.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_approx"))
+    checkpoint_root(df.sparkSession)
+    est = est.checkpoint()
     small = broadcast_if_small(est.where(F.col("_approx") < exact_below).select(group))
     exact = (f.where(F.col(value).isNotNull()).join(small, group, "left_semi").distinct()
              .groupBy(group).agg(F.count(F.lit(1)).alias("_exact")))
@@ -47,10 +50,12 @@ def approx_quantiles_by_group(df: DataFrame, group: str, value: str,
 def heavy_hitters(df: DataFrame, keys: list[str], min_share: float = 0.01) -> DataFrame:
     """Key combinations carrying at least ``min_share`` of all rows, with their counts.
 
-    One aggregation with map-side combining gives exact counts per combination; the
-    total is a one-row aggregate joined back by broadcast.
+    One aggregation with map-side combining gives exact counts per combination, which
+    are checkpointed (far fewer rows than the facts); the total is a one-row aggregate
+    of them joined back by broadcast.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("approx_flights"))
+    checkpoint_root(df.sparkSession)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("approx_flights")).checkpoint()
     total = counts.agg(F.sum("approx_flights").alias("_total")).withColumn("_k", F.lit(1))
     j = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
     return j.where(F.col("approx_flights") >= F.lit(min_share) * F.col("_total")) \
