@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
     # Broadcast joins are only requested explicitly, behind a size check.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    # Remove checkpoint files of intermediate results once they are no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
