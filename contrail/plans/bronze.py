@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.cleaning import normalize_columns
-from contrail.schemas import KPI_FLIGHT_COLUMNS, REQUIRED_COLUMNS, REQUIRED_FLIGHT_COLUMNS
+from contrail.schemas import (
+    AIRLINES, AIRPORTS, KPI_FLIGHT_COLUMNS, REQUIRED_COLUMNS, REQUIRED_FLIGHT_COLUMNS)
 from contrail.sources import catalog, delivered_csv, tables
 
 log = logging.getLogger(__name__)
@@ -114,3 +115,13 @@ def catalog_listing(spark: SparkSession, root: str) -> DataFrame:
     for layer in layers:
         catalog.ensure_database(spark, layer)
     return catalog.list_catalog(spark, [LANDING_DATABASE, *layers])
+
+
+def run_bronze_from_files(spark: SparkSession, flights_path: str, airlines_path: str,
+                          airports_path: str, database: str = BRONZE_DATABASE) -> dict[str, int]:
+    """The Bronze job over delivered CSV files on storage: flight files (any column
+    order per file) and the two lists. Fails when a path is missing."""
+    lines = delivered_csv.read_delivered_files(spark, flights_path)
+    airlines = delivered_csv.read_list_csv(spark, airlines_path, AIRLINES)
+    airports = delivered_csv.read_list_csv(spark, airports_path, AIRPORTS)
+    return run_bronze(spark, lines, airlines, airports, database)

@@ -15,7 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Broadcast joins are only requested explicitly, behind a size check.
+    # Dimension broadcasts are requested explicitly behind a row-count check; Spark may
+    # still broadcast on its own estimates, but only below this size.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     # Remove checkpoint files of intermediate results once they are no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -164,3 +164,27 @@ def read_delivered_files(spark, path: str) -> DataFrame:
     trailing = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")
     return lines.where(~trailing).select(
         "file_name", (F.col("_pos") + 1).cast("long").alias("line_number"), "line")
+
+
+def read_list_csv(spark, path: str, schema: T.StructType) -> DataFrame:
+    """Read a delivered list (airlines, airports) from headered CSV files.
+
+    Every field is read as text, the header names are folded to lower case and bound by
+    name to ``schema`` (columns may come in any order; absent ones are NULL), the
+    missing-value markers become NULL, and values are cast to the declared types. A
+    missing path fails the read.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = raw.toDF(*[c.lower().lstrip(BOM).strip() for c in raw.columns])
+    cleaned = raw.select(*[F.when(~F.col(c).isin(*MISSING_MARKERS), F.col(c)).alias(c)
+                           for c in raw.columns])
+    by_name = set(cleaned.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name not in by_name:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif isinstance(field.dataType, T.StringType):
+            cols.append(F.col(field.name).alias(field.name))
+        else:
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+    return cleaned.select(*cols)

@@ -35,3 +35,17 @@ def test_running_offsets(spark):
         want[key] = total
         total += w
     assert got == want
+
+
+def test_list_csv_binds_by_name(spark, tmp_path):
+    from contrail.schemas import AIRPORTS
+    from contrail.sources.delivered_csv import read_list_csv
+
+    # Made-up airport list: columns reordered, an NA marker, one missing column.
+    path = tmp_path / "airports.csv"
+    path.write_text("AIRPORT,IATA_CODE,LATITUDE,CITY,STATE\n"
+                    "Alpha Field,AAA,40.5,Alpha,AL\n"
+                    "Beta Strip,BBB,NA,NA,BE\n")
+    rows = sorted(tuple(r) for r in read_list_csv(spark, str(path), AIRPORTS).collect())
+    assert rows == [("AAA", "Alpha Field", "Alpha", "AL", None, 40.5, None),
+                    ("BBB", "Beta Strip", None, "BE", None, None, None)]
