@@ -352,3 +352,24 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def airline_scorecard(flights: DataFrame) -> DataFrame:
+    """Yearly punctuality scorecard per airline: flights, cancellations and their
+    percentage, operated flights (not cancelled, not diverted), the on-time percentage
+    of operated flights (arrival delay at most 15 minutes) and their mean arrival delay.
+    Percentages and the mean are rounded to 2 places, halves away from zero."""
+    operated = (F.col("cancelled") == 0) & (F.col("diverted") == 0)
+    arr = nan_to_null("arrival_delay")
+    f = flights.where(F.col("airline").isNotNull() & F.col("year").isNotNull())
+    g = f.groupBy("airline", "year").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(F.col("cancelled") == 1).alias("cancelled_flights"),
+        F.count_if(operated).alias("operated"),
+        F.count_if(operated & at_most("arrival_delay", 15)).alias("on_time"),
+        F.avg(F.when(operated, arr).cast("decimal(38,10)")).alias("_avg"))
+    return g.select("airline", "year", "flights", "cancelled_flights",
+                    exact_pct_half_up("cancelled_flights", "flights").alias("cancelled_pct"),
+                    "operated", "on_time",
+                    exact_pct_half_up("on_time", "operated").alias("on_time_pct"),
+                    round_decimal_half_up(F.col("_avg")).alias("avg_arrival_delay"))

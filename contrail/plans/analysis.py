@@ -180,3 +180,8 @@ def delay_propagation_by_tail(spark: SparkSession, root: str) -> DataFrame:
 def late_landing_report(spark: SparkSession, root: str) -> DataFrame:
     """Late-landed and correction rows per flight month."""
     return questions.late_landing_report(_flights(spark, root))
+
+
+def airline_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly punctuality and cancellation scorecard per airline."""
+    return questions.airline_scorecard(_flights(spark, root))
