@@ -226,3 +226,20 @@ def test_diagnostics_match_direct_formulas(spark):
     kurt = np.mean((e - e.mean()) ** 4) / m2 ** 2
     assert abs(diag.skew - skew) < 1e-9 and abs(diag.kurtosis - kurt) < 1e-9
     assert abs(diag.jarque_bera - n / 6 * (skew ** 2 + (kurt - 3) ** 2 / 4)) < 1e-6
+
+
+def test_one_predictor_fit_matches_duckdb_regr(spark, root):
+    frame = regression.regression_frame(tables.flights(spark, root))
+    fit = regression.ols_fit(frame, "arrival_delay", ["departure_delay"])
+    con = duckdb.connect()
+    slope, intercept, r2 = con.execute(
+        "SELECT regr_slope(arrival_delay, departure_delay), "
+        "regr_intercept(arrival_delay, departure_delay), regr_r2(arrival_delay, departure_delay) "
+        f"FROM read_parquet('{root}/flights.parquet') WHERE cancelled = 0 "
+        "AND arrival_delay IS NOT NULL AND NOT isnan(departure_delay) "
+        "AND distance IS NOT NULL AND air_system_delay IS NOT NULL AND airline_delay IS NOT NULL "
+        "AND weather_delay IS NOT NULL AND late_aircraft_delay IS NOT NULL "
+        "AND security_delay IS NOT NULL AND departure_delay IS NOT NULL").fetchone()
+    assert np.allclose(fit.coefficients, [intercept, slope], rtol=1e-9, atol=1e-9)
+    metrics = regression.ols_metrics(spark, regression.ols_predict(frame, fit)).first()
+    assert abs(metrics.r2 - r2) < 1e-9
