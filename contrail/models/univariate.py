@@ -14,8 +14,9 @@ parallel, one task per series. Each model is chosen automatically:
   of squares (in the spirit of Hyndman and Khandakar, 2008). Intervals from the psi
   weights of the full model.
 * Theta - test for seasonality at lag m and take out a classical multiplicative season;
-  then the standard Theta method or the optimized-theta variant, whichever fits better
-  in-sample (Assimakopoulos and Nikolopoulos, 2000; Fiorucci et al., 2016).
+  then the standard, optimized, dynamic standard or dynamic optimized Theta method,
+  whichever has the lowest in-sample one-step error (Assimakopoulos and Nikolopoulos,
+  2000; Fiorucci et al., 2016).
 
 Short series fall back to non-seasonal forms; constant series forecast the constant
 with zero-width intervals.
@@ -488,29 +489,70 @@ def _theta_fit(y: np.ndarray, theta: float | None):
     return sse, state, a, b
 
 
+def _dynamic_theta_fit(y: np.ndarray, theta: float | None):
+    """Dynamic Theta: the trend line is re-estimated by least squares from the data up
+    to each step. Smoothing is linear, so the theta-line forecast made at step t is
+    level_t + (1 - 1/theta) * B_t * (t + 1 - V_t), with level_t the smoothed series,
+    B_t the slope so far and V_t = (1 - alpha) V_{t-1} + alpha t."""
+    n = len(y)
+
+    def run(params):
+        alpha, l0 = params[0], params[1]
+        th = params[2] if theta is None else theta
+        if not (1e-3 <= alpha <= 0.999) or th < 1.0:
+            return 1e300, None
+        level, v, s1, s2, sse, slope = l0, 0.0, 0.0, 0.0, 0.0, 0.0
+        for t in range(1, n + 1):
+            if t >= 3:
+                pred = level + (1 - 1 / th) * slope * (t - v)
+                sse += (y[t - 1] - pred) ** 2
+            x = y[t - 1]
+            level = alpha * x + (1 - alpha) * level
+            v = (1 - alpha) * v + alpha * t
+            s1 += x
+            s2 += t * x
+            slope = (s2 - (t + 1) / 2.0 * s1) / (t * (t * t - 1) / 12.0) if t >= 2 else 0.0
+        return sse, (alpha, th, level, v, slope)
+
+    x0 = [0.5, float(y[0])] + ([2.0] if theta is None else [])
+    best, sse = nelder_mead(lambda p: run(p)[0], x0)
+    return sse, run(best)[1]
+
+
 def auto_theta(y: np.ndarray, h: int, season_length: int = 12):
-    """Point forecasts and standard deviations of the better Theta variant."""
+    """Point forecasts and standard deviations of the best Theta variant in-sample:
+    standard, optimized, dynamic standard or dynamic optimized."""
     y = np.asarray(y, dtype=float)
     if np.ptp(y) == 0:
         return _constant(y, h)
     n = len(y)
     ind = _seasonal_indices(y, season_length)
     x = y / ind[np.arange(n) % season_length] if ind is not None else y
-    fits = []
+    steps = np.arange(1, h + 1, dtype=float)
+    candidates = []
     for theta in (2.0, None):
         try:
             sse, state, a, b = _theta_fit(x, theta)
-        except (ValueError, FloatingPointError, OverflowError):
+        except (ValueError, FloatingPointError, OverflowError, ZeroDivisionError):
             continue
         if state is not None:
-            fits.append((sse, state, a, b))
-    if not fits:
+            alpha, th, level = state
+            mean = (1 - 1 / th) * (a + b * (n + steps)) + (1 / th) * level
+            candidates.append((sse / max(n - 1, 1), alpha, mean))
+        if n >= 4:
+            try:
+                sse, state = _dynamic_theta_fit(x, theta)
+            except (ValueError, FloatingPointError, OverflowError, ZeroDivisionError):
+                continue
+            if state is not None:
+                alpha, th, level, v, slope = state
+                mean = level + (1 - 1 / th) * slope * (n + steps - v)
+                candidates.append((sse / max(n - 2, 1), alpha, mean))
+    candidates = [c for c in candidates if np.all(np.isfinite(c[2])) and math.isfinite(c[0])]
+    if not candidates:
         return _constant(y, h)
-    sse, (alpha, th, level), a, b = min(fits, key=lambda f: f[0])
-    steps = np.arange(1, h + 1, dtype=float)
-    mean = (1 - 1 / th) * (a + b * (n + steps)) + (1 / th) * level
-    sigma2 = sse / max(n - 3, 1)
-    sd = np.sqrt(sigma2 * (1.0 + alpha ** 2 * (steps - 1)))
+    mse, alpha, mean = min(candidates, key=lambda c: c[0])
+    sd = np.sqrt(mse * (1.0 + alpha ** 2 * (steps - 1)))
     if ind is not None:
         factors = ind[(n + np.arange(h)) % season_length]
         mean, sd = mean * factors, sd * factors
