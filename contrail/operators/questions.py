@@ -279,14 +279,14 @@ def row_fingerprint(df: DataFrame) -> list[Column]:
 
 def _by_tail_day(flights: DataFrame, needed: list[str]) -> DataFrame:
     """Operated rows with a tail number and their ``flight_date``, exact copies
-    collapsed, hash-partitioned by (tail_number, flight_date) so that the
-    de-duplication and every later step per aircraft-day share one shuffle. Only the
-    ``needed`` columns and a row fingerprint cross the shuffle."""
+    collapsed. Only the ``needed`` columns and a row fingerprint are carried. The
+    de-duplication combines copies inside each task before its shuffle, so even a row
+    re-delivered a huge number of times never reaches one task in bulk; the later
+    per-aircraft-day steps shuffle distinct rows only."""
     f = flights.where(F.col("tail_number").isNotNull() & (F.col("cancelled") == 0))
     slim = f.select("tail_number", flight_date().alias("flight_date"),
                     *[c for c in needed if c != "tail_number"], *row_fingerprint(flights))
-    return (slim.repartition("tail_number", "flight_date").dropDuplicates()
-            .drop("_nulls", "_xx", "_mm"))
+    return slim.dropDuplicates().drop("_nulls", "_xx", "_mm")
 
 
 def tail_daily_utilization(flights: DataFrame) -> DataFrame:
