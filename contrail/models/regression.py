@@ -219,8 +219,11 @@ def durbin_watson(predicted: DataFrame, order_by: list[str], ssr: float) -> floa
     """
     spark = predicted.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (predicted.select(*order_by, "residual").repartitionByRange(n_parts, *order_by)
-              .sortWithinPartitions(*order_by)
+    # A seeded random tiebreaker spreads rows that tie on the order over ranges; their
+    # relative order is arbitrary either way.
+    keys = [*order_by, "_tie"]
+    ranged = (predicted.select(*order_by, "residual", F.rand(17).alias("_tie"))
+              .repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
               .select(F.spark_partition_id().alias("_pid"), "residual"))
     parts = ranged.mapInPandas(_durbin_watson_parts,
                                "pid int, ssd double, first double, last double").collect()
@@ -296,7 +299,10 @@ def residual_qq(predicted: DataFrame) -> DataFrame:
     stats = predicted.agg(F.count(F.lit(1)).alias("n"), F.avg("residual").alias("m"),
                           F.stddev_samp("residual").alias("sd")).first()
     n, mean, sd = stats.n, stats.m or 0.0, stats.sd or 0.0
-    keyed = add_surrogate_key(predicted.select("residual"), ["residual"], name="i")
+    # Equal residuals are interchangeable; a seeded random tiebreaker lets the range
+    # partitioning split a heavily repeated value over several tasks.
+    tied = predicted.select("residual", F.rand(17).alias("_tie"))
+    keyed = add_surrogate_key(tied, ["residual", "_tie"], name="i")
     theoretical = norm_ppf_column(F.col("i") / F.lit(float(n + 1)))
     return keyed.select("i", "residual", theoretical.alias("theoretical")).withColumn(
         "line", F.lit(float(mean)) + F.lit(float(sd)) * F.col("theoretical"))
