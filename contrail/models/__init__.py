@@ -1,0 +1,2 @@
+"""Distributed least squares with inference and diagnostics, and many-series
+forecasting with per-series automatic ETS, ARIMA and Theta kernels."""

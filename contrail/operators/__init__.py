@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame operators: KPI tables, the Gold join, analysis questions,
+quality checks, cleaning, sketches, sampling, the corrections upsert and graph jobs."""
