@@ -10,9 +10,9 @@ parallel, one task per series. Each model is chosen automatically:
   intervals use the analytic variances of the additive forms and simulated sample paths
   otherwise.
 * ARIMA - differencing order chosen by repeated KPSS tests, seasonal differencing by
-  seasonal strength, then ARMA orders up to (2, 2) by AICc, fitted by conditional sum
-  of squares (in the spirit of Hyndman and Khandakar, 2008). Intervals from the psi
-  weights of the full model.
+  seasonal strength, then ARMA orders up to (2, 2) and, on long enough series, seasonal
+  AR/MA terms of order 1, by AICc, fitted by conditional sum of squares (in the spirit of
+  Hyndman and Khandakar, 2008). Intervals from the psi weights of the full model.
 * Theta - test for seasonality at lag m and take out a classical multiplicative season;
   then the standard, optimized, dynamic standard or dynamic optimized Theta method,
   whichever has the lowest in-sample one-step error (Assimakopoulos and Nikolopoulos,
@@ -308,17 +308,44 @@ def _difference(y: np.ndarray, d: int, D: int, m: int) -> np.ndarray:
     return w
 
 
-def _arma_css(w, p, q, with_mean):
+def _expand(coefs: np.ndarray, seasonal: np.ndarray, m: int, sign: float) -> np.ndarray:
+    """Lag coefficients of (1 + sign * sum c_i B^i)(1 + sign * sum C_j B^(j m)), without
+    the leading 1, as the weights that multiply past values."""
+    base = np.r_[1.0, sign * np.asarray(coefs, dtype=float)]
+    seas = np.zeros(len(seasonal) * m + 1)
+    seas[0] = 1.0
+    for j, c in enumerate(seasonal, start=1):
+        seas[j * m] = sign * c
+    full = np.convolve(base, seas)[1:]
+    return sign * full
+
+
+def _arma_css(w, p, q, with_mean, P=0, Q=0, m=0):
+    """Conditional-sum-of-squares fit of a (seasonal) ARMA to ``w``. Returns the AR and MA
+    lag weights of the expanded model, the mean, the sum of squares, the residuals and
+    the number of fitted coefficients."""
     n = len(w)
+    k_coef = p + q + P + Q + (1 if with_mean else 0)
 
-    def residuals(params):
+    def split(params):
         phi, theta = params[:p], params[p:p + q]
-        c = params[p + q] if with_mean else 0.0
+        big_phi, big_theta = params[p + q:p + q + P], params[p + q + P:p + q + P + Q]
+        c = params[p + q + P + Q] if with_mean else 0.0
+        return phi, theta, big_phi, big_theta, c
+
+    def weights(params):
+        phi, theta, big_phi, big_theta, c = split(params)
+        a = _expand(phi, big_phi, m, -1.0)
+        b = _expand(theta, big_theta, m, 1.0)
+        return a, b, c
+
+    def residuals(params):
+        a, b, c = weights(params)
         x = w - c
         e = np.zeros(n)
         for t in range(n):
-            ar = sum(phi[i] * x[t - 1 - i] for i in range(p) if t - 1 - i >= 0)
-            ma = sum(theta[j] * e[t - 1 - j] for j in range(q) if t - 1 - j >= 0)
+            ar = sum(a[i] * x[t - 1 - i] for i in range(len(a)) if t - 1 - i >= 0)
+            ma = sum(b[j] * e[t - 1 - j] for j in range(len(b)) if t - 1 - j >= 0)
             e[t] = x[t] - ar - ma
         return e
 
@@ -329,17 +356,20 @@ def _arma_css(w, p, q, with_mean):
         return bool(np.all(np.abs(roots) > 1.0001))
 
     def objective(params):
-        if not stable(params[:p]) or not stable(-np.asarray(params[p:p + q])):
+        phi, theta, big_phi, big_theta, _ = split(params)
+        if not (stable(phi) and stable(-np.asarray(theta)) and stable(big_phi)
+                and stable(-np.asarray(big_theta))):
             return 1e300
+        a, _, _ = weights(params)
         e = residuals(params)
-        return float(np.sum(e[p:] ** 2))
+        return float(np.sum(e[len(a):] ** 2))
 
-    x0 = [0.1] * p + [0.1] * q + ([float(w.mean())] if with_mean else [])
+    x0 = [0.1] * (p + q + P + Q) + ([float(w.mean())] if with_mean else [])
     if not x0:
-        e = w.copy()
-        return np.array([]), float(np.sum(e ** 2)), e
+        return np.zeros(0), np.zeros(0), 0.0, float(np.sum(w ** 2)), w.copy(), 0
     best, sse = nelder_mead(objective, x0)
-    return best, sse, residuals(best)
+    a, b, c = weights(best)
+    return a, b, c, sse, residuals(best), k_coef
 
 
 def _psi_weights(phi_full: np.ndarray, theta: np.ndarray, h: int) -> np.ndarray:
@@ -354,7 +384,12 @@ def _psi_weights(phi_full: np.ndarray, theta: np.ndarray, h: int) -> np.ndarray:
 
 
 def auto_arima(y: np.ndarray, h: int, season_length: int = 12):
-    """Point forecasts and standard deviations of the AICc-best ARIMA."""
+    """Point forecasts and standard deviations of the AICc-best ARIMA.
+
+    Differencing first (KPSS for ordinary, seasonal strength for seasonal), then ARMA
+    orders up to (2, 2); when the differenced series spans three seasons, seasonal AR
+    and MA terms of order 1 are tried on top of the best orders.
+    """
     y = np.asarray(y, dtype=float)
     if np.ptp(y) == 0:
         return _constant(y, h)
@@ -366,43 +401,53 @@ def auto_arima(y: np.ndarray, h: int, season_length: int = 12):
     while d < 2 and len(w) > 3 and np.ptp(w) > 0 and kpss_stat(w) > 0.463:
         d += 1
         w = np.diff(w)
+    with_mean = d + D <= 1
+
+    def fit(p, q, P=0, Q=0):
+        try:
+            a, b, c, sse, resid, k_coef = _arma_css(w, p, q, with_mean, P, Q, m)
+        except (ValueError, FloatingPointError, OverflowError, np.linalg.LinAlgError):
+            return None
+        n_eff = len(w) - len(a)
+        k = k_coef + 1
+        if n_eff <= k + 1:
+            return None
+        aicc = _aicc(_gauss_loglik(max(sse, 1e-12), n_eff), k, n_eff)
+        return (aicc, a, b, c, sse, resid, n_eff, k)
+
     best = None
+    orders = (0, 0)
     for p in range(3):
         for q in range(3):
             if p + q + 2 >= len(w):
                 continue
-            with_mean = d + D <= 1
-            try:
-                params, sse, resid = _arma_css(w, p, q, with_mean)
-            except (ValueError, FloatingPointError, OverflowError, np.linalg.LinAlgError):
-                continue
-            n_eff = len(w) - p
-            k = p + q + (1 if with_mean else 0) + 1
-            aicc = _aicc(_gauss_loglik(max(sse, 1e-12), n_eff), k, n_eff)
-            if best is None or aicc < best[0]:
-                best = (aicc, p, q, with_mean, params, sse, resid, n_eff, k)
+            cand = fit(p, q)
+            if cand is not None and (best is None or cand[0] < best[0]):
+                best, orders = cand, (p, q)
+    if best is not None and m and len(w) >= 3 * m:
+        for P, Q in ((1, 0), (0, 1), (1, 1)):
+            cand = fit(orders[0], orders[1], P, Q)
+            if cand is not None and cand[0] < best[0]:
+                best = cand
     if best is None:
         return _constant(y, h)
-    _, p, q, with_mean, params, sse, resid, n_eff, k = best
-    phi, theta = params[:p], params[p:p + q]
-    c = params[p + q] if with_mean else 0.0
+    _, a, b, c, sse, resid, n_eff, k = best
     sigma2 = sse / max(n_eff - k + 1, 1)
     # Forecast the differenced series, then integrate back.
     x = list(w - c)
     e = list(resid)
     for _ in range(h):
         t = len(x)
-        ar = sum(phi[i] * x[t - 1 - i] for i in range(p) if t - 1 - i >= 0)
-        ma = sum(theta[j] * e[t - 1 - j] for j in range(q) if t - 1 - j >= 0)
+        ar = sum(a[i] * x[t - 1 - i] for i in range(len(a)) if t - 1 - i >= 0)
+        ma = sum(b[j] * e[t - 1 - j] for j in range(len(b)) if t - 1 - j >= 0)
         x.append(ar + ma)
         e.append(0.0)
-    w_fc = np.array(x[len(w):]) + c
+    fc = np.array(x[len(w):]) + c
     levels = [y.copy()]
     for _ in range(D):
         levels.append(levels[-1][m:] - levels[-1][:-m])
     for _ in range(d):
         levels.append(np.diff(levels[-1]))
-    fc = w_fc
     for depth in range(d, 0, -1):
         base = levels[D + depth - 1]
         fc = base[-1] + np.cumsum(fc)
@@ -414,15 +459,15 @@ def auto_arima(y: np.ndarray, h: int, season_length: int = 12):
             base.append(nxt)
             out.append(nxt)
         fc = np.array(out)
-    # Psi weights of phi(B) (1 - B)^d (1 - B^m)^D.
-    poly = np.r_[1.0, -phi] if p else np.array([1.0])
+    # Psi weights of the full AR polynomial times (1 - B)^d (1 - B^m)^D.
+    poly = np.r_[1.0, -np.asarray(a)]
     for _ in range(d):
         poly = np.convolve(poly, [1.0, -1.0])
     for _ in range(D):
         seasonal = np.zeros(m + 1)
         seasonal[0], seasonal[m] = 1.0, -1.0
         poly = np.convolve(poly, seasonal)
-    psi = _psi_weights(-poly[1:], np.asarray(theta), h)
+    psi = _psi_weights(-poly[1:], np.asarray(b), h)
     sd = np.sqrt(sigma2 * np.cumsum(psi ** 2))
     return fc, sd
 
