@@ -23,14 +23,16 @@ PLAN_MODULES = (analysis, bronze, forecasting, gold, models, network, quality, r
 
 
 def runnable() -> dict[str, object]:
-    """Every public ``(spark, root)`` function of the plan modules, by name."""
+    """Every public ``(spark, root) -> DataFrame`` function of the plan modules, by name."""
     found = {}
     for module in PLAN_MODULES:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            sig = inspect.signature(fn)
+            returns = sig.return_annotation
+            returns = returns if isinstance(returns, str) else getattr(returns, "__name__", "")
+            if list(sig.parameters)[:2] == ["spark", "root"] and returns == "DataFrame":
                 found[name] = fn
     return found
 
