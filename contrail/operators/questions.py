@@ -373,3 +373,21 @@ def airline_scorecard(flights: DataFrame) -> DataFrame:
                     "operated", "on_time",
                     exact_pct_half_up("on_time", "operated").alias("on_time_pct"),
                     round_decimal_half_up(F.col("_avg")).alias("avg_arrival_delay"))
+
+
+def taxi_out_by_origin_hour(flights: DataFrame) -> DataFrame:
+    """Ground congestion through the day: per origin airport and scheduled departure hour
+    (hhmm div 100), operated departures (cancelled = 0), how many report a taxi-out time,
+    their mean taxi-out (exact decimal mean, 2 places, halves away from zero) and the
+    longest one."""
+    taxi = nan_to_null("taxi_out")
+    f = flights.where(F.col("origin_airport").isNotNull()
+                      & F.col("scheduled_departure").isNotNull() & (F.col("cancelled") == 0))
+    g = f.groupBy("origin_airport",
+                  F.floor(F.col("scheduled_departure") / 100).cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("departures"),
+        F.count(taxi).alias("with_taxi_out"),
+        F.avg(taxi.cast("decimal(38,10)")).alias("_avg"),
+        F.max(taxi).alias("max_taxi_out"))
+    return g.select("origin_airport", "hour", "departures", "with_taxi_out",
+                    round_decimal_half_up(F.col("_avg")).alias("avg_taxi_out"), "max_taxi_out")

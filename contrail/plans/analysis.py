@@ -185,3 +185,8 @@ def late_landing_report(spark: SparkSession, root: str) -> DataFrame:
 def airline_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Yearly punctuality and cancellation scorecard per airline."""
     return questions.airline_scorecard(_flights(spark, root))
+
+
+def taxi_out_by_origin_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and longest taxi-out per origin airport and scheduled departure hour."""
+    return questions.taxi_out_by_origin_hour(_flights(spark, root))
