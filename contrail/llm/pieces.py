@@ -7,9 +7,7 @@ each other, so the library encodes only those that the task hasn't met lately.
 
 from __future__ import annotations
 
-import functools
 import itertools
-import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +15,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from contrail.llm import text
+from contrail.llm.text import LETTER, OTHER, SPACE
 
 CACHE_PIECES, CACHE_IDS = 1 << 20, 1 << 23
-OTHER, LETTER, DIGIT, SPACE = range(4)
-_SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F,
-           0x205F, 0x3000]
 
 
 def _byte_signs() -> np.ndarray:
@@ -35,18 +31,10 @@ def _byte_signs() -> np.ndarray:
 BYTE_SIGNS = _byte_signs()
 
 
-@functools.cache
-def _kinds() -> np.ndarray:
-    kinds = np.array([{"L": LETTER, "N": DIGIT}.get(unicodedata.category(chr(c))[0], OTHER)
-                      for c in range(0x110000)], np.uint8)
-    kinds[_SPACES] = SPACE
-    return kinds
-
-
 def piece_starts(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where the pieces of texts begin; ``symbols`` are code points, ``offsets`` text starts."""
     n = len(symbols)
-    kind = np.append(_kinds()[symbols], OTHER)
+    kind = np.append(text.symbol_kinds()[symbols], OTHER)
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     start = edge.copy()

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import (
-    decontamination, mixing, near_duplicates, repeated_lines, token_files, toxicity)
+    decontamination, languages, licenses, mixing, near_duplicates, neighbours, repeated_lines,
+    token_files, toxicity, url_reputation)
 from contrail.llm.tables import table, work_path
 
 
@@ -46,3 +47,28 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     """The benchmark items that each document holds."""
     return decontamination.benchmark_matches(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every page is allowed or blocked by its URL."""
+    return url_reputation.judge(table(spark, root, "pages").select("page_id", "url")).select(
+        "page_id", "host", "path", "rule", "verdict", "good_bound")
+
+
+def license_statements(spark: SparkSession, root: str) -> DataFrame:
+    """The licence statements of every document."""
+    return licenses.license_statements(table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of them."""
+    docs = table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    models = languages.learn(docs.where(~held_out))
+    return languages.identify(docs, models).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)

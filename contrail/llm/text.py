@@ -7,6 +7,8 @@ in lower case. Null texts count as empty.
 
 from __future__ import annotations
 
+import functools
+import unicodedata
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -25,6 +27,19 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {b: np.ones(1, np.uint64) for b in (_BASE, _BASE_INVERSE)}
 SHINGLE_WORDS = 5
 
+OTHER, LETTER, DIGIT, SPACE = range(4)
+_SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F,
+           0x205F, 0x3000]
+
+
+@functools.cache
+def symbol_kinds() -> np.ndarray:
+    """The kind of every Unicode code point."""
+    kinds = np.array([{"L": LETTER, "N": DIGIT}.get(unicodedata.category(chr(c))[0], OTHER)
+                      for c in range(0x110000)], np.uint8)
+    kinds[_SPACES] = SPACE
+    return kinds
+
 
 class Words(NamedTuple):
     """Words of many texts in order: text number, hash, first byte and end byte of each."""
@@ -64,6 +79,13 @@ def utf8_bytes(column: pa.Array) -> np.ndarray:
     return raw[offsets[0]:offsets[-1]]
 
 
+def code_points(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The Unicode code points of all texts and where each text starts."""
+    data, offsets = utf8(column)
+    letters = np.concatenate([np.zeros(1, np.int64), np.cumsum((data & 0xC0) != 0x80)])
+    return np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32), letters[offsets]
+
+
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     """A well-spread 64-bit hash of 64-bit integers."""
     x = x.astype(np.uint64) + np.uint64((seed * 0xD1B54A32D192ED03 + 0x9E3779B97F4A7C15) % 2**64)
