@@ -3,10 +3,10 @@
 1. Every text becomes a set of five-word shingles, a repeated one weighing 1 + ln(count),
    and a DartMinHash signature of 100 coordinates, cut into 20 bands of 5.
 2. Documents that agree in a whole band meet in a bucket. They aren't paired off: the first
-   in a random order leads, the others are compared with the leaders so far by signature,
-   and one that is near none leads as well. Each band has its own order, so a link missed in
-   one bucket is found in another. Tasks do this among their own documents before the
-   shuffle, which leaves a few leaders of even the largest group of copies.
+   by id leads, the others are compared with the leaders so far by signature, and one that is
+   near none leads as well. Every other band starts from the last id: a document that settled
+   under one leader before a third came is met by that one there. Tasks do this among their
+   own documents before the shuffle, which leaves a few leaders of the largest group of copies.
 3. Each proposed link is checked exactly: the shingle sets must have a Jaccard similarity of
    at least 0.8. Linked documents form groups.
 """
@@ -123,7 +123,8 @@ def _local(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             band = np.zeros((n, BANDS), np.uint64)
             for j in range(BAND_ROWS):
                 band = text.mix(band + signs.reshape(n, BANDS, BAND_ROWS)[:, :, j])
-            band = text.mix(band + np.arange(BANDS, dtype=np.uint64))
+            # The lowest bit says from which end the bucket's ids are read.
+            band = text.mix(band + np.arange(BANDS, dtype=np.uint64)) & ~np.uint64(1) | np.arange(BANDS, dtype=np.uint64) % 2
             ids.append(part.column("id").to_numpy(zero_copy_only=False)[used])
             wholes.append(whole[used].view(np.int64))
             sketches.append((signs[used] & np.uint64(255)).astype(np.uint8))
@@ -132,7 +133,7 @@ def _local(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         ids, wholes, sketches, keys = (np.concatenate(x) for x in (ids, wholes, sketches, keys))
         for j in range(BANDS):
-            order = np.lexsort((text.mix(ids, j), keys[:, j]))
+            order = np.lexsort((ids if j % 2 == 0 else -ids, keys[:, j]))
             rows = _Rows(keys[order, j], ids[order], wholes[order], sketches[order],
                          np.zeros(len(ids), bool))
             leads, links = _lead(rows)
@@ -177,7 +178,7 @@ def near_duplicate_links(docs: DataFrame, id_column: str = "doc_id",
     first = saved(own.mapInArrow(_local, _ROWS), "bands")
     met = (first.where("leader is null").select("bucket", "id", "whole", "sketch")
            .repartition("bucket")
-           .sortWithinPartitions("bucket", F.xxhash64("id", "bucket"), "id")
+           .sortWithinPartitions("bucket", F.when(F.col("bucket") % 2 == 0, F.col("id")).otherwise(-F.col("id")))
            .mapInArrow(_meet, "leader long, id long, same boolean"))
     found = saved(first.where("leader is not null").select("leader", "id", "same").unionByName(met)
                   .where("leader != id")
@@ -185,7 +186,7 @@ def near_duplicate_links(docs: DataFrame, id_column: str = "doc_id",
                   .agg(F.max("same").alias("same")), "links")
     unsure = found.where("not same").select("a", "b")
     named = unsure.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = saved(own.join(named, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<int>"), "sets")
+    sets = saved(own.join(named.hint("merge"), "id", "left_semi").mapInArrow(_sets, "id long, shingles array<int>"), "sets")
     side = lambda x: sets.select(F.col("id").alias(x), F.col("shingles").alias(f"of_{x}"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     checked = (unsure.join(side("b"), "b").join(side("a"), "a")
