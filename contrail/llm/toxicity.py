@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm import text
+from contrail.llm.tables import saved
 
 GRADES = 4
 #: At most this many labelled texts of either kind are used for fitting.
-SAMPLE_ROWS = 4_000
-MAX_TERMS = 1_000
+SAMPLE_ROWS = 3_000
+MAX_TERMS, MIN_TEXTS = 500, 5
 #: Chance of a grade above 0 from which a text counts as toxic.
 TOXIC_FROM = 0.5
 #: Words and word starts of a text of some 300 words.
@@ -63,14 +64,36 @@ def _use(counts: np.ndarray, of: np.ndarray) -> np.ndarray:
     return np.log1p(counts * USUAL_TERMS / np.maximum(of, USUAL_TERMS))
 
 
-def _terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text.chunks(batches, "text"):
-        doc, term = term_counts(part.column("text"))
-        rows = [np.unique(term[doc == i], return_counts=True) for i in range(part.num_rows)]
-        yield pa.RecordBatch.from_arrays(
-            [part.column("toxic"), *(pa.array([r[k].astype(t).tobytes() for r in rows], pa.binary())
-                                     for k, t in ((0, np.uint64), (1, np.float32)))],
-            ["toxic", "terms", "counts"])
+def _present(wanted: text.HashSet | None):
+    """In how many of a task's texts each term stands, by label; only ``wanted`` terms if given."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text.chunks(batches, "text"):
+            doc, term = term_counts(part.column("text"))
+            toxic = part.column("toxic").to_numpy()[doc]
+            if wanted:
+                at, _ = wanted.find(term)
+                doc, term, toxic = doc[at], term[at], toxic[at]
+            once = np.unique(np.stack([term, toxic.astype(np.uint64), doc.astype(np.uint64)]), axis=1)
+            (term, toxic), n = np.unique(once[:2], axis=1, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(toxic.astype(np.int32)), pa.array(n)],
+                                             ["term", "toxic", "n"])
+    return run
+
+
+def _uses(terms: text.HashSet):
+    """Each text's use of every chosen term, as packed numbers."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text.chunks(batches, "text"):
+            x = _matrix(part.column("text"), terms)
+            yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array([r.tobytes() for r in x], pa.binary())], ["toxic", "use"])
+    return run
+
+
+def _matrix(column: pa.Array, terms: text.HashSet) -> np.ndarray:
+    doc, term = term_counts(column)
+    at, found = terms.find(term)
+    counts = np.bincount(doc[at] * len(terms.keys) + found, minlength=len(column) * len(terms.keys))
+    return _use(counts.reshape(len(column), -1), np.bincount(doc, minlength=len(column))[:, None]).astype(np.float32)
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -82,37 +105,36 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     """
     own = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).dropna()
-    texts = (own.join(known, "id").groupBy(F.xxhash64("text").alias("key"))
-             .agg(F.min(F.struct("id", "toxic")).alias("row")).select("key", "row.*"))
+    texts = saved(own.select("id", F.xxhash64("text").alias("key")).join(known, "id")
+                  .groupBy("key").agg(F.min(F.struct("id", "toxic")).alias("row")).select("key", "row.*"), "labelled")
     chosen = [texts.where(F.col("toxic") == k).orderBy("key", "id").limit(sample_rows) for k in (0, 1)]
-    rows = (own.join(F.broadcast(chosen[0].unionByName(chosen[1])), "id").select("toxic", "text")
-            .mapInArrow(_terms, "toxic int, terms binary, counts binary").toPandas())
-    toxic = rows.toxic.to_numpy() == 1
-    if toxic.all() or not toxic.any():
+    rows = saved(own.join(F.broadcast(chosen[0].unionByName(chosen[1]).drop("key")), "id").select("toxic", "text"), "sample")
+    counts = "term long, toxic int, n long"
+    size = dict(rows.groupBy("toxic").count().collect())
+    if not size.get(0) or not size.get(1):
         return Severity(np.zeros(0, np.uint64), np.zeros(0), np.full(GRADES - 1, np.inf))
-    terms = [np.frombuffer(x, np.uint64) for x in rows.terms]
-    row = np.repeat(np.arange(len(rows)), list(map(len, terms)))
-    names, term = np.unique(np.concatenate(terms), return_inverse=True)
-    counts = np.concatenate([np.frombuffer(x, np.float32) for x in rows.counts])
-    share = lambda these: np.bincount(term[these[row]], minlength=len(names)) / these.sum()
-    bad, good = share(toxic), share(~toxic)
-    mean = (bad * toxic.sum() + good * (~toxic).sum()) / len(rows)
-    spread = np.sqrt(mean * (1 - mean) * (1 / toxic.sum() + 1 / (~toxic).sum()) + 1e-12)
-    z = (bad - good) / spread
-    kept = np.argsort(-z, kind="stable")[:MAX_TERMS]
-    kept = np.sort(kept[(z[kept] > MIN_Z) & (bad[kept] > MIN_RATIO * good[kept])])
-    place = np.full(len(names), -1)
-    place[kept] = np.arange(len(kept))
-    at = place[term] >= 0
-    x = np.zeros((len(rows), len(kept)), np.float32)
-    x[row[at], place[term[at]]] = _use(counts[at], np.bincount(row, counts, len(rows))[row[at]])
-    density = x.sum(axis=1)
-    grade = np.zeros(len(rows), int)
+    frequent = (rows.where("toxic = 1").mapInArrow(_present(None), counts).groupBy("term")
+                .agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_TEXTS).toPandas())
+    wanted = text.HashSet(frequent.term.to_numpy(np.int64).view(np.uint64))
+    found = (rows.mapInArrow(_present(wanted), counts).groupBy("term").pivot("toxic", [0, 1])
+             .agg(F.sum("n")).na.fill(0).toPandas())
+    good, bad = found["0"].to_numpy() / size[0], found["1"].to_numpy() / size[1]
+    mean = (found["0"] + found["1"]).to_numpy() / (size[0] + size[1])
+    z = (bad - good) / np.sqrt(mean * (1 - mean) * (1 / size[0] + 1 / size[1]) + 1e-12)
+    kept = np.lexsort((found.term, -z))[:MAX_TERMS]
+    kept = kept[(z[kept] > MIN_Z) & (bad[kept] > MIN_RATIO * good[kept])]
+    terms = text.HashSet(found.term.to_numpy(np.int64)[kept].view(np.uint64))
+    if not len(terms.keys):
+        return Severity(terms.keys, np.zeros(0), np.full(GRADES - 1, np.inf))
+    packed = rows.mapInArrow(_uses(terms), "toxic int, use binary").toPandas()
+    x = np.frombuffer(b"".join(packed.use), np.float32).reshape(len(packed), -1)
+    toxic, density = packed.toxic.to_numpy() == 1, x.sum(axis=1)
+    grade = np.zeros(len(x), int)
     grade[toxic] = 1 + np.searchsorted(np.quantile(density[toxic], [1 / 3, 2 / 3]), density[toxic])
-    return Severity(names[kept], *_ordinal(x, grade))
+    return Severity(terms.keys, *_ordinal(x, grade))
 
 
-def _ordinal(x: np.ndarray, grade: np.ndarray, steps: int = 600, decay: float = 3e-5) -> tuple[np.ndarray, np.ndarray]:
+def _ordinal(x: np.ndarray, grade: np.ndarray, steps: int = 400, decay: float = 3e-5) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds by gradient steps (Adam) on the penalised likelihood."""
     k = x.shape[1]
     values = np.concatenate([np.full(k, 0.5), [1.0], np.zeros(GRADES - 2)])
@@ -122,7 +144,7 @@ def _ordinal(x: np.ndarray, grade: np.ndarray, steps: int = 600, decay: float =
     for step in range(1, steps + 1):
         gaps = np.exp(values[k + 1:])
         thresholds = values[k] + np.concatenate([[0], np.cumsum(gaps)])
-        above = np.column_stack([np.ones(len(x)), logistic((x @ values[:k])[:, None] - thresholds),
+        above = np.column_stack([np.ones(len(x)), logistic((x @ values[:k].astype(np.float32))[:, None] - thresholds),
                                  np.zeros(len(x))])
         upper, lower = above[rows, grade], above[rows, grade + 1]
         chance = np.maximum(upper - lower, 1e-9)
@@ -130,7 +152,7 @@ def _ordinal(x: np.ndarray, grade: np.ndarray, steps: int = 600, decay: float =
         by_upper, by_lower = upper * (1 - upper) / chance, lower * (1 - lower) / chance
         by_threshold = np.array([by_lower[grade == j].sum() - by_upper[grade == j + 1].sum()
                                  for j in range(GRADES - 1)]) / len(x)
-        slope = np.concatenate([x.T @ (by_upper - by_lower) / len(x) - decay * values[:k],
+        slope = np.concatenate([x.T @ (by_upper - by_lower).astype(np.float32) / len(x) - decay * values[:k],
                                 [by_threshold.sum()],
                                 np.cumsum(by_threshold[::-1])[::-1][1:] * gaps])
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
