@@ -3,8 +3,9 @@
 Test items are the indexed texts, and every passage of every document is a query. An item's
 BM25 weights are scaled so that its own text scores 1; a passage must reach ``MIN_SCORE``.
 
-* Of each item, some rarest terms together weigh more than 1 - ``MIN_SCORE``. A passage with
-  none of them can't reach the threshold, so only these terms are looked up everywhere.
+* Only the rarest terms of each item, ``RARE_SHARE`` of its weight, are looked up everywhere.
+  The common ones can add no more than the rest, so a passage goes on only if its rare terms
+  bring an item within that of the threshold.
 * Items stand in blocks that know each term's largest weight. A block whose sum over the
   passage's terms stays below the threshold is skipped; the others are scored exactly.
 * What remains is verified: the passage must hold most words of the item's question and most
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from contrail.llm import text
 from contrail.llm.tables import saved
 
-MIN_SCORE, MIN_OVERLAP = 0.6, 0.8
+MIN_SCORE, MIN_OVERLAP, RARE_SHARE = 0.6, 0.8, 0.8
 MIN_WORDS = text.SHINGLE_WORDS
 BLOCK_ITEMS = 64
 K1, B = 1.2, 0.75
@@ -75,7 +76,13 @@ class ItemIndex:
         upto = np.cumsum(weight[order])
         start = np.searchsorted(item[order], np.arange(len(ids)))
         before = upto - weight[order] - (upto - weight[order])[start][item[order]]
-        self.rare = text.HashSet(self.terms[np.unique(term[order[before <= 1 - MIN_SCORE + 1e-6]])])
+        chosen = order[before <= RARE_SHARE]
+        self.common = 1 - np.bincount(item[chosen], weight[chosen], len(ids))
+        self.rare = text.HashSet(self.terms[term[chosen]])
+        # Postings of the rare terms, by their place in the set.
+        chosen = chosen[np.argsort(term[chosen], kind="stable")]
+        self.rare_item, self.rare_weight = item[chosen], weight[chosen]
+        self.rare_first = np.searchsorted(self.terms[term[chosen]], np.append(self.rare.keys, np.uint64(2**64 - 1)))
         self.parts = [tuple(np.unique(text.word_hashes(x)) for x in split_item(t)) for t in texts]
         self.runs = [self._runs(text.word_hashes(t)) for t in texts]
 
@@ -83,6 +90,25 @@ class ItemIndex:
     def _runs(hashes: np.ndarray) -> np.ndarray:
         return text.shingles(np.zeros(len(hashes), np.int64), hashes)[1]
 
+    def passages(self, doc: np.ndarray, half: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        """Documents and passages that may hold an item, from the places of rare terms.
+
+        ``half`` numbers the half-overlapping pieces of a document; passage k is k and k + 1.
+        """
+        count = self.rare_first[rare + 1] - self.rare_first[rare]
+        at = np.repeat(self.rare_first[rare] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        halves = int(half.max(initial=0)) + 3
+        key = (np.repeat(doc, count) * len(self.ids) + self.rare_item[at]) * halves + np.repeat(half, count) + 1
+        key, group = np.unique(key, return_inverse=True)
+        weight = np.bincount(group, self.rare_weight[at], len(key))
+        found = []
+        for shift in (1, -1):  # the passage that begins here, and the one that ends here
+            other = np.minimum(np.searchsorted(key, key + shift), len(key) - 1)
+            both = weight + np.where(key[other] == key + shift, weight[other], 0) if len(key) else weight
+            enough = both + self.common[key // halves % len(self.ids)] >= MIN_SCORE - 1e-6
+            found.append(np.stack([key // halves // len(self.ids), np.maximum(key % halves - 1 - (shift < 0), 0)])[:, enough])
+        return np.unique(np.concatenate(found, axis=1), axis=1)
+
     def search(self, passage: np.ndarray) -> Iterator[tuple[int, float, float, float]]:
         """Verified items of one passage of word hashes: number, score, overlaps."""
         own = np.unique(passage)
@@ -109,11 +135,10 @@ def _search(index: ItemIndex):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text.chunks(batches, "text"):
             w = text.words(part.column("text"))
-            at, _ = index.rare.find(w.hash)
+            at, rare = index.rare.find(w.hash)
             start = np.searchsorted(w.doc, np.arange(part.num_rows + 1))
             # Passage k of a document has its words from k * step on, 2 * step of them.
-            window = (at - start[w.doc[at]]) // step
-            passages = np.unique(np.stack([np.tile(w.doc[at], 2), np.append(window, np.maximum(window - 1, 0))]), axis=1)
+            passages = index.passages(w.doc[at], (at - start[w.doc[at]]) // step, rare)
             ids = part.column("id").to_numpy(zero_copy_only=False)
             rows = []
             for doc, k in passages.T:
