@@ -27,8 +27,9 @@ from contrail.llm.tables import saved
 
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5
-# Shares of equal coordinates, three standard errors away from the similarity on either side.
-MAYBE, SURELY = SIMILARITY - 0.12, SIMILARITY + 0.12
+# Shares of equal coordinates from which a link is checked exactly (two to three standard
+# errors below the similarity), and from which a document needs no leader of its own.
+MAYBE, SETTLED = SIMILARITY - 0.1, SIMILARITY
 
 _ROWS = "bucket long, id long, whole long, sketch binary, leader long, same boolean"
 _SCHEMA = pa.schema([("bucket", pa.int64()), ("id", pa.int64()), ("whole", pa.int64()),
@@ -88,7 +89,7 @@ def _lead(rows: _Rows) -> tuple[np.ndarray, np.ndarray]:
             if link.any():
                 links.append(np.stack([np.full(link.sum(), rows.id[leader]), rows.id[rest[link]],
                                        same[link]]))
-            gone = rest[same | (near >= SURELY)]
+            gone = rest[same | (near >= SETTLED)]
             leads[gone] = False
             if len(gone):
                 open_ = open_[leads[open_]]
@@ -132,11 +133,15 @@ def _local(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not ids:
             continue
         ids, wholes, sketches, keys = (np.concatenate(x) for x in (ids, wholes, sketches, keys))
+        # A document that has a leader from either end is spoken for in the other bands.
+        settled = np.zeros((2, len(ids)), bool)
         for j in range(BANDS):
-            order = np.lexsort((ids if j % 2 == 0 else -ids, keys[:, j]))
+            left = np.flatnonzero(~settled.all(axis=0))
+            order = left[np.lexsort((ids[left] if j % 2 == 0 else -ids[left], keys[left, j]))]
             rows = _Rows(keys[order, j], ids[order], wholes[order], sketches[order],
-                         np.zeros(len(ids), bool))
+                         np.zeros(len(order), bool))
             leads, links = _lead(rows)
+            settled[j % 2, order[~leads]] = True
             yield _batch(rows.take(leads), links)
 
 
