@@ -94,7 +94,7 @@ def qr_triangle(df: DataFrame, x_cols: list[str], y_col: str, intercept: bool =
             yield out
 
     if df.rdd.getNumPartitions() > fan_in:
-        level1 = level1.coalesce(fan_in).mapInPandas(combine, schema)
+        level1 = level1.repartition(fan_in).mapInPandas(combine, schema)
     collected = level1.collect()
     n = sum(r.n for r in collected)
     rows = [[r[c] for c in names] for r in collected]

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from contrail.functions.expressions import nan_to_null
 from contrail.operators.joins import broadcast_if_small
+from contrail.session import checkpoint_root
 
 
 def normalize_columns(df: DataFrame, case: str = "lower") -> DataFrame:
@@ -68,6 +69,10 @@ def add_surrogate_key(df: DataFrame, order_by: list[str], name: str = "id",
                .withColumn("_mid", F.monotonically_increasing_id()))
     # monotonically_increasing_id puts the partition id in the upper 31 bits.
     ordered = ordered.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    # Range bounds come from a sample, which another evaluation would draw anew: count and
+    # number the same saved rows.
+    checkpoint_root(spark)
+    ordered = ordered.checkpoint()
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
@@ -90,6 +95,8 @@ def running_offsets(df: DataFrame, order_by: list[str], weight: str,
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n_parts, *order_by)
               .withColumn("_ro_pid", F.spark_partition_id()))
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint()
     within = Window.partitionBy("_ro_pid").orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_ro_local", F.coalesce(F.sum(weight).over(within), F.lit(0)))

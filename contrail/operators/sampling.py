@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import secrets
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ def sample_exact(df: DataFrame, n: int, seed: int | None = None) -> DataFrame:
     below 1e-9) the bound is lifted and all rows are ranked. The same seed and input
     give the same rows.
     """
-    seed = 0 if seed is None else int(seed)
+    seed = secrets.randbits(31) if seed is None else int(seed)
     keyed = df.withColumn("_u", F.rand(seed))
     total = df.count()
     if n >= total:

@@ -30,7 +30,7 @@ def check_headers(lines: DataFrame) -> None:
     """Fail when a delivered file's header lacks a required flight column."""
     report = delivered_csv.header_column_check(lines, REQUIRED_FLIGHT_COLUMNS, KPI_FLIGHT_COLUMNS)
     bad = report.where(F.size("missing_required") > 0).select("file_name", "missing_required")
-    found = bad.limit(20).collect()
+    found = bad.collect()
     if found:
         raise IngestError(f"headers lack required columns: {[tuple(r) for r in found]}")
 
@@ -63,6 +63,8 @@ def run_bronze(spark: SparkSession, lines: DataFrame, airlines: DataFrame,
     check_dimension("airports", airports)
     check_headers(lines)
     parsed = delivered_csv.parse_lines(lines)
+    if delivered_csv.accepted_rows(parsed).isEmpty():
+        raise IngestError("no delivered flight line is acceptable")
     written = {
         "airlines": _write_counted(airlines, database, "airlines"),
         "airports": _write_counted(airports, database, "airports"),
@@ -71,9 +73,6 @@ def run_bronze(spark: SparkSession, lines: DataFrame, airlines: DataFrame,
                                              "flights_quarantine"),
     }
     log.info("bronze rows written: %s", written)
-    empty = [t for t in ("airlines", "airports", "flights") if written[t] == 0]
-    if empty:
-        raise IngestError(f"tables ended up empty: {empty}")
     return written
 
 

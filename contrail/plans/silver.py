@@ -26,6 +26,13 @@ log = logging.getLogger(__name__)
 SILVER_DATABASE = "silver"
 DAILY_COLUMNS = ["year", "month", "day", "total_flights", "total_delayed", "total_cancelled",
                  "avg_departure_delay", "avg_arrival_delay"]
+OUTPUT_COLUMNS = {
+    "flights_daily": DAILY_COLUMNS,
+    "flights_monthly": ["month", "airline", "total_flights", "total_delayed", "total_cancelled",
+                        "avg_arrival_delay", "on_time_pct"],
+    "flights_by_airport": ["origin_airport", "total_departures", "total_delayed", "total_cancelled",
+                           "avg_departure_delay", "pct_weather_delay"],
+}
 CONTROL_SCHEMA = ("table_name string, rows_read bigint, files_read bigint, "
                   "rows_written bigint, columns_written int")
 
@@ -38,6 +45,8 @@ def _check_output(name: str, df: DataFrame, columns: list[str]) -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise SilverError(f"{name} lacks columns {missing}")
+    if df.isEmpty():
+        raise SilverError(f"{name} is empty")
 
 
 def run_silver(spark: SparkSession, flights: DataFrame,
@@ -59,9 +68,10 @@ def run_silver(spark: SparkSession, flights: DataFrame,
     partials = kpis.kpi_partials_all(observed_input).checkpoint()
     rows_read = read_obs.get["rows"]
     outputs = kpis.kpi_tables_from_partials(partials)
+    for name, df in outputs.items():  # all checks come before the first write
+        _check_output(name, df, OUTPUT_COLUMNS[name])
     totals = []
     for name, df in outputs.items():
-        _check_output(name, df, df.columns)
         obs = Observation(f"{name}_written")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if name == "flights_daily":
@@ -69,8 +79,6 @@ def run_silver(spark: SparkSession, flights: DataFrame,
         else:
             catalog.write_table(observed, database, name)
         written = obs.get["rows"]
-        if written == 0:
-            raise SilverError(f"{name} is empty")
         totals.append((name, rows_read, files_read, written, len(df.columns)))
         log.info("silver control totals %s: read %d rows from %d files, wrote %d rows",
                  name, rows_read, files_read, written)

@@ -35,6 +35,10 @@ MISSING_MARKERS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN",
 BOM = "\ufeff"  # byte-order mark some deliveries start with
 
 
+#: A plain decimal number; the cast alone would also take ``10F``, ``0x1p3`` or ``NaN``.
+NUMBER = r"^[ ]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[ ]*$"
+
+
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return."""
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)) \
@@ -98,7 +102,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_number", "line", "size(split(_text, ',', -1)) AS _n_fields",
         f"transform(split(_text, ',', -1), x -> CASE WHEN x IN ({markers}) THEN NULL "
         "ELSE x END) AS _clean")
-    body = body.selectExpr("*", "transform(_clean, x -> try_cast(x AS DOUBLE)) AS _num")
+    body = body.selectExpr("*", f"transform(_clean, x -> CASE WHEN x RLIKE '{NUMBER}' THEN try_cast(x AS DOUBLE) END) AS _num")
     j = body.join(hdr, "file_name", "left")
     typed, bad_flags = [], []
     for name, dtype in FLIGHT_COLUMNS:

@@ -157,6 +157,8 @@ def bronze_stream(spark: SparkSession, source: str, flights_sink: str, quarantin
 
 def read_bronze_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
     """All appended batches; empty (with ``schema``) before the first batch."""
-    if not os.path.isdir(sink):
+    batches = spark._jvm.org.apache.hadoop.fs.Path(sink.rstrip("/") + "/batch=*")
+    found = batches.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(batches)
+    if not found:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(sink, "batch=*"))
+    return spark.read.schema(schema).parquet(batches.toString())
