@@ -5,7 +5,8 @@ Layers, each a set of DataFrame-to-DataFrame functions with I/O only at the edge
 * ``sources``   - reading tables, delivered CSV lines, the catalog and JDBC.
 * ``functions`` - column expressions (rounding, NaN handling, ratios, dates).
 * ``operators`` - the KPI, question, quality, sketch, graph and upsert operators.
-* ``models``    - distributed least squares and grouped time-series forecasting.
+* ``models``    - distributed least squares and seasonal forecasts.
+* ``llm``       - preparing text for language-model training.
 * ``plans``     - runnable jobs over a folder of tables: Bronze, Silver, Gold and the analyses.
 * ``streaming`` - Structured Streaming versions of the incremental jobs.
 """

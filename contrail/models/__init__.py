@@ -1,2 +1 @@
-"""Distributed least squares with inference and diagnostics, and many-series
-forecasting with per-series automatic ETS, ARIMA and Theta kernels."""
+"""Models fitted by Spark: least squares with its inference, and seasonal forecasts."""

@@ -1,32 +1,16 @@
-"""Many monthly series forecast in one Spark job.
-
-Spark builds the series from the flights (one aggregation), splits them by time, fits
-every series in parallel with ``groupBy("unique_id").applyInPandas`` (a series has a
-few dozen points, so each group is tiny however many series there are), labels the
-forecast steps and scores them against the held-out months with joins.
-"""
+"""Monthly flight series and their seasonal forecasts, as plain aggregations and joins."""
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.expressions import month_start
-from contrail.models.univariate import MODELS
-from contrail.operators.joins import materialize_small
 
-SERIES_SCHEMA = "unique_id string, ds date, y double"
-FORECAST_SCHEMA = ("unique_id string, ds date, model string, yhat double, lo_90 double, "
-                   "hi_90 double")
 DEFAULT_CUTOFF = dt.date(2016, 9, 1)
 HORIZON = 9
-HOLDOUT_STEPS = 3
-Z_90 = 1.6448536269514722  # standard normal quantile at 0.95
 
 
 def build_series(flights: DataFrame) -> DataFrame:
@@ -49,106 +33,27 @@ def split_by_time(series: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFr
                              .otherwise("test"))
 
 
-def _add_months(d: dt.date, k: int) -> dt.date:
-    month = d.month - 1 + k
-    return dt.date(d.year + month // 12, month % 12 + 1, 1)
-
-
-def _fit_group(models: list[str], h: int, season_length: int):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds")
-        uid = pdf["unique_id"].iloc[0]
-        y = pdf["y"].to_numpy(dtype=float)
-        last = pdf["ds"].iloc[-1]
-        last = last if isinstance(last, dt.date) else pd.Timestamp(last).date()
-        dates = [_add_months(last, k) for k in range(1, h + 1)]
-        rows = []
-        for name in models:
-            try:
-                mean, sd = MODELS[name](y, h, season_length)
-                ok = np.all(np.isfinite(mean)) and np.all(np.isfinite(sd))
-            except Exception:
-                ok = False
-            for i, d in enumerate(dates):
-                if ok:
-                    half = Z_90 * float(sd[i])
-                    rows.append((uid, d, name, float(mean[i]), float(mean[i]) - half,
-                                 float(mean[i]) + half))
-                else:
-                    rows.append((uid, d, name, math.nan, math.nan, math.nan))
-        out = pd.DataFrame(rows, columns=["unique_id", "ds", "model", "yhat", "lo_90", "hi_90"])
-        return out.replace({math.nan: None})
-    return fit
-
-
-def forecast(train: DataFrame, models: list[str] | None = None, h: int = HORIZON,
-             season_length: int = 12) -> DataFrame:
-    """Fit each model to every series and forecast h month starts past its last
-    training month with 90% intervals. A model that fails on a series yields NULL
-    values for that series only."""
-    models = list(models or MODELS)
-    spark = train.sparkSession
-    # Fitting costs CPU per series while the data is tiny, so the series are spread
-    # evenly (range partitioning on the id, about one series per task up to four tasks
-    # per core) instead of letting adaptive execution pack them into a few tasks.
-    rows = train.select("unique_id", "ds", "y")
-    n_series = rows.select("unique_id").distinct().count()
-    parts = max(1, min(n_series, 4 * spark.sparkContext.defaultParallelism))
-    return (rows.repartitionByRange(parts, "unique_id").groupBy("unique_id")
-            .applyInPandas(_fit_group(models, h, season_length), FORECAST_SCHEMA))
-
-
-def split_horizon(forecasts: DataFrame, train: DataFrame,
-                  holdout_steps: int = HOLDOUT_STEPS) -> DataFrame:
-    """Number each forecast step from the series' last training month and label steps
-    1..holdout_steps 'holdout', later ones 'outlook'."""
-    last = materialize_small(train.groupBy("unique_id").agg(F.max("ds").alias("_last")))
-    j = forecasts.join(last, "unique_id")
-    step = F.round(F.months_between("ds", "_last")).cast("int")
-    return j.select("unique_id", "ds", "model", step.alias("step"),
-                    F.when(step <= holdout_steps, "holdout").otherwise("outlook").alias("segment"),
-                    "yhat", "lo_90", "hi_90")
-
-
-def forecast_mae(labelled: DataFrame, test: DataFrame) -> DataFrame:
-    """Mean absolute holdout error per (series, model), matched on (unique_id, ds)."""
-    hold = labelled.where(F.col("segment") == "holdout")
-    actual = test.select("unique_id", "ds", F.col("y").alias("_y"))
-    j = hold.join(actual, ["unique_id", "ds"], "left")
-    matched = F.col("_y").isNotNull() & F.col("yhat").isNotNull()
-    return j.groupBy("unique_id", "model").agg(
-        F.count_if(matched).alias("n_points"),
-        F.avg(F.when(matched, F.abs(F.col("_y") - F.col("yhat")))).alias("mae"))
-
-
-def best_model_per_series(mae: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The lowest-error model of each series (ties by name) with its outlook rows."""
-    best = (mae.where(F.col("mae").isNotNull()).groupBy("unique_id")
-            .agg(F.min(F.struct("mae", "model")).alias("_b"))
-            .select("unique_id", F.col("_b.model").alias("best_model"),
-                    F.col("_b.mae").alias("mae")))
-    outlook = labelled.where(F.col("segment") == "outlook")
-    j = outlook.join(best, (outlook["unique_id"] == best["unique_id"])
-                     & (outlook["model"] == best["best_model"]))
-    return j.select(outlook["unique_id"], "ds", "best_model", "mae", "yhat")
-
-
-def route_series(flights: DataFrame, start: dt.date = dt.date(2014, 1, 1),
-                 cutoff: dt.date = DEFAULT_CUTOFF, min_month_share: float = 0.9) -> DataFrame:
-    """Monthly flight counts per route, kept for busy routes: those flown in at least
-    ``min_month_share`` of the months from ``start`` to ``cutoff`` (1.0 demands every
-    month). A route whose codes change for a month, as when a month is delivered with
-    numeric airport ids, still counts as busy."""
-    f = flights.where(F.col("origin_airport").isNotNull()
-                      & F.col("destination_airport").isNotNull()
-                      & F.col("flight_number").isNotNull())
-    s = (f.groupBy(F.concat_ws("-", "origin_airport", "destination_airport").alias("unique_id"),
-                   month_start().alias("ds"))
-         .agg(F.count(F.lit(1)).cast("double").alias("y"))
-         .where(F.col("ds").isNotNull()))
-    months = (cutoff.year - start.year) * 12 + cutoff.month - start.month + 1
-    in_range = (F.col("ds") >= F.lit(start)) & (F.col("ds") <= F.lit(cutoff))
-    needed = math.ceil(min_month_share * months - 1e-9)
-    busy = (s.groupBy("unique_id").agg(F.count_if(in_range).alias("_m"))
-            .where(F.col("_m") >= needed).select("unique_id"))
-    return s.join(materialize_small(busy), "unique_id", "left_semi")
+def seasonal_forecast(train: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Forecast up to twelve months past each series' last one: ``unique_id, ds, step, yhat``.
+
+    A month is forecast as the same month a year earlier plus the mean yearly change over the
+    last twelve months. Values meet by date, so a gap shifts nothing; a month whose value a
+    year earlier is missing has a NULL forecast.
+    """
+    last = train.groupBy("unique_id").agg(F.max("ds").alias("last"))
+    earlier = train.select("unique_id", F.add_months("ds", 12).alias("ds"), F.col("y").alias("before"))
+    change = (train.join(earlier, ["unique_id", "ds"]).join(last, "unique_id")
+              .where(F.col("ds") > F.add_months("last", -12))
+              .groupBy("unique_id").agg(F.avg(F.col("y") - F.col("before")).alias("change")))
+    steps = (last.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+             .withColumn("ds", F.add_months("last", F.col("step"))))
+    return (steps.join(earlier, ["unique_id", "ds"], "left").join(change, "unique_id", "left")
+            .select("unique_id", "ds", "step",
+                    (F.col("before") + F.coalesce("change", F.lit(0.0))).alias("yhat")))
+
+
+def forecast_error(forecasts: DataFrame, actual: DataFrame) -> DataFrame:
+    """Mean absolute error of each series over the months that have an actual value."""
+    return (forecasts.join(actual.select("unique_id", "ds", "y"), ["unique_id", "ds"])
+            .groupBy("unique_id").agg(F.count("yhat").alias("months"),
+                                      F.avg(F.abs(F.col("yhat") - F.col("y"))).alias("mae")))

@@ -7,10 +7,8 @@ months up to 2016-09-01 train the models and the last three months are held out.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contrail.models import forecasting as fc
-from contrail.session import checkpoint_root
 from contrail.sources import tables
 
 
@@ -24,61 +22,12 @@ def split_by_time(spark: SparkSession, root: str) -> DataFrame:
     return fc.split_by_time(build_series(spark, root))
 
 
-def _train(spark: SparkSession, root: str) -> DataFrame:
-    return split_by_time(spark, root).where(F.col("split") == "train")
+def seasonal_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every series forecast nine months past the cut-off."""
+    return fc.seasonal_forecast(split_by_time(spark, root).where("split = 'train'"))
 
 
-def forecast_ets(spark: SparkSession, root: str) -> DataFrame:
-    """Automatic exponential smoothing forecasts for every series."""
-    return fc.forecast(_train(spark, root), ["AutoETS"])
-
-
-def forecast_arima(spark: SparkSession, root: str) -> DataFrame:
-    """Automatic ARIMA forecasts for every series."""
-    return fc.forecast(_train(spark, root), ["AutoARIMA"])
-
-
-def forecast_theta(spark: SparkSession, root: str) -> DataFrame:
-    """Automatic Theta forecasts for every series."""
-    return fc.forecast(_train(spark, root), ["AutoTheta"])
-
-
-def forecast_all_models(spark: SparkSession, root: str) -> DataFrame:
-    """The three automatic models, nine months ahead with 90% intervals."""
-    return fc.forecast(_train(spark, root))
-
-
-def _labelled(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Labelled forecasts, checkpointed to the shared checkpoint folder so that the
-    series are fitted once even when the result feeds several joins."""
-    split = split_by_time(spark, root)
-    train = split.where(F.col("split") == "train")
-    checkpoint_root(spark)
-    labelled = fc.split_horizon(fc.forecast(train), train).checkpoint()
-    return labelled, split.where(F.col("split") == "test")
-
-
-def split_horizon(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast steps labelled holdout (1-3) or outlook (4-9)."""
-    labelled, _ = _labelled(spark, root)
-    return labelled.select("unique_id", "ds", "model", "step", "segment", "yhat")
-
-
-def forecast_mae(spark: SparkSession, root: str) -> DataFrame:
-    """Holdout mean absolute error per series and model."""
-    labelled, test = _labelled(spark, root)
-    return fc.forecast_mae(labelled, test)
-
-
-def best_model_per_series(spark: SparkSession, root: str) -> DataFrame:
-    """Each series' lowest-error model and its outlook forecasts."""
-    labelled, test = _labelled(spark, root)
-    return fc.best_model_per_series(fc.forecast_mae(labelled, test), labelled)
-
-
-def route_series_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Forecasts for every route flown in every month up to the cut-off."""
-    split = fc.split_by_time(fc.route_series(tables.flights(spark, root)))
-    train = split.where(F.col("split") == "train")
-    return fc.split_horizon(fc.forecast(train), train).select(
-        "unique_id", "ds", "model", "step", "segment", "yhat", "lo_90", "hi_90")
+def seasonal_forecast_error(spark: SparkSession, root: str) -> DataFrame:
+    """Mean absolute error of the forecasts over the held-out months."""
+    series = split_by_time(spark, root)
+    return fc.forecast_error(fc.seasonal_forecast(series.where("split = 'train'")), series.where("split = 'test'"))

@@ -9,7 +9,7 @@ from contrail.__main__ import main, runnable
 
 def test_runnable_queries_return_dataframes():
     jobs = runnable()
-    assert {"flights_daily", "gold_flights", "silver_build", "forecast_all_models",
+    assert {"flights_daily", "gold_flights", "silver_build", "seasonal_forecast",
             "streaming_daily_kpis", "airline_scorecard"} <= set(jobs)
     assert "register_source_tables" not in jobs
 

@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.models import forecasting, regression
-from contrail.models.univariate import MODELS
 from contrail.operators import graph, kpis
 from contrail.operators.cleaning import add_surrogate_key
 from contrail.plans import bronze as bronze_plan
@@ -90,40 +89,14 @@ def test_surrogate_key_is_dense_and_ordered(spark):
     assert [(r.k, r.v) for r in by_id] == sorted((r.k, r.v) for r in keyed)
 
 
-@pytest.mark.parametrize("model", sorted(MODELS))
-def test_forecast_laws(model):
-    rng = np.random.default_rng(1)
-    cases = {
-        "constant": np.full(24, 70.0),
-        "trend": 100 + 5 * np.arange(36.0),
-        "seasonal": 200 + 20 * np.sin(2 * np.pi * np.arange(60) / 12) + rng.normal(0, 1, 60),
-        "short": np.array([5.0, 7, 6, 8, 9, 7, 8, 10, 9]),
-    }
-    for name, y in cases.items():
-        mean, sd = MODELS[model](y, 9, 12)
-        assert len(mean) == 9 and np.all(np.isfinite(mean)) and np.all(sd >= 0)
-        if name == "constant":
-            assert np.allclose(mean, 70.0) and np.allclose(sd, 0.0)
-        if name == "trend" and model != "AutoTheta":
-            assert np.allclose(mean, 100 + 5 * np.arange(36, 45), atol=1e-3)
-
-
-def test_forecast_job(spark, root):
-    split = forecasting.split_by_time(forecasting.build_series(tables.flights(spark, root)))
-    train = split.where("split = 'train'")
-    out = forecasting.forecast(train).collect()
-    n_series = train.select("unique_id").distinct().count()
-    assert len(out) == n_series * 3 * 9
-    for r in out:
-        if r.yhat is not None:
-            assert r.lo_90 <= r.yhat <= r.hi_90
-    last = {r.unique_id: r.ds for r in train.groupBy("unique_id").agg(F.max("ds").alias("ds"))
-            .collect()}
-    first_steps = {(r.unique_id, r.model): r.ds for r in out
-                   if r.ds == min(x.ds for x in out if x.unique_id == r.unique_id)}
-    for (uid, _), ds in first_steps.items():
-        nxt = dt.date(last[uid].year + last[uid].month // 12, last[uid].month % 12 + 1, 1)
-        assert ds == nxt
+def test_seasonal_forecast_of_a_known_series(spark):
+    # Two years that differ by 12 in every month but one, which is missing.
+    rows = [("a", dt.date(2014 + k // 12, k % 12 + 1, 1), float(100 + k)) for k in range(24) if k != 13]
+    series = spark.createDataFrame(rows, "unique_id string, ds date, y double")
+    found = {r.step: r.yhat for r in forecasting.seasonal_forecast(series).collect()}
+    assert found == {k: None if k == 2 else 123.0 + k for k in range(1, 10)}
+    actual = series.withColumns({"ds": F.add_months("ds", 12), "y": F.col("y") + 10})
+    assert forecasting.forecast_error(forecasting.seasonal_forecast(series), actual).first()[1:] == (8, 2.0)
 
 
 def test_graph_on_small_network(spark):
