@@ -122,10 +122,23 @@ def _blocks(router: Router, visits: int):
     return run
 
 
+def _best(rows: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` best candidates of each query among rows of query, candidate and score."""
+    rows = rows[np.lexsort((rows["id"], -rows["score"], rows["query"]))]
+    first = np.searchsorted(rows["query"], rows["query"])
+    return rows[np.arange(len(rows)) - first < k]
+
+
 def _rank(k: int):
-    """Pairs of a query block and a block of candidates to each query's best candidates."""
+    """Pairs of a query block and a block of candidates to each query's best candidates.
+
+    What a task finds in several blocks is reduced before it goes on.
+    """
+    kind = np.dtype([("query", np.int64), ("id", np.int64), ("score", np.float64)])
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = np.zeros(0, kind)
             for i in range(batch.num_rows):
                 value = lambda name, kind: np.frombuffer(batch.column(name)[i].as_buffer(), kind)
                 queries, ids = value("query_ids", np.int64), value("ids", np.int64)
@@ -133,17 +146,18 @@ def _rank(k: int):
                 vectors = value("vectors", np.float64).reshape(len(ids), -1)
                 near = wanted @ vectors.T
                 near[queries[:, None] == ids] = -np.inf
-                out = []
+                out = [found]
                 for query, own, row in zip(queries, wanted, near):
                     least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-                    at = np.flatnonzero((row >= least - 1e-9 * (1 + abs(least))) & (row > -np.inf)) if least > -np.inf \
-                        else np.flatnonzero(row > -np.inf)
+                    margin = 1e-9 * (1 + abs(least)) if least > -np.inf else 0
+                    at = np.flatnonzero((row >= least - margin) & (row > -np.inf))
+                    rows = np.zeros(len(at), kind)
                     # Summed alike in every block, so that equal vectors score equally.
-                    score = (vectors[at] * own).sum(axis=1)
-                    best = np.lexsort((ids[at], -score))[:k]
-                    out.append((np.full(len(best), query), ids[at][best], score[best]))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
-                                                 ["query_id", "vec_id", "score"])
+                    rows["query"], rows["id"], rows["score"] = query, ids[at], (vectors[at] * own).sum(axis=1)
+                    out.append(_best(rows, k))
+                found = _best(np.concatenate(out), k)
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(found[c])) for c in kind.names],
+                                             ["query_id", "vec_id", "score"])
     return run
 
 
