@@ -72,9 +72,11 @@ def train(vectors: np.ndarray, parts: int) -> Router:
     k = min(GRAPH_LINKS, len(vectors) - 1)
     if parts < 2 or k < 1:
         return Router(np.zeros((vectors.shape[1], 1)), np.zeros(1), 1)
-    near = vectors @ vectors.T
-    np.fill_diagonal(near, -np.inf)
-    links = np.argpartition(-near, k - 1, axis=1)[:, :k]
+    links = np.empty((len(vectors), k), np.int64)
+    for at in np.split(np.arange(len(vectors)), range(500, len(vectors), 500)):
+        far = -(vectors[at] @ vectors.T)
+        far[np.arange(len(at)), at] = np.inf
+        links[at] = np.argpartition(far, k - 1, axis=1)[:, :k]
     group = _balanced(links, vectors, parts)
     wanted = np.zeros((len(vectors), parts))
     np.add.at(wanted, (np.repeat(np.arange(len(vectors)), k), group[links].ravel()), 1 / (k + 1))
