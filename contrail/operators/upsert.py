@@ -10,11 +10,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from contrail.session import checkpoint_root
+from contrail.sources.tables import path_exists
 
 IDENTITY = ["year", "month", "day", "airline", "flight_number", "origin_airport",
             "scheduled_departure"]
+PARTITIONS = ["year", "month"]
 
 
 def current_versions(flights: DataFrame, identity: list[str] = IDENTITY) -> DataFrame:
@@ -42,9 +47,33 @@ def _identity_match(left: DataFrame, right: DataFrame, identity: list[str],
 
 def merge_batch(current: DataFrame, batch: DataFrame,
                 identity: list[str] = IDENTITY) -> DataFrame:
-    """Merge a batch into the current table. Only identities the batch touches are
-    recomputed; all others pass through unchanged."""
-    touched = batch.select(*identity).distinct()
-    untouched = current.join(touched, _identity_match(current, touched, identity), "left_anti")
-    affected = current.join(touched, _identity_match(current, touched, identity), "left_semi")
-    return untouched.unionByName(current_versions(affected.unionByName(batch), identity))
+    """The current versions after a batch; flights that it does not touch stay as they are."""
+    return current_versions(current.unionByName(batch), identity)
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current-flights table at ``path``; empty before the first merge."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def merge_into_table(batch: DataFrame, path: str) -> None:
+    """Merge a batch into the current-flights table at ``path``, one partition per month.
+
+    A flight's month is part of its identity, so only the months in the batch are read and
+    rewritten. Their list has one entry per calendar month.
+    """
+    spark = batch.sparkSession
+    checkpoint_root(spark)
+    months = batch.select(*PARTITIONS).distinct().collect()
+    if not months:
+        return
+    touched = reduce(lambda a, b: a | b, [
+        F.col("year").eqNullSafe(F.lit(m.year)) & F.col("month").eqNullSafe(F.lit(m.month))
+        for m in months])
+    merged = merge_batch(read_current(spark, path, batch.schema).where(touched), batch)
+    # Checkpointed, since the write replaces the files that the merge reads.
+    (merged.checkpoint().hint("rebalance", *[F.col(c) for c in PARTITIONS])
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("compression", "snappy").partitionBy(*PARTITIONS).parquet(path))

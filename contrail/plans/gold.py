@@ -44,12 +44,14 @@ def check_sources(spark: SparkSession, names: tuple[str, ...]) -> None:
 
 
 def run_gold(spark: SparkSession, database: str = GOLD_DATABASE,
-             table: str = GOLD_TABLE) -> dict:
-    """Build the Gold table from the registered ``flights``, ``airlines`` and
-    ``airports`` tables; returns the control totals."""
-    check_sources(spark, ("flights", "airlines", "airports"))
-    gold = gold_ops.gold_flights(spark.table("flights"), spark.table("airlines"),
-                                 spark.table("airports"))
+             table: str = GOLD_TABLE, source_database: str | None = None) -> dict:
+    """Build the Gold table from the registered ``flights``, ``airlines`` and ``airports``
+    tables, of ``source_database`` if given (such as ``bronze``) or else of the session;
+    returns the control totals."""
+    names = ("flights", "airlines", "airports")
+    sources = tuple(f"{source_database}.{n}" if source_database else n for n in names)
+    check_sources(spark, sources)
+    gold = gold_ops.gold_flights(*[spark.table(s) for s in sources])
     obs = Observation("gold_write")
     observed = gold.observe(obs, F.count(F.lit(1)).alias("rows"),
                             *[F.count(c).alias(c) for c in gold_ops.NAME_COLUMNS])

@@ -120,7 +120,7 @@ def default_cutoff_micros(flights: DataFrame) -> int:
     """A cut-off, in microseconds since the epoch, that leaves the last 30 days of
     landings for the refresh batch."""
     latest = flights.agg(F.max(F.unix_micros("loaded_at")).alias("t")).first().t
-    return int(latest) - 30 * 86_400_000_000
+    return int(latest or 0) - 30 * 86_400_000_000
 
 
 def flights_daily_month_refresh(spark: SparkSession, root: str,
@@ -139,5 +139,11 @@ def flights_daily_month_refresh(spark: SparkSession, root: str,
 
 
 def flights_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of every flight in ``root``."""
-    return upsert.current_versions(tables.flights(spark, root))
+    """The current version of every flight: a table of the rows landed before the cut-off,
+    with the later ones merged in as a batch of corrections."""
+    flights = tables.flights(spark, root)
+    path = new_work_dir(spark, "current_flights")
+    late = F.coalesce(F.unix_micros("loaded_at") >= default_cutoff_micros(flights), F.lit(False))
+    upsert.merge_into_table(flights.where(~late), path)
+    upsert.merge_into_table(flights.where(late), path)
+    return upsert.read_current(spark, path, flights.schema)

@@ -20,12 +20,13 @@ picked with ``try_element_at``. No Python runs per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.operators.joins import broadcast_if_small
+from contrail.operators.joins import broadcast_if_small, materialize_small
 from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_NAMES
+from contrail.session import checkpoint_root
 
 # Field texts read as missing values (case as written), as pandas' CSV reader does.
 MISSING_MARKERS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan",
@@ -152,22 +153,29 @@ def header_column_check(lines: DataFrame, required: list[str],
         F.col("data_lines").cast("long"))
 
 
-def read_delivered_files(spark, path: str) -> DataFrame:
+def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     """Read delivered CSV files from ``path`` (a folder or a glob) as the line table
     ``(file_name, line_number, line)`` that :func:`parse_lines` takes.
 
-    Each file is read whole by one task (``wholetext``), which is what gives exact line
-    numbers; files are read in parallel. A missing path fails the read.
+    ``file_name`` is the full path, so equal names in different folders stay apart. Large
+    files are split over many tasks: every line is numbered within its split, and the line
+    counts of a file's earlier splits are added. The lines are checkpointed first, because a
+    second read might split the files differently. A missing path fails the read.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
-        F.split(F.col("value"), "\n", -1).alias("_lines"))
-    lines = files.select("file_name", F.size("_lines").alias("_n"),
-                         F.posexplode("_lines").alias("_pos", "line"))
-    # The empty piece after a final newline is not a line of the file.
-    trailing = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return lines.where(~trailing).select(
-        "file_name", (F.col("_pos") + 1).cast("long").alias("line_number"), "line")
+    checkpoint_root(spark)
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line")).checkpoint()
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(
+        Window.unboundedPreceding, -1)
+    # One row per split of a file.
+    splits = (lines.groupBy("file_name", "_split")
+              .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+              .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))))
+    return lines.join(materialize_small(splits), ["file_name", "_split"]).select(
+        "file_name", (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_number"),
+        "line")
 
 
 def read_list_csv(spark, path: str, schema: T.StructType) -> DataFrame:

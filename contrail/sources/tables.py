@@ -18,6 +18,12 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path or glob finds anything, in whatever store it names."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(found))
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
     """Read one table; fail clearly when it is absent.

@@ -18,16 +18,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, StructType
 
 from contrail.functions.expressions import flight_date
 from contrail.operators import kpis
-from contrail.schemas import FLIGHT_FILES, FLIGHT_NAMES, FLIGHTS
+from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_FILES, FLIGHT_NAMES, FLIGHTS
 from contrail.sources import delivered_csv, tables
 
 
+SEEN = "record_key string, batch long"
+
+
 def _run(query_builder, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -76,31 +80,36 @@ def read_parquet_sink(spark: SparkSession, sink: str) -> DataFrame:
 
 # De-duplicated flights --------------------------------------------------------------
 
+def record_key() -> Column:
+    """A hash of all 31 flight columns; NULL, NaN and text are told apart, and the two zeros
+    are one value."""
+    values = [F.col(n) + F.lit(0.0) if isinstance(t, DoubleType) else F.col(n)
+              for n, t in FLIGHT_COLUMNS]
+    named = [v.alias(n) for v, n in zip(values, FLIGHT_NAMES)]
+    return F.sha2(F.to_json(F.struct(*named), {"ignoreNullFields": "false"}), 256)
+
+
 def dedup_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                  max_files_per_trigger: int | None = None,
                  available_now: bool = True) -> StreamingQuery:
-    """Pass each distinct 31-column flight record on once, with its earliest landing.
+    """Pass each distinct 31-column flight record on once, when it first arrives.
 
-    The state keeps one entry per distinct record. Each trigger emits the records that
-    are new or got an earlier landing; the sink therefore holds at most a few versions
-    of a record, and :func:`read_dedup` keeps the earliest one.
+    Of copies that arrive together, the one that landed first is passed on (the smallest file
+    on ties). The sink keeps a hash of each record, and those of earlier batches tell which
+    records are new. So restarts forget nothing, and no state is held in memory.
     """
     rows = tables.read_stream(spark, source, FLIGHTS, max_files_per_trigger)
-    firsts = rows.groupBy(*FLIGHT_NAMES).agg(
-        F.min(F.struct("loaded_at", "source_file")).alias("first"))
-    out = firsts.select(*FLIGHT_NAMES, F.col("first.source_file").alias("source_file"),
-                        F.col("first.loaded_at").alias("loaded_at"))
-    builder = out.writeStream.outputMode("update").foreachBatch(_append_by_batch(sink))
-    return _run(builder, checkpoint, available_now)
+    write = _append_by_batch(sink)
 
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        firsts = batch.groupBy(*FLIGHT_NAMES).agg(
+            F.min(F.struct("loaded_at", "source_file")).alias("first"))
+        seen = read_bronze_sink(spark, sink, SEEN).where(F.col("batch") < batch_id)
+        write(firsts.select(*FLIGHT_NAMES, "first.source_file", "first.loaded_at",
+                            record_key().alias("record_key"))
+              .join(seen, "record_key", "left_anti"), batch_id)
 
-def read_dedup(spark: SparkSession, sink: str) -> DataFrame:
-    """One row per distinct record with its earliest landing (smallest file on ties)."""
-    versions = read_bronze_sink(spark, sink, FLIGHTS)
-    g = versions.groupBy(*FLIGHT_NAMES).agg(
-        F.min(F.struct("loaded_at", "source_file")).alias("first"))
-    return g.select(*FLIGHT_NAMES, F.col("first.source_file").alias("source_file"),
-                    F.col("first.loaded_at").alias("loaded_at"))
+    return _run(rows.writeStream.foreachBatch(pass_on), checkpoint, available_now)
 
 
 # Load monitor -----------------------------------------------------------------------
@@ -156,9 +165,10 @@ def bronze_stream(spark: SparkSession, source: str, flights_sink: str, quarantin
 
 
 def read_bronze_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
-    """All appended batches; empty (with ``schema``) before the first batch."""
-    batches = spark._jvm.org.apache.hadoop.fs.Path(sink.rstrip("/") + "/batch=*")
-    found = batches.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(batches)
-    if not found:
+    """All appended batches; empty (with ``schema``) before the first batch. A column
+    ``batch`` in the schema holds the batch's number."""
+    batches = sink.rstrip("/") + "/batch=*"
+    if not tables.path_exists(spark, batches):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batches.toString())
+    names = StructType.fromDDL(schema).names if isinstance(schema, str) else schema.names
+    return spark.read.option("basePath", sink).schema(schema).parquet(batches).select(*names)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from contrail.schemas import FLIGHT_COLUMNS
+from contrail.schemas import FLIGHT_COLUMNS, FLIGHTS
 from contrail.session import new_work_dir
 from contrail.sources.tables import table_path
 from contrail.streaming import jobs
@@ -41,7 +41,7 @@ def streaming_dedup_flights(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct flight record once, with its earliest landing."""
     sink, checkpoint = _dirs(spark, "streaming_dedup_flights")
     jobs.dedup_stream(spark, table_path(root, "flights"), sink, checkpoint)
-    return jobs.read_dedup(spark, sink).select(*DEDUP_COLUMNS)
+    return jobs.read_bronze_sink(spark, sink, FLIGHTS).select(*DEDUP_COLUMNS)
 
 
 def streaming_load_monitor(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.operators.cleaning import running_offsets
 from contrail.plans import relational
@@ -61,6 +62,8 @@ def test_delivered_files_read_with_exact_lines(spark, tmp_path):
     (folder / "a.csv").write_text("YEAR,MONTH,DAY,AIRLINE\r\n2015,1,2,AA\r\n\r\n2015,NA,3,UA\r\n")
     (folder / "b.csv").write_bytes("\ufeffMONTH,YEAR\n2.0,2016\n1,x\n".encode("utf-8"))
     lines = delivered_csv.read_delivered_files(spark, str(folder))
+    assert lines.first().file_name.startswith("file:/")
+    lines = lines.withColumn("file_name", F.element_at(F.split("file_name", "/"), -1))
     assert sorted(tuple(r) for r in lines.collect()) == [
         ("a.csv", 1, "YEAR,MONTH,DAY,AIRLINE\r"), ("a.csv", 2, "2015,1,2,AA\r"),
         ("a.csv", 3, "\r"), ("a.csv", 4, "2015,NA,3,UA\r"),
