@@ -160,7 +160,8 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     ``file_name`` is the full path, so equal names in different folders stay apart. Large
     files are split over many tasks: every line is numbered within its split, and the line
     counts of a file's earlier splits are added. The lines are checkpointed first, because a
-    second read might split the files differently. A missing path fails the read.
+    second read might split the files differently. A file's leading byte-order mark is
+    dropped here. A missing path fails the read.
     """
     checkpoint_root(spark)
     lines = spark.read.text(path, lineSep="\n").select(

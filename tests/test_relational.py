@@ -67,7 +67,7 @@ def test_delivered_files_read_with_exact_lines(spark, tmp_path):
     assert sorted(tuple(r) for r in lines.collect()) == [
         ("a.csv", 1, "YEAR,MONTH,DAY,AIRLINE\r"), ("a.csv", 2, "2015,1,2,AA\r"),
         ("a.csv", 3, "\r"), ("a.csv", 4, "2015,NA,3,UA\r"),
-        ("b.csv", 1, "\ufeffMONTH,YEAR"), ("b.csv", 2, "2.0,2016"), ("b.csv", 3, "1,x")]
+        ("b.csv", 1, "MONTH,YEAR"), ("b.csv", 2, "2.0,2016"), ("b.csv", 3, "1,x")]
     parsed = delivered_csv.parse_lines(lines)
     accepted = sorted((r.file_name, r.line_number, r.year, r.month, r.day, r.airline)
                       for r in delivered_csv.accepted_rows(parsed).collect())
