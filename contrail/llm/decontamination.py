@@ -159,10 +159,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
     ``score``, ``question_overlap`` and ``answer_overlap``.
 
     Items of fewer than five words say too little to be recognised and are left out, as are
-    null texts. Repeated items are found one by one. Items are searched in parts of bounded
+    null texts and rows without an id. Repeated items are found one by one. Items are searched in parts of bounded
     size; each part reads the documents once.
     """
-    own = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    own = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     tests = saved(items.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text"))
                   .where("text is not null and id is not null"), "items")
     parts = int(tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1

@@ -97,13 +97,25 @@ def mixed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     document, 0 to ``MOST_TIMES``) to the documents.
 
     A null source is a source of its own. Documents without words have size 0. Rows that
-    repeat an id are taken or left together. An empty table gives an empty result.
+    repeat an id are taken or left together. An empty table gives an empty result. Columns of
+    the added names are replaced.
     """
     narrow = saved(docs.select(F.col(source_column).alias("source"), text_size(text_column).alias("size"),
                                _place(id_column).alias("place")), "sizes")
     limits = thresholds(narrow, source_targets(narrow)).withColumnsRenamed(
         {"source": "_source", "times": "_times", "below": "_below"})
+    docs = docs.drop("size", "source_size", "target", "copies")
     return (docs.join(limits, docs[source_column].eqNullSafe(F.col("_source")))
             .withColumn("size", text_size(text_column))
             .withColumn("copies", F.col("_times") + (_place(id_column) < F.col("_below")).cast("int"))
             .drop("_source", "_times", "_below"))
+
+
+def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+        source_column: str = "source") -> DataFrame:
+    """Every document as often as the mix takes it, with the columns of ``docs`` only."""
+    own = lambda name: f"_own_{name}"
+    found = mixed(docs.withColumnsRenamed({c: own(c) for c in docs.columns}),
+                  own(id_column), own(text_column), own(source_column))
+    return (found.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+            .select(*(F.col(own(c)).alias(c) for c in docs.columns)))

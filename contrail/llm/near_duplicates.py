@@ -179,7 +179,7 @@ def near_duplicate_links(docs: DataFrame, id_column: str = "doc_id",
 
     Of a group of copies, each is linked to a leader, not to all the others.
     """
-    own = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    own = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     first = saved(own.mapInArrow(_local, _ROWS), "bands")
     met = (first.where("leader is null").select("bucket", "id", "whole", "sketch")
            .repartition("bucket")
@@ -206,7 +206,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",
 
     A document without a near copy is its own group, and so is a null text or one without
     a word. Texts of fewer than five words are alike only if all their words agree. Rows
-    that repeat an id stay as they are. An empty table gives an empty result.
+    that repeat an id stay as they are; those without an id have no group. An empty table gives
+    an empty result.
     """
     links = saved(near_duplicate_links(docs, id_column, text_column), "checked")
     counts = (links.select(F.explode(F.array("a", "b")).alias("node"))

@@ -169,10 +169,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "
     ``query_id``, ``rank``, ``vec_id`` and ``score``, ties to the smaller id.
 
     Vectors that are null, zero, of another length than most, or hold a null or non-finite
-    component take no part, nor does a query's own id.
+    component take no part, nor do rows without an id or a query's own id.
     """
     kind = F.col(vector_column).cast("array<double>")
-    own = vectors.select(F.col(id_column).cast("long").alias("id"), kind.alias("vector"), queries.alias("asks")).where(_usable(F.col("vector")))
+    own = vectors.select(F.col(id_column).cast("long").alias("id"), kind.alias("vector"), queries.alias("asks")).where(F.col("id").isNotNull() & _usable(F.col("vector")))
     lengths = own.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").take(1)
     length, rows = lengths[0] if lengths else (0, 0)
     own = own.where(F.size("vector") == length)

@@ -128,9 +128,10 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     Lines are compared stripped of white space and with ASCII letters in lower case. Lines
     of at least ``min_length`` characters that stand in several documents stay only in the
     one with the smallest id, there as often as they occur. A null or empty text is one
-    empty line. Rows that share an id count as one document. All other columns stay.
+    empty line. Rows that share an id count as one document; those without an id keep all their
+    lines and count for no other. All other columns stay.
     """
-    own = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    own = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     repeated = saved(own.mapInArrow(_keys(min_length), "key long, id long").groupBy("key")
                      .agg(F.count("*").alias("n"), F.min("id").alias("first"), F.max("id").alias("last"))
                      .where("first < last").drop("last"), "line-keys")

@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contrail.llm import decontamination, mixing, near_duplicates, token_files, toxicity
 from contrail.llm.tables import saved, table, work_path
@@ -32,8 +31,7 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return mixing.mixed(docs).select(*docs.columns, copies.alias("_copy")).drop("_copy")
+    return mixing.mix(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

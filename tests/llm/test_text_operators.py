@@ -202,3 +202,29 @@ def test_neighbours_reach_most_true_ones(spark):
         score[query] = -np.inf
         hits += len(set(own.vec_id) & set(np.lexsort((np.arange(4000), -score))[:10]))
     assert hits / len(found) >= 0.9
+
+
+def test_rows_without_ids_and_clashing_columns(spark):
+    """Nulls in every column, and columns named like those that the operators add or use."""
+    base = " ".join(words(40, 11))
+    extra = ["size", "source_size", "target", "copies", "copy", "id", "group_id", "severity", "toxic", "score",
+             "n_lines", "row", "line", "key", "n", "a", "b"]
+    rows = [(i, t, None, s, *["own"] * len(extra)) for i, t, s in
+            [(None, base, None), (None, None, "s"), (1, base, "s"), (2, base, None), (3, None, None), (4, "x", "s")]]
+    odd = spark.createDataFrame(rows, ", ".join(["doc_id long, text string, lang string, source string",
+                                                 *(f"{c} string" for c in extra)]))
+    items = spark.createDataFrame([(7, base), (None, base), (8, None)], "item_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(odd).select("doc_id", "group_id").collect()
+    assert sorted(map(tuple, groups), key=str) == [(1, 1), (2, 1), (3, 3), (4, 4), (None, None), (None, None)]
+    assert {r.doc_id: r.n_dropped for r in repeated_lines.drop_repeated_lines(odd).collect()} == {None: 0, 1: 0, 2: 1, 3: 0, 4: 0}
+    assert sorted(r.doc_id for r in decontamination.benchmark_matches(odd, items).collect()) == [1, 2]
+    assert licenses.license_statements(odd).count() == 6
+    model = toxicity.fit(odd, spark.createDataFrame([(1, 1), (2, 0), (None, 1), (3, None)], "doc_id long, toxic int"))
+    for kept, n in ((toxicity.without_toxic(odd, model), 6), (near_duplicates.without_near_duplicates(odd), 5),
+                    (decontamination.without_benchmark(odd, items), 4)):
+        assert kept.columns == odd.columns and kept.count() == n
+    mix = mixing.mix(odd)
+    assert mix.columns == odd.columns and {r["size"] for r in mix.collect()} == {"own"}
+    vectors = spark.createDataFrame([(None, [1.0, 2.0]), (0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, None)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, F.col("vec_id") % 20 == 0).collect()
+    assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in found] == [(0, 1, 1, 2.0)]
