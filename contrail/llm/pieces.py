@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from contrail.llm import text
 from contrail.llm.text import LETTER, OTHER, SPACE
 
-CACHE_PIECES, CACHE_IDS = 1 << 20, 1 << 23
+CACHE_PIECES, CACHE_IDS = 1 << 19, 1 << 23
 
 
 def _byte_signs() -> np.ndarray:

@@ -24,6 +24,8 @@ from contrail.llm.pieces import PieceEncoder
 from contrail.llm.tables import saved
 
 END_ID = 2
+#: Texts are encoded in pieces of about this size: the tokenizer needs its memory beside them.
+ENCODE_BYTES = 1 << 18
 
 #: For each control byte, the lengths of its four numbers.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -59,7 +61,7 @@ def _encode(definition: str, kind: type):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         encoder = PieceEncoder(definition)
-        for part in text.chunks(batches, "text"):
+        for part in text.chunks(batches, "text", ENCODE_BYTES):
             ids, counts = encoder.encode(part.column("text"))
             ends = np.cumsum(counts)
             closed = np.insert(ids.astype(kind), ends, END_ID)
