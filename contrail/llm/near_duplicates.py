@@ -2,13 +2,15 @@
 
 1. Every text becomes a set of five-word shingles, a repeated one weighing 1 + ln(count),
    and a DartMinHash signature of 100 coordinates, cut into 20 bands of 5.
-2. Documents that agree in a whole band meet in a bucket. They aren't paired off: the first
-   by id leads, the others are compared with the leaders so far by signature, and one that is
-   near none leads as well. Every other band starts from the last id: a document that settled
-   under one leader before a third came is met by that one there. Tasks do this among their
-   own documents before the shuffle, which leaves a few leaders of the largest group of copies.
+2. Documents that agree in a whole band meet in a bucket. Of documents with equal shingle sets
+   one stands for all. The first by id leads, the others are compared with the leaders so far
+   by signature; one that is near a leader leaves, one that is near none leads as well. Every
+   other band starts from the last id.
 3. Each proposed link is checked exactly: the shingle sets must have a Jaccard similarity of
    at least 0.8. Linked documents form groups.
+4. Documents that left a bucket haven't met each other there. Those that no checked link has
+   brought into one group are compared now, and these links are checked as well. So the groups
+   are the same as if all documents of a bucket had been paired off.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from contrail.llm.tables import saved
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5
 # Shares of equal coordinates from which a link is checked exactly (two to three standard
-# errors below the similarity), and from which a document needs no leader of its own.
+# errors below the similarity), and from which a document leaves its bucket for the time being.
 MAYBE, SETTLED = SIMILARITY - 0.1, SIMILARITY
 
 _ROWS = "bucket long, id long, whole long, sketch binary, leader long, same boolean"
@@ -63,6 +65,17 @@ class _Rows:
         return _Rows(*(np.concatenate(x) for x in zip(self.parts, other.parts)))
 
 
+def _once(rows: _Rows) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows are the first with their shingle set in their bucket, and the others' links."""
+    order = np.lexsort((rows.whole, rows.bucket))
+    bucket, whole = rows.bucket[order], rows.whole[order]
+    new = np.append(True, (bucket[1:] != bucket[:-1]) | (whole[1:] != whole[:-1]))[:len(order)]
+    first = np.zeros(len(order), bool)
+    first[order[new]] = True
+    leader = order[new][np.cumsum(new) - 1]
+    return first, np.stack([rows.id[leader[~new]], rows.id[order[~new]], np.ones((~new).sum(), np.int64)])
+
+
 def _lead(rows: _Rows) -> tuple[np.ndarray, np.ndarray]:
     """Which rows lead in their bucket, and the links found: (leader, member, same set).
 
@@ -111,7 +124,7 @@ def _batch(rows: _Rows, links: np.ndarray) -> pa.RecordBatch:
 
 
 def _local(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents to their buckets, after a first comparison within the task."""
+    """Documents to their buckets, one for each shingle set of a batch."""
     for batch in batches:
         ids, wholes, sketches, keys = [], [], [], []
         for part in text.chunks([batch], "text"):
@@ -133,20 +146,17 @@ def _local(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not ids:
             continue
         ids, wholes, sketches, keys = (np.concatenate(x) for x in (ids, wholes, sketches, keys))
-        # A document that has a leader from either end is spoken for in the other bands.
-        settled = np.zeros((2, len(ids)), bool)
+        first, links = _once(_Rows(np.zeros(len(ids), np.int64), ids, wholes, sketches, None))
+        ids, wholes, sketches, keys = (x[first] for x in (ids, wholes, sketches, keys))
         for j in range(BANDS):
-            left = np.flatnonzero(~settled.all(axis=0))
-            order = left[np.lexsort((ids[left] if j % 2 == 0 else -ids[left], keys[left, j]))]
-            rows = _Rows(keys[order, j], ids[order], wholes[order], sketches[order],
-                         np.zeros(len(order), bool))
-            leads, links = _lead(rows)
-            settled[j % 2, order[~leads]] = True
-            yield _batch(rows.take(leads), links)
+            yield _batch(_Rows(keys[:, j], ids, wholes, sketches, None), links[:, :0] if j else links)
 
 
 def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Buckets, sorted, to links. Between batches only the last bucket's leaders are kept."""
+    """Buckets, sorted, to links, and to the rows of buckets where some haven't met each other.
+
+    Between batches only the last bucket's leaders are kept.
+    """
     kept = None
     for batch in batches:
         n = batch.num_rows
@@ -157,11 +167,49 @@ def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _Rows(number("bucket"), number("id"), number("whole"), sketch, np.zeros(n, bool))
         if kept is not None:
             rows = kept.then(rows)
+        first, same = _once(rows)
+        rows = rows.take(first)
         leads, links = _lead(rows)
+        place = np.cumsum(np.append(False, rows.bucket[1:] != rows.bucket[:-1]))
+        missed = (np.bincount(place, ~leads) > 0) & (np.bincount(place) > 2)
+        missed[[0, -1]] = True  # these may lie in several batches
+        yield _batch(rows.take(missed[place] & ~rows.settled), np.concatenate([same, links], axis=1))
         kept = rows.take(leads & (rows.bucket == rows.bucket[-1]))
         kept.settled[:] = True
-        yield pa.RecordBatch.from_arrays([pa.array(links[0], pa.int64()), pa.array(links[1], pa.int64()),
-                                          pa.array(links[2] == 1, pa.bool_())], ["leader", "id", "same"])
+
+
+def _apart(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Buckets, sorted, to the likely links between rows of different groups."""
+    def pairs(ids: np.ndarray, groups: np.ndarray, sketch: np.ndarray) -> Iterator[np.ndarray]:
+        _, group, size = np.unique(groups, return_inverse=True, return_counts=True)
+        order = np.lexsort((group, size[group]))  # the largest group is last and needs no turn
+        ids, group, sketch = ids[order], group[order], sketch[order]
+        for i in range(len(ids) - size.max()):
+            rest = i + int((group[i:] != group[i]).argmax())
+            near = (sketch[rest:] == sketch[i]).mean(axis=1) >= MAYBE
+            yield np.stack([np.full(near.sum(), ids[i]), ids[rest:][near]])
+
+    def links(parts: list[np.ndarray], ends: np.ndarray) -> pa.RecordBatch:
+        found = [np.zeros((2, 0), np.int64)]
+        for a, b in zip(ends[:-1], ends[1:]):
+            if (parts[2][a:b] != parts[2][a]).any():
+                found += pairs(*(x[a:b] for x in parts[1:]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["leader", "id"])
+
+    kept = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        parts = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("bucket", "id", "group")]
+        parts.append(text.utf8_bytes(batch.column("sketch")).reshape(batch.num_rows, -1))
+        if kept is not None:
+            parts = [np.concatenate(x) for x in zip(kept, parts)]
+        starts = np.flatnonzero(np.append(True, parts[0][1:] != parts[0][:-1]))
+        yield links(parts, starts)
+        kept = [x[starts[-1]:] for x in parts]
+    if kept is not None:
+        yield links(kept, np.array([0, len(kept[0])]))
 
 
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,30 +221,37 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                          .view(np.int32))], ["id", "shingles"])
 
 
+def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose shingle sets are alike enough."""
+    side = lambda x: sets.select(F.col("id").alias(x), F.col("shingles").alias(f"of_{x}"))
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    return (pairs.join(side("b"), "b").join(side("a"), "a")
+            .where(common >= F.lit(SIMILARITY) * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
+
+
 def near_duplicate_links(docs: DataFrame, id_column: str = "doc_id",
                          text_column: str = "text") -> DataFrame:
     """Links ``a``, ``b`` between documents whose shingle sets are alike by 0.8 or more.
 
-    Of a group of copies, each is linked to a leader, not to all the others.
+    Of a group of copies, each is linked to a few others, not to all.
     """
     own = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     first = saved(own.mapInArrow(_local, _ROWS), "bands")
-    met = (first.where("leader is null").select("bucket", "id", "whole", "sketch")
-           .repartition("bucket")
-           .sortWithinPartitions("bucket", F.when(F.col("bucket") % 2 == 0, F.col("id")).otherwise(-F.col("id")))
-           .mapInArrow(_meet, "leader long, id long, same boolean"))
-    found = saved(first.where("leader is not null").select("leader", "id", "same").unionByName(met)
-                  .where("leader != id")
-                  .groupBy(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
-                  .agg(F.max("same").alias("same")), "links")
-    unsure = found.where("not same").select("a", "b")
-    named = unsure.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    met = saved(first.where("leader is null").select("bucket", "id", "whole", "sketch")
+                .repartition("bucket")
+                .sortWithinPartitions("bucket", F.when(F.col("bucket") % 2 == 0, F.col("id")).otherwise(-F.col("id")))
+                .mapInArrow(_meet, _ROWS), "met")
+    pair = [F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")]
+    found = saved(first.unionByName(met).where("leader != id").groupBy(*pair).agg(F.max("same").alias("same")), "links")
+    unsure, missed = found.where("not same").select("a", "b"), met.where("leader is null")
+    named = unsure.select(F.explode(F.array("a", "b")).alias("id")).unionByName(missed.select("id")).distinct()
     sets = saved(own.join(named.hint("merge"), "id", "left_semi").mapInArrow(_sets, "id long, shingles array<int>"), "sets")
-    side = lambda x: sets.select(F.col("id").alias(x), F.col("shingles").alias(f"of_{x}"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    checked = (unsure.join(side("b"), "b").join(side("a"), "a")
-               .where(common >= F.lit(SIMILARITY) * (F.size("of_a") + F.size("of_b") - common)))
-    return found.where("same").select("a", "b").unionByName(checked.select("a", "b"))
+    links = saved(found.where("same").select("a", "b").unionByName(_alike(unsure, sets)), "near")
+    apart = (missed.join(connected(links), F.col("id") == F.col("node"), "left")
+             .select("bucket", "id", F.coalesce("group", "id").alias("group"), "sketch")
+             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_apart, "leader long, id long"))
+    more = saved(apart.where("leader != id").select(*pair).distinct().join(unsure, ["a", "b"], "left_anti"), "apart")
+    return links.unionByName(_alike(more, sets))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",

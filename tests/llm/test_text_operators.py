@@ -68,6 +68,18 @@ def test_near_duplicate_groups(docs):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).isEmpty()
 
 
+def test_copies_edited_separately_stay_with_their_original(spark):
+    """Each copy is near the original, whose id lies between theirs, but not near the others."""
+    base, rows = words(304, 12), []
+    for i in range(11):
+        own = list(base)
+        for at in range(5 + 2 * i, 300, 60) if i != 5 else []:
+            own[at] = f"edit{i}x{at}"
+        rows.append((i, " ".join(own)))
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.group_id for r in groups.collect()} == {0}
+
+
 def test_perfect_hash_fills_all_slots():
     keys = text.mix(np.arange(5000))
     table = PerfectHash.from_bytes(PerfectHash.build(keys).to_bytes())
