@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents, found with banded DartMinHash signatures.
 
-1. Every text becomes a set of five-word shingles, a repeated one weighing 1 + ln(count),
-   and a DartMinHash signature of 100 coordinates, cut into 20 bands of 5.
+1. Every text becomes a set of five-word shingles, in which a repeated one counts once, and
+   a DartMinHash signature of 100 coordinates, cut into 20 bands of 5.
 2. Documents that agree in a whole band meet in a bucket. Of documents with equal shingle sets
    one stands for all. The first by id leads, the others are compared with the leaders so far
    by signature; one that is near a leader leaves, one that is near none leads as well. Every
@@ -39,16 +39,15 @@ _SCHEMA = pa.schema([("bucket", pa.int64()), ("id", pa.int64()), ("whole", pa.in
                      ("same", pa.bool_())])
 
 
-def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of all texts: text number, hash and count."""
+def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of all texts: text number and hash."""
     w = text.words(column)
     doc, shingle = text.shingles(w.doc, w.hash)
     order = np.lexsort((shingle, doc))
     doc, shingle = doc[order], shingle[order]
     new = np.ones(len(doc), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (shingle[1:] != shingle[:-1])
-    at = np.flatnonzero(new)
-    return doc[at], shingle[at], np.diff(np.append(at, len(doc)))
+    return doc[new], shingle[new]
 
 
 class _Rows:
@@ -128,9 +127,9 @@ def _local(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, wholes, sketches, keys = [], [], [], []
         for part in text.chunks([batch], "text"):
-            doc, shingle, count = shingle_sets(part.column("text"))
+            doc, shingle = shingle_sets(part.column("text"))
             n = part.num_rows
-            signs = signatures(doc, shingle, 1 + np.log(count), n, BANDS * BAND_ROWS)
+            signs = signatures(doc, shingle, np.ones(len(doc)), n, BANDS * BAND_ROWS)
             used = np.bincount(doc, minlength=n) > 0
             whole = np.zeros(n, np.uint64)
             np.add.at(whole, doc, text.mix(shingle, 9))
@@ -214,7 +213,7 @@ def _apart(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text.chunks(batches, "text"):
-        doc, shingle, _ = shingle_sets(part.column("text"))
+        doc, shingle = shingle_sets(part.column("text"))
         ends = np.searchsorted(doc, np.arange(part.num_rows + 1)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [part.column("id"), pa.ListArray.from_arrays(ends, (shingle >> np.uint64(32)).astype(np.uint32)

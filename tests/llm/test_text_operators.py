@@ -80,6 +80,12 @@ def test_copies_edited_separately_stay_with_their_original(spark):
     assert {r.group_id for r in groups.collect()} == {0}
 
 
+def test_a_text_pasted_twice_is_a_near_copy(spark):
+    once = " ".join(words(400, 13))
+    table = spark.createDataFrame([(1, once), (2, f"{once} {once}")], "doc_id long, text string")
+    assert {r.group_id for r in near_duplicates.near_duplicate_groups(table).collect()} == {1}
+
+
 def test_perfect_hash_fills_all_slots():
     keys = text.mix(np.arange(5000))
     table = PerfectHash.from_bytes(PerfectHash.build(keys).to_bytes())
