@@ -23,7 +23,7 @@ from contrail.llm import text
 
 ORDER, BITS = 4, 6
 UNKNOWN = "und"
-#: At most this many training texts are scored to calibrate scores and limits.
+#: At most this many training texts are used to calibrate scores.
 CALIBRATION_ROWS = 4_000
 #: Share of a language's own texts that the limit accepts.
 ACCEPTED_SHARE = 0.995
@@ -128,12 +128,9 @@ class LanguageModels:
         return total / np.maximum(size, 1)[:, None], size
 
     def calibrate(self, entropy: np.ndarray, size: np.ndarray, truth: np.ndarray) -> None:
-        """Choose how a lead in bits becomes a score, and each language's highest entropy."""
+        """Choose how a lead in bits becomes a score."""
         self.sharpness = max((2.0**-k for k in range(12)), key=lambda s: np.log(
             np.maximum(self.scores(entropy, size, s)[np.arange(len(truth)), truth], 1e-9)).sum())
-        own = entropy[np.arange(len(truth)), truth]
-        self.limits = np.array([np.quantile(own[truth == i], ACCEPTED_SHARE) if (truth == i).any() else np.inf
-                                for i in range(len(self.names))])
 
     def scores(self, entropy: np.ndarray, size: np.ndarray, sharpness: float | None = None) -> np.ndarray:
         lead = (entropy - entropy.min(axis=1, keepdims=True)) * size[:, None] * (sharpness or self.sharpness)
@@ -150,6 +147,20 @@ def _entropies(models: LanguageModels):
     return run
 
 
+def _own_bits(models: LanguageModels):
+    """Bits a symbol of every text with letters in its own language."""
+    place = {name: i for i, name in enumerate(models.names)}
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text.chunks(batches, "text"):
+            entropy, size = models.entropy(part.column("text"))
+            at = np.flatnonzero(size)
+            lang = part.column("lang").take(pa.array(at))
+            own = np.array([place[x] for x in lang.to_pylist()], np.int64)
+            yield pa.RecordBatch.from_arrays([lang, pa.array(entropy[at, own])], ["lang", "bits"])
+    return run
+
+
 def learn(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> LanguageModels:
     """Learn from all documents that have a language and a text with letters."""
     own = docs.select(F.col(text_column).alias("text"), F.col(lang_column).cast("string").alias("lang")).dropna()
@@ -167,6 +178,10 @@ def learn(docs: DataFrame, text_column: str = "text", lang_column: str = "lang")
     some = some[some.lang.isin(place)]
     if len(some):
         models.calibrate(np.stack(some.entropy), some["size"].to_numpy(), some.lang.map(place).to_numpy())
+    limits = (own.mapInArrow(_own_bits(models), "lang string, bits double").groupBy("lang")
+              .agg(F.percentile_approx("bits", ACCEPTED_SHARE, 10_000).alias("limit")).collect())  # one row a language
+    for r in limits:
+        models.limits[place[r.lang]] = r.limit
     return models
 
 

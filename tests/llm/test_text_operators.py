@@ -193,6 +193,17 @@ def test_languages_on_held_out_texts(spark):
     assert models.models[0].probability(every).sum() == pytest.approx(1, abs=1e-6)
 
 
+def test_every_language_has_a_limit_from_all_its_texts(spark, monkeypatch):
+    """Also a rare language that the calibration of scores leaves out."""
+    monkeypatch.setattr(languages, "CALIBRATION_ROWS", 1)
+    rows = [(i, " ".join(w[:2 + i % 4] for w in words(12, 300 + i)), "rare" if i % 20 == 0 else "usual") for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = languages.learn(table)
+    assert np.isfinite(models.limits).all()
+    found = languages.identify(table, models).join(table.select("doc_id", "lang"), "doc_id").where("lang = lang_pred")
+    assert found.where("not accepted").count() <= 2
+
+
 def test_longest_rule_wins_and_reputation_judges_the_rest(spark):
     urls = ["http://A.com/x", "http://example.com/en/1", "https://www.example.com/en/", "http://a.net/es/1?q", "http://a.net",
             "nothing", None, "http://bad.org/1", "http://bad.org/2"]
