@@ -36,6 +36,10 @@ TEMPLATES = [
     *BASE,
     Template("gpl-3", "licensed under the gnu general public license version 3", ("gnu general public license version 3",)),
     Template("gpl-2", "licensed under the gnu general public license version 2", ("gnu general public license version 2",)),
+    # The notice that GPL files carry, with and without "or any later version".
+    *(Template(f"gpl-{version}", notice, (notice,)) for version in (3, 2) for notice in (
+        f"gnu general public license as published by the free software foundation either version {version}",
+        f"gnu general public license as published by the free software foundation version {version}")),
     Template("lgpl", "licensed under the gnu lesser general public license", ("gnu lesser general public license",)),
     Template("agpl-3", "licensed under the gnu affero general public license", ("gnu affero general public license",)),
     Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", ("mozilla public license",)),

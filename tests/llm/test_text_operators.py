@@ -179,6 +179,27 @@ def test_license_places_match_plain_python(docs):
     assert (found[10].n_base, found[10].first_word, found[4].n_words, found[9].n_words) == (0, None, 0, 30_000)
 
 
+def test_usual_file_headers_name_their_license(spark):
+    gpl = "under the terms of the GNU {}General Public License\n# as published by the Free Software Foundation"
+    headers = [
+        ("gpl-3", gpl.format("") + ", either version 3 of the License, or (at your option) any later version."),
+        ("gpl-2", gpl.format("") + "; either version 2\n# of the License, or (at your option) any later version."),
+        ("gpl-3", gpl.format("") + ", version 3."), ("gpl-2", gpl.format("") + "; version 2 of the License."),
+        ("gpl-3", "Licensed under the GNU General Public License version 3"),
+        ("gpl-2", "Licensed under the GNU General Public License version 2"),
+        ("lgpl", gpl.format("Lesser ") + "; either version 2.1 of the License"),
+        ("agpl-3", gpl.format("Affero ") + ", either version 3 of the License"),
+        ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+        ("apache-2", 'Licensed under the Apache License, Version 2.0 (the "License");'),
+        ("mit", "Licensed under the MIT License."),
+        ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"),
+        ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+        ("cc-by-sa", "This work is licensed under CC BY-SA 4.0"), ("cc-by-nc", "This work is licensed under CC BY-NC 4.0")]
+    table = spark.createDataFrame([(i, f"x = 1 # {h}") for i, (_, h) in enumerate(headers)], "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.license_statements(table).collect()}
+    assert [found[i] for i in range(len(headers))] == [label for label, _ in headers]
+
+
 def test_languages_on_held_out_texts(spark):
     draw = np.random.default_rng(5)
     kinds = {"aa": ["lo", "ka", "mi"], "bb": ["sch", "ung", "er"]}  # invented languages
