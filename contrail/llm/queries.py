@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import (
-    decontamination, languages, licenses, mixing, near_duplicates, neighbours, repeated_lines,
+    byte_pairs, decontamination, languages, licenses, mixing, near_duplicates, neighbours, repeated_lines,
     token_files, toxicity, url_reputation)
 from contrail.llm.tables import table, work_path
 
@@ -72,3 +72,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document as byte-pair tokens and decode them again: counts and hashes of both."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    both = byte_pairs.decode(byte_pairs.encode(table(spark, root, "documents"), ranks), ranks)
+    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -22,9 +22,17 @@ _BYTES = np.arange(256)
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 IS_WORD = ((_BYTES >= 48) & (_BYTES <= 57)) | ((LOWER >= 97) & (LOWER <= 122)) | (_BYTES >= 128)
 
+HASH_BLOCK = 1 << 18
+
+
+def _powers(base: int) -> np.ndarray:
+    steps = np.full(HASH_BLOCK + 1, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
 _BASE = 0x9E3779B97F4A7C15 | 5
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_powers = {b: np.ones(1, np.uint64) for b in (_BASE, _BASE_INVERSE)}
+_POWERS, _INVERSE_POWERS = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
 SHINGLE_WORDS = 5
 
 OTHER, LETTER, DIGIT, SPACE = range(4)
@@ -94,24 +102,30 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power(base: int, n: int) -> np.ndarray:
-    if len(_powers[base]) < n:
-        steps = np.full(max(n, CHUNK_BYTES + 4096), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[base][:n]
-
-
 def span_hash(symbols: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ``symbols[first:end]`` for every span, equal wherever a span stands.
 
-    A polynomial over the whole array gives each span's sum as a difference of two prefix
-    sums; the inverse power moves it to position 0.
+    Spans are in order and don't overlap. A polynomial over a block of symbols gives each
+    span's sum as a difference of two prefix sums; the inverse power moves it to position 0.
     """
-    sums = np.zeros(len(symbols) + 1, np.uint64)
-    np.cumsum((symbols.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(symbols)), out=sums[1:])
-    moved = (sums[end] - sums[first]) * _power(_BASE_INVERSE, len(symbols) + 1)[first]
-    return mix(moved + (end - first).astype(np.uint64))
+    total = np.zeros(len(first), np.uint64)
+    at = 0
+    while at < len(first):
+        a = int(first[at])
+        to = int(np.searchsorted(end, a + HASH_BLOCK, side="right"))
+        if to > at:
+            b = int(end[to - 1])
+            sums = np.zeros(b - a + 1, np.uint64)
+            np.cumsum((symbols[a:b].astype(np.uint64) + np.uint64(1)) * _POWERS[:b - a], out=sums[1:])
+            total[at:to] = (sums[end[at:to] - a] - sums[first[at:to] - a]) * _INVERSE_POWERS[first[at:to] - a]
+        else:  # a span longer than a block
+            to = at + 1
+            for n, b in enumerate(range(a, int(end[at]), HASH_BLOCK)):
+                part = symbols[b:min(b + HASH_BLOCK, int(end[at]))].astype(np.uint64) + np.uint64(1)
+                moved = np.uint64(pow(_BASE, n * HASH_BLOCK, 1 << 64))
+                total[at:to] += (part * _POWERS[:len(part)]).sum(dtype=np.uint64) * moved
+        at = to
+    return mix(total + (end - first).astype(np.uint64))
 
 
 def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
