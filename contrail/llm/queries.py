@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm import (
     byte_pairs, decontamination, languages, licenses, mixing, near_duplicates, neighbours, repeated_lines,
-    token_files, toxicity, url_reputation)
+    token_alignment, token_files, toxicity, url_reputation)
 from contrail.llm.tables import table, work_path
 
 
@@ -80,3 +80,9 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     both = byte_pairs.decode(byte_pairs.encode(table(spark, root, "documents"), ranks), ranks)
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_groups(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and of a word-piece vocabulary align in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.align(table(spark, root, "documents"), *files)
