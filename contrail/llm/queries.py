@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import (
-    byte_pairs, decontamination, languages, licenses, mixing, near_duplicates, neighbours, repeated_lines,
+    byte_pairs, collocations, decontamination, languages, licenses, mixing, near_duplicates, neighbours, repeated_lines,
     token_alignment, token_files, toxicity, url_reputation)
 from contrail.llm.tables import table, work_path
 
@@ -86,3 +86,8 @@ def token_groups(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of a byte-level and of a word-piece vocabulary align in every document."""
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     return token_alignment.align(table(spark, root, "documents"), *files)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most."""
+    return collocations.collocations(table(spark, root, "documents"))

@@ -27,16 +27,21 @@ class Spans(NamedTuple):
     counts: np.ndarray
 
 
-def windows(data: np.ndarray, size: int = text.CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Cut text before blanks that follow a visible ASCII sign, into parts of about ``size``."""
+def before_word(near: np.ndarray) -> np.ndarray:
+    """Where a blank follows a visible ASCII sign: places between neighbouring bytes."""
+    return (near[1:] == 32) & (near[:-1] > 32) & (near[:-1] < 127)
+
+
+def windows(data: np.ndarray, may_cut: Callable[[np.ndarray], np.ndarray] = before_word,
+            size: int = text.CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut text where ``may_cut`` allows it, into parts of about ``size`` bytes."""
     start = 0
     while start < len(data):
         end = start + size
         while end < len(data):
-            near = data[end - 1:end + size]
-            blanks = np.flatnonzero((near[1:] == 32) & (near[:-1] > 32) & (near[:-1] < 127))
-            if len(blanks):
-                end += int(blanks[0])
+            places = np.flatnonzero(may_cut(data[end - 1:end + size]))
+            if len(places):
+                end += int(places[0])
                 break
             end += size
         yield start, min(end, len(data))
