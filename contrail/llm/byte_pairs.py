@@ -49,6 +49,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield int(key.view(np.int64)[0]), ids, spans
 
 
+@text.task
 def _words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for key, _, spans in _blocks(batches):
         n = len(spans.values)
@@ -56,6 +57,7 @@ def _words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [spans.values, pa.array(np.full(n, key)), pa.array(np.arange(n, dtype=np.int32))], ["word", "block", "number"])
 
 
+@text.task
 def _order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Which word stands where in a block, and whose words they are: a row for each of ``PARTS``."""
     for key, ids, spans in _blocks(batches):
@@ -68,6 +70,7 @@ def _order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _encode(ranks: dict[bytes, int]):
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         for batch in batches:
@@ -79,6 +82,7 @@ def _encode(ranks: dict[bytes, int]):
     return run
 
 
+@text.task
 def _assembled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in blocks_of(batches):
         yield from _assemble(rows)
@@ -132,6 +136,7 @@ def _decode(ranks: dict[bytes, int]):
     size = np.fromiter(map(len, tokens), np.int64, len(tokens))
     first, size = (np.cumsum(size) - size)[place], size[place]
 
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text.chunks(batches, "ids"):
             ids = text.utf8_bytes(part.column("ids")).view(np.uint32)

@@ -94,6 +94,7 @@ def _runs(runs: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
              pa.array(key.view(np.int64) if pairs else np.zeros(len(key), np.int64)), pa.array(n)], ["phrase", "key", "n"])
 
 
+@text.task
 def _words_and_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words, as text, of word pairs, by key, and of all words of a language."""
     single, pairs, totals = PhraseTrie(), PhraseTrie(), {}
@@ -114,6 +115,7 @@ def _longer(bitmap: np.ndarray, most: int):
     """Counts of phrases of 2 to ``most`` words whose pairs are all in the bitmap."""
     mask = np.uint64(len(bitmap) * 64 - 1)
 
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie()
         for words, names in _words(batches):

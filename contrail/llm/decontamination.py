@@ -132,6 +132,7 @@ class ItemIndex:
 def _search(index: ItemIndex):
     step = index.longest
 
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text.chunks(batches, "text"):
             w = text.words(part.column("text"))

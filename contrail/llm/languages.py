@@ -49,6 +49,7 @@ def ngrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return doc, gram
 
 
+@text.task
 def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of all n-grams of a task's texts, by language."""
     total = pd.Series(dtype="int64", index=pd.MultiIndex.from_arrays([[], []], names=["lang", "gram"]))
@@ -139,6 +140,7 @@ class LanguageModels:
 
 
 def _entropies(models: LanguageModels):
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text.chunks(batches, "text"):
             entropy, size = models.entropy(part.column("text"))
@@ -151,6 +153,7 @@ def _own_bits(models: LanguageModels):
     """Bits a symbol of every text with letters in its own language."""
     place = {name: i for i, name in enumerate(models.names)}
 
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text.chunks(batches, "text"):
             entropy, size = models.entropy(part.column("text"))
@@ -188,6 +191,7 @@ def learn(docs: DataFrame, text_column: str = "text", lang_column: str = "lang")
 def _identify(models: LanguageModels):
     names = np.array([*models.names, UNKNOWN], object)
 
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text.chunks(batches, "text"):
             entropy, size = models.entropy(part.column("text"))

@@ -96,6 +96,7 @@ class _Index:
 def _frequencies(vocabulary: np.ndarray):
     words = text.HashSet(vocabulary)
 
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(words.keys), np.int64)
         for part in text.chunks(batches, "text"):
@@ -112,6 +113,7 @@ _COLUMNS = ("n_words long, n_base long, first_word long, last_word long, base_la
 
 
 def _scan(index: _Index):
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text.chunks(batches, "text"):
             n = part.num_rows

@@ -122,6 +122,7 @@ def _batch(rows: _Rows, links: np.ndarray) -> pa.RecordBatch:
     ], names=_SCHEMA.names)
 
 
+@text.task
 def _local(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents to their buckets, one for each shingle set of a batch."""
     for batch in batches:
@@ -151,6 +152,7 @@ def _local(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _batch(_Rows(keys[:, j], ids, wholes, sketches, None), links[:, :0] if j else links)
 
 
+@text.task
 def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Buckets, sorted, to links, and to the rows of buckets where some haven't met each other.
 
@@ -177,6 +179,7 @@ def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept.settled[:] = True
 
 
+@text.task
 def _apart(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Buckets, sorted, to the likely links between rows of different groups."""
     def pairs(ids: np.ndarray, groups: np.ndarray, sketch: np.ndarray) -> Iterator[np.ndarray]:
@@ -211,6 +214,7 @@ def _apart(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(kept, np.array([0, len(kept[0])]))
 
 
+@text.task
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text.chunks(batches, "text"):
         doc, shingle = shingle_sets(part.column("text"))

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.llm import text
 
 SAMPLE_ROWS, GRAPH_LINKS = 6_000, 20
 RECALL = 0.97
@@ -108,6 +109,7 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
 
 def _blocks(router: Router, visits: int):
     """Vectors to packed blocks, one set for each partition that they visit."""
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
@@ -138,6 +140,7 @@ def _rank(k: int):
     """
     kind = np.dtype([("query", np.int64), ("id", np.int64), ("score", np.float64)])
 
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.zeros(0, kind)

@@ -50,6 +50,7 @@ def line_keys(column: pa.Array, min_length: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _keys(min_length: int):
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text.chunks(batches, "text"):
             doc, _, key = line_keys(part.column("text"), min_length)
@@ -82,6 +83,7 @@ def _index(shards: int):
 
 def _probes(min_length: int, shards: int):
     """Documents to one row for each shard they need: keys, ids and line numbers, packed."""
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text.chunks(batches, "text"):
             doc, line, key = line_keys(part.column("text"), min_length)
@@ -100,6 +102,7 @@ def _probes(min_length: int, shards: int):
     return run
 
 
+@text.task
 def _probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sorted rows, each shard's arrays first: the lines to drop, by document."""
     shard, index = None, None

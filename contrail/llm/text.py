@@ -7,9 +7,10 @@ in lower case. Null texts count as empty.
 
 from __future__ import annotations
 
+import ctypes
 import functools
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -49,6 +50,26 @@ def symbol_kinds() -> np.ndarray:
     return kinds
 
 
+def _trim() -> None:
+    """Hand freed memory back to the system, as far as the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def task(run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """Mark what a Python worker runs as a task. The worker lives on after it, beside the workers
+    of other stages, so it gives back the memory that the task no longer needs."""
+    @functools.wraps(run)
+    def tidy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            _trim()
+    return tidy
+
+
 class Words(NamedTuple):
     """Words of many texts in order: text number, hash, first byte and end byte of each."""
     doc: np.ndarray
@@ -122,8 +143,8 @@ def span_hash(symbols: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.nda
             to = at + 1
             for n, b in enumerate(range(a, int(end[at]), HASH_BLOCK)):
                 part = symbols[b:min(b + HASH_BLOCK, int(end[at]))].astype(np.uint64) + np.uint64(1)
-                moved = np.uint64(pow(_BASE, n * HASH_BLOCK, 1 << 64))
-                total[at:to] += (part * _POWERS[:len(part)]).sum(dtype=np.uint64) * moved
+                moved = np.array([pow(_BASE, n * HASH_BLOCK, 1 << 64)], np.uint64)
+                total[at:to] += moved * (part * _POWERS[:len(part)]).sum(dtype=np.uint64)
         at = to
     return mix(total + (end - first).astype(np.uint64))
 

@@ -13,6 +13,7 @@ A pair has at most one row for each block, so no key is hot.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -25,12 +26,14 @@ from pyspark.sql import functions as F
 
 from contrail.llm import text
 from contrail.llm.pieces import BYTE_SIGNS, PieceEncoder
-from contrail.llm.spans import BLOCK_BYTES, blocks_of, distinct_spans, gather
+from contrail.llm.spans import blocks_of, distinct_spans, gather
 from contrail.llm.tables import saved
 from contrail.llm.token_files import control_bytes, pack, unpack
 
 _ROWS = "block long, number int, data binary, pair long, n long"
 _STEP = 1 << 17
+#: Words given to a tokenizer together, and bytes of text in a block.
+WORDS_AT_ONCE, BLOCK_BYTES = 1 << 15, 1 << 23
 
 
 def word_starts(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -70,10 +73,10 @@ class Aligned(NamedTuple):
     n_a: np.ndarray
     n_b: np.ndarray
     n_groups: np.ndarray
+    text_size: np.ndarray
+    n_pairs: np.ndarray
     text: np.ndarray
-    text_edges: np.ndarray
     pairs: np.ndarray
-    pair_edges: np.ndarray
 
 
 class Aligner:
@@ -100,14 +103,17 @@ class Aligner:
         ends = np.cumsum(known.size[ids])
         return Side(ids.astype(np.int64), ends - known.size[ids], ends, _edges(counts))
 
+    def _pieces(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the sentencepiece model, which puts the first blank before a text itself."""
+        lists = self.b.encode([w[1:] for w in words.to_pylist()], num_threads=1)
+        lists = [x or [self.blank] for x in lists]  # it gives nothing for a lone blank
+        counts = np.fromiter(map(len, lists), np.int64, len(lists))
+        return np.fromiter(itertools.chain.from_iterable(lists), np.int32, int(counts.sum())), counts
+
     def tokens(self, words: pa.Array) -> tuple[Side, Side, np.ndarray]:
         """The tokens of all words, each of which begins with a blank, and which words both
         sides spell as they are."""
-        a = self._side(*self.a.encode(words), self.a_bytes)
-        lists = self.b.encode([w[1:] for w in words.to_pylist()], num_threads=1)
-        lists = [x or [self.blank] for x in lists]  # the model gives nothing for a lone blank
-        counts = np.fromiter(map(len, lists), np.int64, len(lists))
-        b = self._side(np.fromiter((i for x in lists for i in x), np.int64, int(counts.sum())), counts, self.b_bytes)
+        a, b = self._side(*self.a.encode(words), self.a_bytes), self._side(*self._pieces(words), self.b_bytes)
         data, offsets = text.utf8(words)
         right = np.ones(len(words), bool)
         for side, known in ((a, self.a_bytes), (b, self.b_bytes)):
@@ -118,6 +124,15 @@ class Aligner:
                 right[np.searchsorted(offsets, wrong, side="right") - 1] = False
         return a, b, right
 
+    def words(self, words: pa.Array) -> tuple[Aligned, np.ndarray]:
+        """All words aligned, some at a time, and which of them both sides spell as they are."""
+        parts, right = [], []
+        for at in range(0, max(len(words), 1), WORDS_AT_ONCE):
+            a, b, spelt = self.tokens(words.slice(at, WORDS_AT_ONCE))
+            parts.append(self.align(a, b))
+            right.append(spelt)
+        return Aligned(*map(np.concatenate, zip(*parts))), np.concatenate(right)
+
     def align(self, a: Side, b: Side) -> Aligned:
         first, end = np.append(a.first, b.first), np.append(a.end, b.end)
         of_b = np.repeat([False, True], [len(a.ids), len(b.ids)])
@@ -140,12 +155,13 @@ class Aligner:
         partner = np.repeat(low - links[:-1], n) + np.arange(links[-1])
         pairs = np.repeat(a.ids, n) * len(self.b_bytes.size) + b.ids[partner]
         words = a.edges + b.edges
-        return Aligned(np.diff(a.edges), np.diff(b.edges), np.diff(_edges(opens)[words]), data, offsets[words],
-                       pairs, links[a.edges])
+        return Aligned(np.diff(a.edges), np.diff(b.edges), np.diff(_edges(opens)[words]),
+                       np.diff(offsets[words]), np.diff(links[a.edges]), data, pairs)
 
 
 def _aligned(definition: str, model: bytes):
     """Documents to rows of blocks: what is known of each document, then the pairs it links."""
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(definition, model)
         for part in text.chunks(batches, "text", BLOCK_BYTES):
@@ -154,12 +170,12 @@ def _aligned(definition: str, model: bytes):
                                 pc.binary_join_element_wise("", column, " "), "")
             while True:
                 spans = distinct_spans(column, word_starts)
-                a, b, right = aligner.tokens(spans.values)
+                words, right = aligner.words(spans.values)
                 if right.all():
                     break
                 edges = _edges(~right[spans.number])[_edges(spans.counts)]
                 column = pc.if_else(pa.array(np.diff(edges) > 0), "", column)
-            yield from _block(part.column("id"), spans, aligner.align(a, b))
+            yield from _block(part.column("id"), spans, words)
     return run
 
 
@@ -167,25 +183,24 @@ def _block(ids: pa.Array, spans, words: Aligned) -> Iterator[pa.RecordBatch]:
     edges = _edges(spans.counts)
     total = lambda values: np.diff(_edges(values[spans.number])[edges])
     pair, local = np.unique(words.pairs, return_inverse=True)
-    n_pairs = np.diff(words.pair_edges)
-    size = np.diff(words.text_edges)
+    first_pair, first_byte = _edges(words.n_pairs), _edges(words.text_size)
     holders, hashes = np.zeros(len(pair), np.int64), []
     for i in range(len(ids)):
         held = spans.number[edges[i]:edges[i + 1]]
         digest = hashlib.sha256()
         for at in range(0, len(held), _STEP):
             own = held[at:at + _STEP]
-            written = gather(words.text, words.text_edges[own], size[own])
+            written = gather(words.text, first_byte[own], words.text_size[own])
             digest.update(written if at + _STEP < len(held) else written[:-1])
         hashes.append(digest.hexdigest() if len(held) else "")
         own = np.unique(held)
-        holders[np.unique(gather(local, words.pair_edges[own], n_pairs[own]))] += 1
+        holders[np.unique(gather(local, first_pair[own], words.n_pairs[own]))] += 1
     data, width, _ = pack(spans.number)
     linked, linked_width, _ = pack(local)
     known = ids.is_valid().to_numpy(zero_copy_only=False)
-    parts = [data, control_bytes(width), linked, control_bytes(linked_width), n_pairs, spans.counts,
+    parts = [data, control_bytes(width), linked, control_bytes(linked_width), words.n_pairs, spans.counts,
              ids.fill_null(0).to_numpy(), known, total(words.n_a), total(words.n_b), total(words.n_groups),
-             total(n_pairs), "\n".join(hashes).encode()]
+             total(words.n_pairs), "\n".join(hashes).encode()]
     key = int.from_bytes(hashlib.sha256(b"".join(map(bytes, parts))).digest()[:8], "little", signed=True)
     n = len(parts) + len(pair)
     yield pa.RecordBatch.from_arrays(
@@ -195,6 +210,7 @@ def _block(ids: pa.Array, spans, words: Aligned) -> Iterator[pa.RecordBatch]:
         ["block", "number", "data", "pair", "n"])
 
 
+@text.task
 def _summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks with the corpus-wide totals of their pairs to one row for each document."""
     for rows in blocks_of(batches):

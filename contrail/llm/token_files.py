@@ -58,6 +58,7 @@ def unpack(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
 
 
 def _encode(definition: str, kind: type):
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         encoder = PieceEncoder(definition)
@@ -74,6 +75,7 @@ def _encode(definition: str, kind: type):
 
 
 def _count(kind: type):
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
@@ -86,6 +88,7 @@ def _count(kind: type):
 
 
 def _write(rank: np.ndarray, kind: type):
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, control, data = [], [], []
@@ -125,6 +128,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_column
 
 
 def _read(tokens: np.ndarray):
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             value = lambda name, i: np.frombuffer(batch.column(name)[i].as_buffer(), np.uint8)

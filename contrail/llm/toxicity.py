@@ -66,6 +66,7 @@ def _use(counts: np.ndarray, of: np.ndarray) -> np.ndarray:
 
 def _present(wanted: text.HashSet | None):
     """In how many of a task's texts each term stands, by label; only ``wanted`` terms if given."""
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text.chunks(batches, "text"):
             doc, term = term_counts(part.column("text"))
@@ -82,6 +83,7 @@ def _present(wanted: text.HashSet | None):
 
 def _uses(terms: text.HashSet):
     """Each text's use of every chosen term, as packed numbers."""
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text.chunks(batches, "text"):
             x = _matrix(part.column("text"), terms)
@@ -164,6 +166,7 @@ def _ordinal(x: np.ndarray, grade: np.ndarray, steps: int = 400, decay: float =
 def _grade(model: Severity):
     terms = text.HashSet(model.terms)
 
+    @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text.chunks(batches, "text"):
             doc, term = term_counts(part.column("text"))
