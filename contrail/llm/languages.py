@@ -103,6 +103,8 @@ class LanguageModels:
 
     def __init__(self, counts: pd.DataFrame):
         self.names = sorted(counts.lang.unique())
+        if not self.names:
+            return
         groups = dict(tuple(counts.groupby("lang")))
         self.models = [CharacterModel(groups[x].gram.to_numpy(), groups[x].n.to_numpy()) for x in self.names]
         self.grams = np.unique(counts.gram.to_numpy()).astype(np.uint32)
@@ -165,13 +167,14 @@ def _own_bits(models: LanguageModels):
 
 
 def learn(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> LanguageModels:
-    """Learn from all documents that have a language and a text with letters."""
+    """Learn from all documents that have a language and a text with letters. Without any, the
+    result knows no language."""
     own = docs.select(F.col(text_column).alias("text"), F.col(lang_column).cast("string").alias("lang")).dropna()
     counts = (own.mapInArrow(_counts, "lang string, gram long, n long").groupBy("lang", "gram")
               .agg(F.sum("n").alias("n")).toPandas())  # at most 2**24 rows a language
-    if not len(counts):
-        raise ValueError("no document has both a language and letters")
     models = LanguageModels(counts)
+    if not models.names:
+        return models
     # A hash of the text gives an order that a rerun repeats.
     keys = own.select(F.xxhash64("text").alias("key")).orderBy("key").limit(CALIBRATION_ROWS)
     highest = keys.agg(F.max("key")).first()[0]
@@ -212,8 +215,12 @@ def identify(docs: DataFrame, models: LanguageModels, id_column: str = "doc_id",
     """The language of every whole text: ``lang_pred``, ``score`` (0 to 1), ``bits`` a symbol,
     and ``accepted``, false where even the best language explains the text badly.
 
-    A null text or one without a letter is ``und`` with score 0. Repeated rows stay.
+    A null text or one without a letter is ``und`` with score 0, and so is every text if no
+    language was learnt. Repeated rows stay. An empty table gives an empty result.
     """
+    if not models.names:
+        return docs.select(F.col(id_column).cast("long").alias(id_column), F.lit(UNKNOWN).alias("lang_pred"),
+                           F.lit(0.0).alias("score"), F.lit(float("nan")).alias("bits"), F.lit(False).alias("accepted"))
     own = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     return (own.mapInArrow(_identify(models), "id long, lang_pred string, score double, bits double, accepted boolean")
             .withColumnRenamed("id", id_column))
