@@ -9,8 +9,9 @@
 3. Each proposed link is checked exactly: the shingle sets must have a Jaccard similarity of
    at least 0.8. Linked documents form groups.
 4. Documents that left a bucket haven't met each other there. Those that no checked link has
-   brought into one group are compared now, and these links are checked as well. So the groups
-   are the same as if all documents of a bucket had been paired off.
+   brought into one group are compared and checked now, until no pair is left that could join two
+   groups. So the groups are the same as if all documents of a bucket had been paired off, and a
+   bucket never gives more links than it has documents.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from contrail.llm import text
 from contrail.llm.components import connected
 from contrail.llm.dartminhash import signatures
+from contrail.llm.spans import blocks_of
 from contrail.llm.tables import saved
 
 SIMILARITY = 0.8
@@ -179,39 +181,37 @@ def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept.settled[:] = True
 
 
+def _alike_sets(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sorted sets of shingles are alike enough."""
+    common = (b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum()
+    return common >= SIMILARITY * (len(a) + len(b) - common)
+
+
+def _joining(group: np.ndarray, sketch: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Checked links between rows of different groups, each of which makes two groups one."""
+    _, group, size = np.unique(group, return_inverse=True, return_counts=True)
+    order = np.argsort(size[group], kind="stable")
+    for i in order[:len(order) - size.max()].tolist():  # the largest group needs no turn
+        others = np.flatnonzero(group != group[i])
+        near = (sketch[others] == sketch[i]).mean(axis=1)
+        likely = np.flatnonzero(near >= MAYBE)
+        for j in others[likely[np.argsort(-near[likely], kind="stable")]].tolist():
+            if group[i] != group[j] and _alike_sets(sets[i], sets[j]):
+                yield i, j
+                group[group == group[j]] = group[i]
+
+
 @text.task
 def _apart(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Buckets, sorted, to the likely links between rows of different groups."""
-    def pairs(ids: np.ndarray, groups: np.ndarray, sketch: np.ndarray) -> Iterator[np.ndarray]:
-        _, group, size = np.unique(groups, return_inverse=True, return_counts=True)
-        order = np.lexsort((group, size[group]))  # the largest group is last and needs no turn
-        ids, group, sketch = ids[order], group[order], sketch[order]
-        for i in range(len(ids) - size.max()):
-            rest = i + int((group[i:] != group[i]).argmax())
-            near = (sketch[rest:] == sketch[i]).mean(axis=1) >= MAYBE
-            yield np.stack([np.full(near.sum(), ids[i]), ids[rest:][near]])
-
-    def links(parts: list[np.ndarray], ends: np.ndarray) -> pa.RecordBatch:
-        found = [np.zeros((2, 0), np.int64)]
-        for a, b in zip(ends[:-1], ends[1:]):
-            if (parts[2][a:b] != parts[2][a]).any():
-                found += pairs(*(x[a:b] for x in parts[1:]))
-        a, b = np.concatenate(found, axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["leader", "id"])
-
-    kept = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        parts = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("bucket", "id", "group")]
-        parts.append(text.utf8_bytes(batch.column("sketch")).reshape(batch.num_rows, -1))
-        if kept is not None:
-            parts = [np.concatenate(x) for x in zip(kept, parts)]
-        starts = np.flatnonzero(np.append(True, parts[0][1:] != parts[0][:-1]))
-        yield links(parts, starts)
-        kept = [x[starts[-1]:] for x in parts]
-    if kept is not None:
-        yield links(kept, np.array([0, len(kept[0])]))
+    """Buckets, sorted, to the links that join their groups: fewer than a bucket has rows."""
+    for rows in blocks_of(batches):
+        lists = rows.column("shingles").combine_chunks()
+        ends, values = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint32)
+        sketch = text.utf8_bytes(rows.column("sketch").combine_chunks()).reshape(rows.num_rows, -1)
+        ids = rows.column("id").to_numpy()
+        found = np.array([*_joining(rows.column("group").to_numpy(), sketch, [values[a:b] for a, b in zip(ends, ends[1:])])],
+                         np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[found].min(axis=1)), pa.array(ids[found].max(axis=1))], ["a", "b"])
 
 
 @text.task
@@ -250,11 +250,12 @@ def near_duplicate_links(docs: DataFrame, id_column: str = "doc_id",
     named = unsure.select(F.explode(F.array("a", "b")).alias("id")).unionByName(missed.select("id")).distinct()
     sets = saved(own.join(named.hint("merge"), "id", "left_semi").mapInArrow(_sets, "id long, shingles array<int>"), "sets")
     links = saved(found.where("same").select("a", "b").unionByName(_alike(unsure, sets)), "near")
-    apart = (missed.join(connected(links), F.col("id") == F.col("node"), "left")
-             .select("bucket", "id", F.coalesce("group", "id").alias("group"), "sketch")
-             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_apart, "leader long, id long"))
-    more = saved(apart.where("leader != id").select(*pair).distinct().join(unsure, ["a", "b"], "left_anti"), "apart")
-    return links.unionByName(_alike(more, sets))
+    apart = saved(missed.join(connected(links), F.col("id") == F.col("node"), "left")
+                  .select(F.col("bucket").alias("block"), "id", F.coalesce("group", "id").alias("group"), "sketch").distinct(), "apart")
+    mixed = apart.groupBy("block").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    more = (apart.join(mixed, "block", "left_semi").join(sets, "id")
+            .repartition("block").sortWithinPartitions("block").mapInArrow(_apart, "a long, b long"))
+    return links.unionByName(saved(more.distinct(), "joining"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",

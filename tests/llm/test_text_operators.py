@@ -278,3 +278,33 @@ def test_rows_without_ids_and_clashing_columns(spark):
     vectors = spark.createDataFrame([(None, [1.0, 2.0]), (0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, None)], "vec_id long, embedding array<double>")
     found = neighbours.nearest(vectors, F.col("vec_id") % 20 == 0).collect()
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in found] == [(0, 1, 1, 2.0)]
+
+
+def test_groups_match_comparing_all_pairs(spark):
+    """Made-up families of texts, edited at random so that many pairs lie close to the limit."""
+    draw, rows = np.random.default_rng(21), []
+    for family in range(12):
+        base = words(220, 100 + family)
+        for _ in range(12):
+            own = list(base)
+            for at in draw.choice(220, draw.integers(0, 9), replace=False):
+                own[at] = f"edit{draw.integers(1_000_000)}"
+            rows.append((len(rows), " ".join(own)))
+    sets = [set(zip(*(t.split()[j:] for j in range(5)))) for _, t in rows]
+    group = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            common = len(sets[i] & sets[j])
+            if common >= 0.8 * (len(sets[i]) + len(sets[j]) - common) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.group_id for r in found.orderBy("doc_id").collect()] == group
+
+
+def test_languages_of_an_empty_table_and_without_anything_to_learn(docs):
+    assert languages.identify(docs.limit(0), languages.learn(docs.limit(0))).isEmpty()
+    nothing = languages.learn(docs.where("text is null"))
+    found = languages.identify(docs, nothing)
+    assert {(r.lang_pred, r.score) for r in found.collect()} == {("und", 0.0)} and found.count() == docs.count()
+    assert found.dtypes == languages.identify(docs, languages.learn(docs)).dtypes
