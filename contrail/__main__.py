@@ -14,11 +14,12 @@ import argparse
 import inspect
 
 from contrail.plans import (
-    analysis, bronze, forecasting, gold, models, network, quality, relational, silver, sketches)
+    analysis, bronze, deliveries, forecasting, gold, lakehouse, models, network, operations, quality, relational, silver,
+    sketches)
 from contrail.session import build_session
 from contrail.streaming import queries as streaming
 
-PLAN_MODULES = (analysis, bronze, forecasting, gold, models, network, quality, relational,
+PLAN_MODULES = (analysis, bronze, deliveries, forecasting, gold, lakehouse, models, network, operations, quality, relational,
                 silver, sketches, streaming)
 
 

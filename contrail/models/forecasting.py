@@ -11,6 +11,8 @@ from contrail.functions.expressions import month_start
 
 DEFAULT_CUTOFF = dt.date(2016, 9, 1)
 HORIZON = 9
+#: Steps that held-out months cover, and the share of true values that a range should hold.
+HOLDOUT_STEPS, RANGE_SHARE = 3, 0.9
 
 
 def build_series(flights: DataFrame) -> DataFrame:
@@ -57,3 +59,30 @@ def forecast_error(forecasts: DataFrame, actual: DataFrame) -> DataFrame:
     return (forecasts.join(actual.select("unique_id", "ds", "y"), ["unique_id", "ds"])
             .groupBy("unique_id").agg(F.count("yhat").alias("months"),
                                       F.avg(F.abs(F.col("yhat") - F.col("y"))).alias("mae")))
+
+
+def forecast_intervals(train: DataFrame, after: dt.date = DEFAULT_CUTOFF, horizon: int = HORIZON,
+                       holdout: int = HOLDOUT_STEPS, share: float = RANGE_SHARE) -> DataFrame:
+    """Forecast the ``horizon`` months after a date with ranges: ``unique_id, ds, step, segment,
+    yhat, lo_90, hi_90``.
+
+    A month is forecast from the same month a year earlier and the mean yearly change. Where that
+    month is missing, the mean of the series stands in. The range is as wide as ``share`` of the
+    same forecasts' errors within the training months, a little more for short series. Without a
+    year to compare with there are no errors, and the range is NULL.
+    """
+    earlier = train.select("unique_id", F.add_months("ds", 12).alias("ds"), F.col("y").alias("before"))
+    yearly = train.join(earlier, ["unique_id", "ds"]).select("unique_id", "ds", (F.col("y") - F.col("before")).alias("step_up"))
+    mean = yearly.groupBy("unique_id").agg(
+        F.coalesce(F.avg(F.when(F.col("ds") > F.add_months(F.lit(after), -12), F.col("step_up"))), F.lit(0.0)).alias("change"))
+    errors = (yearly.join(mean, "unique_id").groupBy("unique_id", "change")
+              .agg((F.percentile(F.abs(F.col("step_up") - F.col("change")), F.lit(share))
+                    * (1 + 2 / F.count(F.lit(1)))).alias("reach")))
+    series = train.groupBy("unique_id").agg(F.avg("y").alias("level"))
+    steps = (series.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+             .withColumn("ds", F.add_months(F.lit(after), F.col("step"))))
+    yhat = F.greatest(F.coalesce(F.col("before") + F.coalesce("change", F.lit(0.0)), F.col("level")), F.lit(0.0))
+    return (steps.join(earlier, ["unique_id", "ds"], "left").join(errors, "unique_id", "left").withColumn("yhat", yhat)
+            .select("unique_id", "ds", "step", F.when(F.col("step") <= holdout, "holdout").otherwise("outlook").alias("segment"),
+                    "yhat", F.greatest(F.col("yhat") - F.col("reach"), F.col("reach") * 0).alias("lo_90"),
+                    (F.col("yhat") + F.col("reach")).alias("hi_90")))

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.cleaning import normalize_columns
 from contrail.schemas import (
     AIRLINES, AIRPORTS, KPI_FLIGHT_COLUMNS, REQUIRED_COLUMNS, REQUIRED_FLIGHT_COLUMNS)
+from contrail.session import checkpoint_root
 from contrail.sources import catalog, delivered_csv, tables
 
 log = logging.getLogger(__name__)
@@ -48,30 +49,23 @@ def check_dimension(name: str, df: DataFrame) -> None:
         raise IngestError(f"{name} has {row.null_keys} rows without iata_code")
 
 
-def _write_counted(df: DataFrame, database: str, table: str) -> int:
-    obs = Observation(f"{table}_rows")
-    catalog.write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), database, table)
-    return obs.get["rows"]
-
-
 def run_bronze(spark: SparkSession, lines: DataFrame, airlines: DataFrame,
                airports: DataFrame, database: str = BRONZE_DATABASE) -> dict[str, int]:
-    """Ingest the delivered lines and the two lists; returns rows written per table."""
-    catalog.ensure_database(spark, database)
+    """Ingest the delivered lines and the two lists; returns rows written per table. The new
+    tables replace the earlier ones together, once all have passed their checks."""
     airlines, airports = normalize_columns(airlines), normalize_columns(airports)
     check_dimension("airlines", airlines)
     check_dimension("airports", airports)
     check_headers(lines)
-    parsed = delivered_csv.parse_lines(lines)
-    if delivered_csv.accepted_rows(parsed).isEmpty():
-        raise IngestError("no delivered flight line is acceptable")
-    written = {
-        "airlines": _write_counted(airlines, database, "airlines"),
-        "airports": _write_counted(airports, database, "airports"),
-        "flights": _write_counted(delivered_csv.accepted_rows(parsed), database, "flights"),
-        "flights_quarantine": _write_counted(delivered_csv.rejected_lines(parsed), database,
-                                             "flights_quarantine"),
-    }
+    checkpoint_root(spark)
+    parsed = delivered_csv.parse_lines(lines).checkpoint()  # parsed once for both tables
+    with catalog.new_versions(spark, database) as layer:
+        written = {
+            "airlines": layer.add("airlines", airlines),
+            "airports": layer.add("airports", airports),
+            "flights": layer.add("flights", delivered_csv.accepted_rows(parsed)),
+            "flights_quarantine": layer.add("flights_quarantine", delivered_csv.rejected_lines(parsed), may_be_empty=True),
+        }
     log.info("bronze rows written: %s", written)
     return written
 

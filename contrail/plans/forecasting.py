@@ -31,3 +31,8 @@ def seasonal_forecast_error(spark: SparkSession, root: str) -> DataFrame:
     """Mean absolute error of the forecasts over the held-out months."""
     series = split_by_time(spark, root)
     return fc.forecast_error(fc.seasonal_forecast(series.where("split = 'train'")), series.where("split = 'test'"))
+
+
+def forecast_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Every series forecast nine months past the cut-off, with 90 % ranges."""
+    return fc.forecast_intervals(split_by_time(spark, root).where("split = 'train'"))

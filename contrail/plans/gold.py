@@ -1,16 +1,15 @@
 """Gold job: build the denormalized flights table from the source tables.
 
-Steps: make sure the sources are registered, drop the previous Gold table with its
-files, create it from the join query, check that the looked-up names are populated and
-report the written row count. The row count and the name counts are gathered with an
-observation during the single write, so the table is not scanned again.
+Steps: make sure the sources are registered, write the result of the join query as a new
+version, check its rows and that the looked-up names are populated, and only then replace the
+earlier Gold table, whose files go with it.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import gold as gold_ops
@@ -52,17 +51,15 @@ def run_gold(spark: SparkSession, database: str = GOLD_DATABASE,
     sources = tuple(f"{source_database}.{n}" if source_database else n for n in names)
     check_sources(spark, sources)
     gold = gold_ops.gold_flights(*[spark.table(s) for s in sources])
-    obs = Observation("gold_write")
-    observed = gold.observe(obs, F.count(F.lit(1)).alias("rows"),
-                            *[F.count(c).alias(c) for c in gold_ops.NAME_COLUMNS])
-    catalog.create_table_as(observed, database, table)
-    stats = obs.get
-    empty = [c for c in gold_ops.NAME_COLUMNS if stats.get(c, 0) == 0]
-    totals = {"table_name": f"{database}.{table}", "rows_written": stats["rows"],
+    with catalog.new_versions(spark, database) as layer:
+        rows = layer.add(table, gold)
+        named = layer.table(table).agg(*[F.count(c).alias(c) for c in gold_ops.NAME_COLUMNS]).first()
+        empty = [c for c in gold_ops.NAME_COLUMNS if not named[c]]
+        if empty:
+            raise GoldCheckError(f"looked-up name columns hold no value: {empty}")
+    totals = {"table_name": f"{database}.{table}", "rows_written": rows,
               "columns_written": len(gold.columns)}
     log.info("gold control totals: %s", totals)
-    if empty:
-        raise GoldCheckError(f"looked-up name columns hold no value: {empty}")
     return totals
 
 

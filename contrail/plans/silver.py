@@ -49,9 +49,10 @@ def _check_output(name: str, df: DataFrame, columns: list[str]) -> None:
         raise SilverError(f"{name} is empty")
 
 
-def run_silver(spark: SparkSession, flights: DataFrame,
-               database: str = SILVER_DATABASE) -> DataFrame:
-    """Build, check, write and register the three KPI tables; return control totals.
+def run_silver(spark: SparkSession, flights: DataFrame, database: str = SILVER_DATABASE,
+               whole: bool = False) -> DataFrame:
+    """Build, check, write and register the three KPI tables; return control totals. Months that
+    ``flights`` lacks stay in ``flights_daily``, unless ``whole`` says that it holds them all.
 
     The facts are scanned once: a grouping-sets aggregation yields the partial sums of
     all three tables (a few rows per day, month-airline and airport), which are
@@ -70,18 +71,21 @@ def run_silver(spark: SparkSession, flights: DataFrame,
     outputs = kpis.kpi_tables_from_partials(partials)
     for name, df in outputs.items():  # all checks come before the first write
         _check_output(name, df, OUTPUT_COLUMNS[name])
-    totals = []
-    for name, df in outputs.items():
-        obs = Observation(f"{name}_written")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if name == "flights_daily":
-            catalog.overwrite_partitions(observed, database, name, "month")
-        else:
-            catalog.write_table(observed, database, name)
-        written = obs.get["rows"]
-        totals.append((name, rows_read, files_read, written, len(df.columns)))
-        log.info("silver control totals %s: read %d rows from %d files, wrote %d rows",
-                 name, rows_read, files_read, written)
+    written = {}
+    with catalog.new_versions(spark, database) as layer:
+        for name, df in outputs.items():
+            if name != "flights_daily":
+                written[name] = layer.add(name, df)
+            elif whole:
+                written[name] = layer.add(name, df.repartition("month"), partition_by=["month"])
+        if not whole:
+            obs = Observation("daily_written")
+            catalog.overwrite_partitions(outputs["flights_daily"].observe(obs, F.count(F.lit(1)).alias("rows")),
+                                         database, "flights_daily", "month")
+            written["flights_daily"] = obs.get["rows"]
+    totals = [(name, rows_read, files_read, written[name], len(df.columns)) for name, df in outputs.items()]
+    for name, read, files, rows, _ in totals:
+        log.info("silver control totals %s: read %d rows from %d files, wrote %d rows", name, read, files, rows)
     return spark.createDataFrame(totals, CONTROL_SCHEMA)
 
 

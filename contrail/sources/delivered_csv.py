@@ -46,7 +46,8 @@ def strip_cr(line: Column) -> Column:
         .otherwise(line)
 
 
-def _strip_bom(text: Column) -> Column:
+def strip_bom(text: Column) -> Column:
+    """Drop one leading byte-order mark."""
     return F.when(text.startswith(BOM), text.substr(F.lit(2), F.length(text))).otherwise(text)
 
 
@@ -62,7 +63,7 @@ def headers(lines: DataFrame) -> DataFrame:
     """One row per file: the lower-cased header names and the 1-based position of each
     flight column in them (0 when absent)."""
     h = lines.where(F.col("line_number") == 1).select(
-        "file_name", F.split(F.lower(_strip_bom(strip_cr(F.col("line")))), ",", -1)
+        "file_name", F.split(F.lower(strip_bom(strip_cr(F.col("line")))), ",", -1)
         .alias("header"))
     return h.selectExpr("file_name", "header", *[
         f"CAST(array_position(header, {_sql_text(n)}) AS INT) AS _pos_{n}"
@@ -136,7 +137,7 @@ def header_column_check(lines: DataFrame, required: list[str],
         F.max(F.when(F.col("line_number") == 1, F.col("line"))).alias("_h"),
         F.count_if((F.col("line_number") > 1) & ~is_blank(strip_cr(F.col("line"))))
         .alias("data_lines"))
-    header = F.split(F.lower(_strip_bom(strip_cr(F.col("_h")))), ",", -1)
+    header = F.split(F.lower(strip_bom(strip_cr(F.col("_h")))), ",", -1)
     declared = F.array(*[F.lit(n) for n in FLIGHT_NAMES])
     positions = F.filter(F.transform(header, lambda x: F.array_position(declared, x)),
                          lambda p: p > 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from contrail.operators.cleaning import add_surrogate_key
 from contrail.plans import bronze, silver
 from contrail.schemas import FLIGHTS
-from contrail.sources import delivered_csv, tables
+from contrail.sources import catalog, delivered_csv, tables
 from contrail.streaming import jobs
 
 
@@ -46,7 +46,7 @@ def test_failed_silver_run_keeps_the_tables(spark, data_dir):
 def test_bronze_without_acceptable_lines_writes_nothing(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     lines = spark.read.parquet(f"{root}/flight_files.parquet").where("line_number = 1")
-    with pytest.raises(bronze.IngestError):
+    with pytest.raises(catalog.CheckError):
         bronze.run_bronze(spark, lines, tables.airlines(spark, root), tables.airports(spark, root), "bronze_none")
     assert not spark.catalog.tableExists("bronze_none.airlines")
 
