@@ -26,7 +26,7 @@ from contrail.llm.tables import saved
 GRADES = 4
 #: At most this many labelled texts of either kind are used for fitting.
 SAMPLE_ROWS = 3_000
-MAX_TERMS, MIN_TEXTS = 500, 5
+MIN_TEXTS = 5
 #: Chance of a grade above 0 from which a text counts as toxic.
 TOXIC_FROM = 0.5
 #: Words and word starts of a text of some 300 words.
@@ -123,8 +123,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     good, bad = found["0"].to_numpy() / size[0], found["1"].to_numpy() / size[1]
     mean = (found["0"] + found["1"]).to_numpy() / (size[0] + size[1])
     z = (bad - good) / np.sqrt(mean * (1 - mean) * (1 / size[0] + 1 / size[1]) + 1e-12)
-    kept = np.lexsort((found.term, -z))[:MAX_TERMS]
-    kept = kept[(z[kept] > MIN_Z) & (bad[kept] > MIN_RATIO * good[kept])]
+    kept = np.flatnonzero((z > MIN_Z) & (bad > MIN_RATIO * good))
     terms = text.HashSet(found.term.to_numpy(np.int64)[kept].view(np.uint64))
     if not len(terms.keys):
         return Severity(terms.keys, np.zeros(0), np.full(GRADES - 1, np.inf))
