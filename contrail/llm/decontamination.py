@@ -9,7 +9,8 @@ BM25 weights are scaled so that its own text scores 1; a passage must reach ``MI
 * Items stand in blocks that know each term's largest weight. A block whose sum over the
   passage's terms stays below the threshold is skipped; the others are scored exactly.
 * What remains is verified: the passage must hold most words of the item's question and most
-  of its answer, and share five words in a row with it.
+  of its answer, and share five words in a row with it. An item of fewer words must stand in
+  it as a whole.
 
 Passages overlap by half and are twice as long as the longest item, so an item always lies
 whole within one.
@@ -28,7 +29,6 @@ from contrail.llm import text
 from contrail.llm.tables import saved
 
 MIN_SCORE, MIN_OVERLAP, RARE_SHARE = 0.6, 0.8, 0.8
-MIN_WORDS = text.SHINGLE_WORDS
 BLOCK_ITEMS = 64
 K1, B = 1.2, 0.75
 #: Items are broadcast in parts of about this much text.
@@ -84,11 +84,12 @@ class ItemIndex:
         self.rare_item, self.rare_weight = item[chosen], weight[chosen]
         self.rare_first = np.searchsorted(self.terms[term[chosen]], np.append(self.rare.keys, np.uint64(2**64 - 1)))
         self.parts = [tuple(np.unique(text.word_hashes(x)) for x in split_item(t)) for t in texts]
-        self.runs = [self._runs(text.word_hashes(t)) for t in texts]
+        self.run_words = np.minimum(counts, text.SHINGLE_WORDS)
+        self.runs = [self._runs(text.word_hashes(t), n) for t, n in zip(texts, self.run_words)]
 
     @staticmethod
-    def _runs(hashes: np.ndarray) -> np.ndarray:
-        return text.shingles(np.zeros(len(hashes), np.int64), hashes)[1]
+    def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+        return text.shingles(np.zeros(len(hashes), np.int64), hashes, size)[1]
 
     def passages(self, doc: np.ndarray, half: np.ndarray, rare: np.ndarray) -> np.ndarray:
         """Documents and passages that may hold an item, from the places of rare terms.
@@ -120,12 +121,14 @@ class ItemIndex:
         at = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in term])
         at = at[blocks[self.item[at] // BLOCK_ITEMS]]
         score = np.bincount(self.item[at], self.weight[at], len(self.ids))
-        runs = None
+        runs = {}
         for i in np.flatnonzero(score >= MIN_SCORE - 1e-6):
             question, answer = (np.isin(part, own).mean() for part in self.parts[i])
             if min(question, answer) >= MIN_OVERLAP:
-                runs = self._runs(passage) if runs is None else runs
-                if np.isin(self.runs[i], runs).any():
+                size = int(self.run_words[i])
+                if size not in runs:
+                    runs[size] = self._runs(passage, size)
+                if np.isin(self.runs[i], runs[size]).any():
                     yield i, float(score[i]), float(question), float(answer)
 
 
@@ -159,9 +162,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
     """Which documents hold which test items: ``id_column``, ``item_id``, the best passage's
     ``score``, ``question_overlap`` and ``answer_overlap``.
 
-    Items of fewer than five words say too little to be recognised and are left out, as are
-    null texts and rows without an id. Repeated items are found one by one. Items are searched in parts of bounded
-    size; each part reads the documents once.
+    Items without words, null texts and rows without an id match nothing. Repeated items are
+    found one by one. An empty table on either side gives an empty result. Items are searched in
+    parts of bounded size; each part reads the documents once.
     """
     own = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     tests = saved(items.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text"))
@@ -170,7 +173,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
     found = docs.sparkSession.createDataFrame([], _FOUND)
     for part in range(parts):
         rows = [r for r in tests.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).orderBy("id", "text").collect()
-                if len(text.word_hashes(r.text)) >= MIN_WORDS]
+                if len(text.word_hashes(r.text))]
         if rows:
             index = ItemIndex([r.id for r in rows], [r.text for r in rows])
             found = found.unionByName(own.mapInArrow(_search(index), _FOUND))
