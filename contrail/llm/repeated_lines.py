@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from contrail.llm import text
@@ -25,8 +25,9 @@ from contrail.llm.tables import saved
 
 MIN_LENGTH = 10
 SHARD_KEYS = 250_000
-# Each shard is copied so many times, so that a line of very many documents spreads out.
-COPIES = 4
+# Each shard is copied at least so many times, so that a line of very many documents spreads out,
+# and once for so much text that asks it.
+COPIES, COPY_BYTES = 4, 256 << 20
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
@@ -81,7 +82,7 @@ def _index(shards: int):
     return run
 
 
-def _probes(min_length: int, shards: int):
+def _probes(min_length: int, shards: int, copies: int):
     """Documents to one row for each shard they need: keys, ids and line numbers, packed."""
     @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +97,7 @@ def _probes(min_length: int, shards: int):
             groups = np.split(order, cuts[1:])
             pack = lambda x: pa.array([x[g].tobytes() for g in groups], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(shard[order][cuts], pa.int32()), pa.array([int(key[0] % np.uint64(COPIES))] * len(groups), pa.int32()),
+                [pa.array(shard[order][cuts], pa.int32()), pa.array([int(key[0] % np.uint64(copies))] * len(groups), pa.int32()),
                  pa.nulls(len(groups), pa.binary()), pack(key), pack(line), pack(ids)],
                 ["shard", "copy", "hash", "key", "n", "id"])
     return run
@@ -135,21 +136,26 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     lines and count for no other. All other columns stay.
     """
     own = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    repeated = saved(own.mapInArrow(_keys(min_length), "key long, id long").groupBy("key")
+    read = Observation("text-read")
+    measured = own.observe(read, F.sum(F.octet_length("text")).alias("bytes"))
+    repeated = saved(measured.mapInArrow(_keys(min_length), "key long, id long").groupBy("key")
                      .agg(F.count("*").alias("n"), F.min("id").alias("first"), F.max("id").alias("last"))
                      .where("first < last").drop("last"), "line-keys")
     shards = repeated.count() // SHARD_KEYS + 1
+    copies = max(COPIES, (read.get["bytes"] or 0) // (shards * COPY_BYTES) + 1)
     index = (repeated.withColumn("shard", F.pmod("key", F.lit(shards)))
              .groupBy("shard").applyInArrow(_index(shards), "shard int, hash binary, key binary, n binary, id binary"))
-    copied = index.withColumn("copy", F.explode(F.array(*map(F.lit, range(COPIES)))))
-    asked = own.mapInArrow(_probes(min_length, shards),
+    copied = index.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    asked = own.mapInArrow(_probes(min_length, shards, copies),
                            "shard int, copy int, hash binary, key binary, n binary, id binary")
     drops = (asked.unionByName(copied).repartition("shard", "copy")
              .sortWithinPartitions("shard", "copy", F.col("hash").isNull())
              .mapInArrow(_probe, "id long, line int")
              .groupBy("id").agg(F.collect_set("line").alias("_drop")))
     lines = F.split(F.coalesce(F.col(text_column), F.lit("")), "\n", -1)
-    kept = F.filter(lines, lambda x, i: ~F.array_contains("_drop", i))
+    # An array of one, so that a text is split once and not for every line.
+    kept = F.transform(F.array(lines), lambda own: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(own) - 1), F.col("_drop")), lambda i: F.get(own, i)))[0]
     named = drops.withColumnRenamed("id", "_of")
     return (docs.join(named, docs[id_column].cast("long") == F.col("_of"), "left")
             .withColumns({text_column: F.when(F.col("_drop").isNull(), F.coalesce(F.col(text_column), F.lit("")))

@@ -163,16 +163,24 @@ def test_mix_meets_its_targets(docs, spark):
 
 def test_benchmark_items_are_found(spark):
     item, other = " ".join(words(30, 7)) + ". The answer follows here", " ".join(words(25, 8))
-    items = spark.createDataFrame([(1, item), (2, other), (3, None), (4, "the")], "item_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, other), (3, None), (4, "Rome, Italy"), (5, "?")], "item_id long, text string")
     filler = words(500, 9)
     rows = [(1, " ".join(filler)), (2, " ".join([*filler, item.upper(), *filler])), (3, None), (4, "the"),
-            (5, " ".join(item.split()[:10])), (6, other)]
+            (5, " ".join(item.split()[:10])), (6, other), (7, f"{' '.join(filler)} in rome (Italy)"), (8, "Italy, Rome")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     found = decontamination.benchmark_matches(table, items).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(2, 1), (6, 2)]
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(2, 1), (6, 2), (7, 4)]
     assert decontamination.benchmark_matches(table, items.limit(0)).isEmpty()
 
 
+def test_many_repeated_lines_of_one_text_are_dropped_in_linear_time(spark):
+    """Lines that look alike but for a number, in two copies of a text, and a line of its own."""
+    lines = [f"made-up line {i}" for i in range(60_000)]
+    table = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([*lines, "", "own last line"]))], "doc_id long, text string")
+    found = {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in repeated_lines.drop_repeated_lines(table).collect()}
+    assert found == {1: (60_000, 0, "\n".join(lines)), 2: (60_002, 60_000, "\nown last line")}
+
+
 def test_license_places_match_plain_python(docs):
     found = {r.doc_id: r for r in licenses.license_statements(docs).collect()}
     assert (found[11].n_base, found[11].first_word, found[11].last_word, found[11].labels) == (2, 1, 5, "mit")
