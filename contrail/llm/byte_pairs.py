@@ -12,6 +12,7 @@ A frequent word has one row for each block, not for each place, so no key is hot
 from __future__ import annotations
 
 import base64
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,9 +27,10 @@ from contrail.llm.pieces import piece_starts
 from contrail.llm.spans import BLOCK_BYTES, binaries, blocks_of, distinct_spans, gather
 from contrail.llm.token_files import control_bytes, pack, unpack
 
-_ROWS = "block long, number int, ids binary"
-#: Rows that describe a block beside those of its words; their numbers are negative.
-PARTS = 6
+#: A block has one row that describes it, numbered 0, and others with the ids of its words.
+_ROWS = "block long, number int, parts array<binary>"
+#: Encoded words are sorted into their blocks so many at a time.
+WORDS_AT_ONCE = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -57,31 +59,64 @@ def _words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [spans.values, pa.array(np.full(n, key)), pa.array(np.arange(n, dtype=np.int32))], ["word", "block", "number"])
 
 
+def _packed(numbers: np.ndarray) -> list[bytes]:
+    data, size, _ = pack(numbers)
+    return [control_bytes(size), data.tobytes()]
+
+
+def _rows(blocks: np.ndarray, number: int, parts: list[list[bytes]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(blocks, pa.int64()), pa.array([number] * len(parts), pa.int32()), pa.array(parts, pa.list_(pa.binary()))],
+        ["block", "number", "parts"])
+
+
 @text.task
 def _order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Which word stands where in a block, and whose words they are: a row for each of ``PARTS``."""
+    """Which word stands where in a block, and whose words they are."""
     for key, ids, spans in _blocks(batches):
-        data, size, _ = pack(spans.number)
         known = ids.is_valid().to_numpy(zero_copy_only=False)
-        parts = [data, control_bytes(size), spans.counts, ids.fill_null(0).to_numpy(), known, np.array([len(spans.values)])]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([key] * len(parts)), pa.array(range(-len(parts), 0), pa.int32()),
-             pa.array([bytes(x) for x in parts], pa.binary())], ["block", "number", "ids"])
+        parts = [np.array([len(spans.values)]), spans.counts, ids.fill_null(0).to_numpy(), known]
+        yield _rows([key], 0, [[*_packed(spans.number), *(x.tobytes() for x in parts)]])
 
 
 def _encode(ranks: dict[bytes, int]):
+    """Sorted words to the ids of each block's words. Words that follow one another here go back
+    to a block together, packed, which takes far less room than a row for each."""
     @text.task
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        held, n = [], 0
         for batch in batches:
             distinct = batch.column("word").dictionary_encode()
-            ids = pa.array([np.array(words.encode_ordinary(w), np.uint32).tobytes()
-                            for w in distinct.dictionary.to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("number"), ids.take(distinct.indices)], ["block", "number", "ids"])
+            lists = [words.encode_ordinary(w) for w in distinct.dictionary.to_pylist()]
+            count = np.fromiter(map(len, lists), np.int64, len(lists))
+            ids = np.fromiter(itertools.chain.from_iterable(lists), np.uint32, int(count.sum()))
+            which = distinct.indices.to_numpy()
+            held.append((batch.column("block").to_numpy(), batch.column("number").to_numpy(), count[which],
+                         gather(ids, (np.cumsum(count) - count)[which], count[which])))
+            n += len(which)
+            if n >= WORDS_AT_ONCE:
+                yield _by_block(held)
+                held, n = [], 0
+        if n:
+            yield _by_block(held)
     return run
 
 
+def _by_block(held: list[tuple]) -> pa.RecordBatch:
+    block, number, count, ids = map(np.concatenate, zip(*held))
+    order = np.lexsort((number, block))
+    first = (np.cumsum(count) - count)[order]
+    block, number, count = block[order], number[order], count[order]
+    cuts = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+    parts = []
+    for a, b in zip(cuts, np.append(cuts[1:], len(block))):
+        own = gather(ids, first[a:b], count[a:b])
+        steps = np.diff(number[a:b], prepend=0)
+        parts.append([np.array([b - a, len(own)]).tobytes(), *_packed(steps), *_packed(count[a:b]), *_packed(own)])
+    return _rows(block[cuts], 1, parts)
+
+
 @text.task
 def _assembled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in blocks_of(batches):
@@ -90,24 +125,28 @@ def _assembled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _assemble(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     """One block, sorted by number: the ids of its words to the ids of its documents."""
-    number, values = rows.column("number").to_numpy(), rows.column("ids").combine_chunks()
-    part, first, times = np.unique(number, return_index=True, return_counts=True)
-    part = dict(zip(part[:PARTS].tolist(), first.tolist()))
-    value = lambda n, kind: np.frombuffer(values[part[n - PARTS]].as_buffer(), kind)
-    if min(part) != -PARTS or value(5, np.int64)[0] != len(first) - PARTS:
+    parts = rows.column("parts").combine_chunks()
+    value = lambda row, i, kind=np.uint8: np.frombuffer(parts[row][i].as_buffer(), kind)
+    times = int((rows.column("number").to_numpy() == 0).sum())
+    held = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32))]
+    for row in range(times, len(parts)):
+        n, n_ids = value(row, 0, np.int64)
+        held.append((np.cumsum(unpack(value(row, 1), value(row, 2), n)).astype(np.int64),
+                     unpack(value(row, 3), value(row, 4), n).astype(np.int64), unpack(value(row, 5), value(row, 6), n_ids)))
+    number, count, tokens = map(np.concatenate, zip(*held))
+    _, one = np.unique(number, return_index=True)
+    if not times or value(0, 2, np.int64)[0] != len(one):
         raise RuntimeError("the documents changed between two reads; save them first")
-    words = values.take(pa.array(first[PARTS:]))
-    tokens = text.utf8_bytes(words).view(np.uint32)
-    count = pc.binary_length(words).to_numpy() // 4
-    sizes = value(2, np.int64)
-    order = unpack(value(1, np.uint8), value(0, np.uint8), int(sizes.sum()))
+    first, count = (np.cumsum(count) - count)[one], count[one]
+    sizes = value(0, 3, np.int64)
+    order = unpack(value(0, 0), value(0, 1), int(sizes.sum()))
     length = count[order]
     before = np.concatenate([np.zeros(1, np.int64), np.cumsum(length)])
     edges = np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes)])
     found = pa.RecordBatch.from_arrays(
-        [pa.array(value(3, np.int64), mask=value(4, bool) == 0),
-         binaries(gather(tokens, (np.cumsum(count) - count)[order], length), np.diff(before[edges]))], ["id", "ids"])
-    for _ in range(times[0]):  # a block that occurs several times has one key
+        [pa.array(value(0, 4, np.int64), mask=value(0, 5, bool) == 0),
+         binaries(gather(tokens, first[order], length), np.diff(before[edges]))], ["id", "ids"])
+    for _ in range(times):  # a block that occurs several times has one key
         yield found
 
 
