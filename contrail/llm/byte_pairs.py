@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,8 +66,11 @@ def _packed(numbers: np.ndarray) -> list[bytes]:
 
 
 def _rows(blocks: np.ndarray, number: int, parts: list[list[bytes]]) -> pa.RecordBatch:
+    """Rows of blocks. Frequent words have low numbers, which entropy coding shortens further."""
+    small = zstandard.ZstdCompressor()
     return pa.RecordBatch.from_arrays(
-        [pa.array(blocks, pa.int64()), pa.array([number] * len(parts), pa.int32()), pa.array(parts, pa.list_(pa.binary()))],
+        [pa.array(blocks, pa.int64()), pa.array([number] * len(parts), pa.int32()),
+         pa.array([[small.compress(x) for x in row] for row in parts], pa.list_(pa.binary()))],
         ["block", "number", "parts"])
 
 
@@ -126,7 +130,8 @@ def _assembled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _assemble(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     """One block, sorted by number: the ids of its words to the ids of its documents."""
     parts = rows.column("parts").combine_chunks()
-    value = lambda row, i, kind=np.uint8: np.frombuffer(parts[row][i].as_buffer(), kind)
+    whole = zstandard.ZstdDecompressor()
+    value = lambda row, i, kind=np.uint8: np.frombuffer(whole.decompress(parts[row][i].as_buffer()), kind)
     times = int((rows.column("number").to_numpy() == 0).sum())
     held = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32))]
     for row in range(times, len(parts)):
