@@ -47,8 +47,12 @@ def _identity_match(left: DataFrame, right: DataFrame, identity: list[str],
 
 def merge_batch(current: DataFrame, batch: DataFrame,
                 identity: list[str] = IDENTITY) -> DataFrame:
-    """The current versions after a batch; flights that it does not touch stay as they are."""
-    return current_versions(current.unionByName(batch), identity)
+    """The current versions after a batch. ``current`` holds current versions only, so versions
+    are compared just for the flights in the batch; all others pass through as they are."""
+    corrected = batch.select(*[F.col(c).alias(f"_k_{c}") for c in identity]).distinct()
+    match = _identity_match(current, corrected, identity, right_prefix="_k_")
+    return (current.join(corrected, match, "left_anti")
+            .unionByName(current_versions(current.join(corrected, match, "left_semi").unionByName(batch), identity)))
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -65,15 +69,18 @@ def merge_into_table(batch: DataFrame, path: str) -> None:
     rewritten. Their list has one entry per calendar month.
     """
     spark = batch.sparkSession
-    checkpoint_root(spark)
-    months = batch.select(*PARTITIONS).distinct().collect()
-    if not months:
-        return
-    touched = reduce(lambda a, b: a | b, [
-        F.col("year").eqNullSafe(F.lit(m.year)) & F.col("month").eqNullSafe(F.lit(m.month))
-        for m in months])
-    merged = merge_batch(read_current(spark, path, batch.schema).where(touched), batch)
-    # Checkpointed, since the write replaces the files that the merge reads.
-    (merged.checkpoint().hint("rebalance", *[F.col(c) for c in PARTITIONS])
+    if path_exists(spark, path):
+        months = batch.select(*PARTITIONS).distinct().collect()
+        if not months:
+            return
+        touched = reduce(lambda a, b: a | b, [
+            F.col("year").eqNullSafe(F.lit(m.year)) & F.col("month").eqNullSafe(F.lit(m.month))
+            for m in months])
+        checkpoint_root(spark)
+        # Checkpointed, since the write replaces the files that the merge reads.
+        merged = merge_batch(read_current(spark, path, batch.schema).where(touched), batch).checkpoint()
+    else:
+        merged = current_versions(batch)
+    (merged.hint("rebalance", *[F.col(c) for c in PARTITIONS])
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy(*PARTITIONS).parquet(path))

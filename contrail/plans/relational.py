@@ -10,6 +10,8 @@ single connection. Connection settings always come from the caller.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from contrail.schemas import FLIGHT_NAMES
 from contrail.session import checkpoint_root
 from contrail.sources import delivered_csv, tables
 
+log = logging.getLogger(__name__)
+
 FIRST_FLIGHTS = 500_000
 
 # Column types of the relational schema (lengths as declared by the typed model).
@@ -42,10 +46,6 @@ KEYS = {
 }
 
 
-class PublishGateError(RuntimeError):
-    pass
-
-
 def rows_to_load(lines: DataFrame, limit: int = FIRST_FLIGHTS) -> DataFrame:
     """id, then the 31 typed flight columns, for the first ``limit`` accepted lines in
     (file_name, line_number) order.
@@ -75,8 +75,14 @@ def rows_to_load(lines: DataFrame, limit: int = FIRST_FLIGHTS) -> DataFrame:
 
 
 def relational_publish(spark: SparkSession, root: str) -> DataFrame:
-    """The flight rows the relational load would write, over the tables in ``root``."""
-    return rows_to_load(tables.flight_files(spark, root))
+    """The flight rows that the relational load takes from the tables in ``root``. The load's gate
+    runs over them; what it finds is logged, and :func:`publish` would refuse to write."""
+    rows = rows_to_load(tables.flight_files(spark, root))
+    try:
+        quality.gate(gate_checks(rows, tables.airlines(spark, root), tables.airports(spark, root)))
+    except quality.QualityGateError as found:
+        log.warning("these rows would not be published: %s", found)
+    return rows
 
 
 def gate_checks(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
@@ -88,11 +94,9 @@ def gate_checks(flights: DataFrame, airlines: DataFrame, airports: DataFrame) ->
 
 def publish(spark: SparkSession, flights: DataFrame, airlines: DataFrame, airports: DataFrame,
             url: str, properties: dict[str, str]) -> None:
-    """Check, then load the three tables into the database at ``url`` all or nothing."""
-    report = gate_checks(flights, airlines, airports)
-    failed = report.where(~F.col("passed")).collect()
-    if failed:
-        raise PublishGateError(f"gate checks failed: {[tuple(r) for r in failed]}")
+    """Check, then load the three tables into the database at ``url`` all or nothing. A failed
+    check raises before the database is touched."""
+    quality.gate(gate_checks(flights, airlines, airports))
     data = {"airlines": airlines.select("iata_code", "airline"),
             "airports": airports.select("iata_code", "airport", "city", "state", "country",
                                         "latitude", "longitude"),

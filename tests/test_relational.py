@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from contrail.operators import quality
 from contrail.operators.cleaning import running_offsets
 from contrail.plans import relational
 from contrail.plans import sql as statements
@@ -25,6 +26,17 @@ def test_first_rows_cut_inside_a_file(spark, data_dir, limit):
     assert got == canonical(want)
 
 
+def test_a_failed_gate_stops_publication_before_the_database(spark, data_dir):
+    """No database answers at this address, so another error would mean that a write was tried."""
+    root = os.path.join(data_dir, "sf0.001")
+    rows = relational.rows_to_load(tables.flight_files(spark, root), 50)
+    airlines, airports = tables.airlines(spark, root), tables.airports(spark, root)
+    with pytest.raises(quality.QualityGateError, match=r"flights.foreign_key\(airline\)=50"):
+        relational.publish(spark, rows.withColumn("airline", F.lit("??")), airlines, airports, "jdbc:none:", {})
+    with pytest.raises(quality.QualityGateError, match=r"airlines.unique_key\(iata_code\)"):
+        relational.publish(spark, rows, airlines.unionByName(airlines), airports, "jdbc:none:", {})
+
+
 def test_running_offsets(spark):
     # Made-up weights per key.
     rows = [(f"k{i:03d}", i % 5 + 1) for i in range(60)]
