@@ -39,6 +39,19 @@ def current_versions(flights: DataFrame, identity: list[str] = IDENTITY) -> Data
     return kept.dropDuplicates().select(*cols)
 
 
+def narrowed(flights: DataFrame, columns: list[str], identity: list[str] = IDENTITY) -> DataFrame:
+    """``columns`` of every row, with what :func:`current_versions` needs and a 128-bit hash of all else.
+
+    Rows that differ in any column still differ, so the same rows are current as among the whole
+    ones, but far less data is shuffled to find them.
+    """
+    kept = [c for c in flights.columns if c in {*columns, *identity, "loaded_at"}]
+    rest = [F.col(c) for c in flights.columns if c not in kept]
+    # A hash passes over NULLs, so it also takes which values are missing.
+    values = [*rest, *[c.isNull() for c in rest]]
+    return flights.select(*kept, F.xxhash64(*values).alias("rest_a"), F.xxhash64(*values[::-1]).alias("rest_b"))
+
+
 def _identity_match(left: DataFrame, right: DataFrame, identity: list[str],
                     right_prefix: str = "") -> Column:
     return reduce(lambda a, b: a & b,

@@ -1,4 +1,5 @@
-"""Deliveries are appended once, forecasts hold the ranges they promise, predictions need no complete row."""
+"""Deliveries are appended once, forecasts hold the ranges they promise, predictions need no complete row,
+connections are found in one pass."""
 
 from __future__ import annotations
 
@@ -8,7 +9,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from contrail.models import arrival_delay, forecasting
-from contrail.plans import deliveries
+from contrail.operators import upsert
+from contrail.plans import deliveries, operations
+from contrail.schemas import FLIGHTS
 from contrail.sources import catalog, delivered_csv, tables
 
 
@@ -82,3 +85,37 @@ def test_arrival_delays_are_predicted_for_rows_that_lack_values(spark, data_dir)
         assert found.count() == rows.count() and found.where("predicted_delay is null or isnan(predicted_delay)").isEmpty()
     nothing = arrival_delay.learn(arrival_delay.known_arrivals(flights.where("false")))
     assert arrival_delay.predict(bare, nothing).where("predicted_delay = 0").count() == 20
+
+
+def _flight(number, origin, destination, leaves, lands, **other):
+    """A made-up flight of one airline and day, on time unless told otherwise."""
+    row = dict(year=2015, month=3, day=4, day_of_week=3, airline="AA", flight_number=number, origin_airport=origin,
+               destination_airport=destination, scheduled_departure=leaves, scheduled_arrival=lands, departure_delay=0.0,
+               arrival_delay=0.0, diverted=0, cancelled=0, distance=100.0, source_file="a.csv", loaded_at=dt.datetime(2015, 4, 2))
+    return tuple((row | other).get(name) for name in FLIGHTS.names)
+
+
+def test_connections_are_found_in_one_pass_over_current_flights(spark, tmp_path):
+    late = dt.datetime(2015, 5, 1)
+    rows = [_flight(1, "AAA", "HUB", 800, 1000), _flight(1, "AAA", "HUB", 800, 1000),  # a copy
+            _flight(2, "BBB", "HUB", 800, 1000, arrival_delay=5.0),
+            _flight(2, "BBB", "HUB", 800, 1000, arrival_delay=20.0, loaded_at=late),  # its correction
+            _flight(3, "HUB", "CCC", 1029, 1200), _flight(4, "HUB", "CCC", 1030, 1200), _flight(5, "HUB", "CCC", 1300, 1400),
+            _flight(6, "HUB", "CCC", 1301, 1400), _flight(7, "HUB", "CCC", 1100, 1200, cancelled=1),
+            # Two rows that differ only in which cause is missing: both stay.
+            _flight(8, "HUB", "CCC", 1045, 1200, airline_delay=1.0), _flight(8, "HUB", "CCC", 1045, 1200, weather_delay=1.0)]
+    spark.createDataFrame(rows, FLIGHTS).write.parquet(str(tmp_path / "flights.parquet"))
+    found = operations.missed_connections(spark, str(tmp_path))
+    assert [tuple(r) for r in found.collect()] == [("HUB", "AA", 8, 3, 3 / 8)]
+    # The flights are read once for their latest versions and once for their rows, not again for each side.
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 2
+
+
+def test_narrowed_flights_have_the_same_current_versions(spark):
+    nan = float("nan")
+    other = [{}, {}, {"taxi_in": 0.0}, {"taxi_in": -0.0}, {"taxi_in": nan}, {"taxi_in": nan}, {"taxi_out": 0.0}, {"tail_number": ""},
+             {"tail_number": "N1"}, {"cancellation_reason": "N1"}, {"tail_number": "N1", "loaded_at": dt.datetime(2015, 4, 1)}]
+    flights = spark.createDataFrame([_flight(1, "AAA", "HUB", 800, 1000, **o) for o in other], FLIGHTS)
+    assert upsert.current_versions(flights).count() == 7
+    assert upsert.current_versions(upsert.narrowed(flights, ["arrival_delay"])).count() == 7
